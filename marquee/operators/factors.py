@@ -215,3 +215,26 @@ def blocked_top_k(
         F.col("q").alias(qkey),
         F.transform("_top", lambda e: F.struct(e["i"].alias(ikey), (-e["neg"]).alias("score"))).alias("top"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Recommendations from the catalog alone.
+
+CATALOG_ROW_ORDER = ("show_id", "title", "type", "release_year", "date_added", "rating", "duration", "listed_in")
+
+
+def catalog_recommendations(catalog: DataFrame, k: int = 10, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """(recommendations, item dictionary) from a cleaned catalog with one invented user per row.
+
+    Each row with a show_id is one user, numbered 0 to n-1 by its columns in order
+    (NULLs last); it rates its own show 1.0. Items are the distinct show ids numbered by
+    descending row count, ties by show_id. The recommendations hold, per user,
+    ``min(k, items)`` (item_id, rating) structs, best first; seen items are not excluded.
+    """
+    rows = catalog.filter(F.col("show_id").isNotNull())
+    users = dense_index(rows, [F.col(c).asc_nulls_last() for c in CATALOG_ROW_ORDER], "user_id")
+    counts = rows.groupBy("show_id").agg(F.count(F.lit(1)).alias("_n"))
+    items = dense_index(counts, [F.col("_n").desc(), F.col("show_id").asc()], "item_id").select("show_id", "item_id")
+    training = users.join(items, "show_id").select("user_id", "item_id", F.lit(1.0).alias("rating"))
+    model = fit_factors(training, user="user_id", item="item_id", rating="rating", seed=seed)
+    return model.recommendForAllUsers(k), items

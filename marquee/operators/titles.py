@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.scoring import recommend_score
 from marquee.functions.text import normalize_title, split_list
+from marquee.operators.ids import dense_index
 from marquee.operators.joins import WEIGHT, fold_copies, salted_join, unfold_copies
 
 RANKED_COLUMNS = (
@@ -95,7 +96,8 @@ def top_n(ranked: DataFrame, n: int | None = 200, order: Sequence[Column] | None
     """The first ``n`` rows in rank order with their 1-based ``position`` (all when None).
 
     With a limit this plans as a single top-k (``TakeOrderedAndProject``): each task keeps
-    its best ``n`` and only those reach the final merge.
+    its best ``n`` and only those reach the final merge. Without one, positions come from
+    the distributed dense numbering.
     """
     order = list(order) if order is not None else rank_order(ranked.columns)
     if n is not None:
@@ -103,8 +105,8 @@ def top_n(ranked: DataFrame, n: int | None = 200, order: Sequence[Column] | None
         # n rows at most: numbering them in one partition is bounded by n.
         w = Window.orderBy(*order)
         return best.coalesce(1).select(F.row_number().over(w).cast("int").alias("position"), *ranked.columns)
-    w = Window.orderBy(*order)
-    return ranked.select(F.row_number().over(w).cast("int").alias("position"), *ranked.columns)
+    numbered = dense_index(ranked, order, "position", start=1)
+    return numbered.select("position", *ranked.columns)
 
 
 def top_per_group(
@@ -116,16 +118,12 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``k`` rows of each group with their 1-based ``position``.
 
-    Each group's rows are first cut to ``k`` per partition of a hash of the whole row, so
-    no task ever sorts more than ``k`` rows per group per salt, however large the group.
+    ``row_number() <= k`` plans as a window group limit: every task keeps only its best
+    ``k`` rows per group before the shuffle, so a group's size never reaches one task.
     """
     group = list(group)
-    salts = 16
-    salted = rows.withColumn("_s", F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(salts)))
-    w1 = Window.partitionBy(*group, "_s").orderBy(*order)
-    pre = salted.withColumn("_r", F.row_number().over(w1)).filter(F.col("_r") <= k).drop("_r", "_s")
-    w2 = Window.partitionBy(*group).orderBy(*order)
-    out = pre.withColumn("position", F.row_number().over(w2).cast("int")).filter(F.col("position") <= k)
+    w = Window.partitionBy(*group).orderBy(*order)
+    out = rows.withColumn("position", F.row_number().over(w).cast("int")).filter(F.col("position") <= k)
     return out.select(*group, "position", *columns)
 
 

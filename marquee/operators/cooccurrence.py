@@ -5,16 +5,16 @@ self-join on the viewer would emit every pair of a viewer's shows, and a viewer
 of thousands of shows would put millions of pairs into one task. Instead shows are cut
 into blocks of ``block_size`` and viewers into hash buckets; each (show block I, show block
 J, viewer bucket) group holds the fan entries of its viewers for the shows of I and J and
-computes its part of A_Iᵀ A_J as dense matrix products over chunks of viewers (NumPy).
-Partial counts are then summed per show pair with map-side combining. Memory per task is
-bounded by the block size and the chunk size, whatever a viewer's or a show's activity.
+computes its part of A_Iᵀ A_J, counting show pairs per chunk of viewers before anything
+leaves the task. Partial counts are then summed per show pair with map-side combining.
+Memory per task is bounded by the group size and the chunk's pair budget; one viewer adds
+at most block_size² pairs to a chunk, whatever their activity.
 """
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,42 +22,46 @@ from pyspark.sql import functions as F
 _OUT = "show_a string, show_b string, n long"
 
 
-def _block_product(chunk_users: int):
+def _block_product(max_pairs: int):
+    """Partial A_Iᵀ A_J of one (block I, block J, viewer bucket) group as sparse counts.
+
+    Viewers are taken in chunks whose pair count stays under ``max_pairs``; within a chunk
+    the product is a merge of the two blocks' fan entries on the viewer, counted per show
+    pair before anything leaves the task.
+    """
+
     def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
         bi, bj = int(key[0]), int(key[1])
-        users, u = np.unique(pdf["user_id"].to_numpy(), return_inverse=True)
-        shows_i = pdf.loc[pdf["block"] == bi, "show_id"].unique()
-        shows_j = shows_i if bi == bj else pdf.loc[pdf["block"] == bj, "show_id"].unique()
-        if len(shows_i) == 0 or len(shows_j) == 0:
-            return pd.DataFrame({"show_a": [], "show_b": [], "n": []})
-        idx_i = pd.Index(shows_i)
-        idx_j = pd.Index(shows_j)
-        in_i = (pdf["block"] == bi).to_numpy()
-        in_j = (pdf["block"] == bj).to_numpy()
-        col_i = idx_i.get_indexer(pdf["show_id"][in_i])
-        col_j = idx_j.get_indexer(pdf["show_id"][in_j])
-        u_i, u_j = u[in_i], u[in_j]
-        counts = np.zeros((len(shows_i), len(shows_j)), dtype=np.float64)
-        for start in range(0, len(users), chunk_users):
-            stop = min(start + chunk_users, len(users))
-            a = np.zeros((stop - start, len(shows_i)), dtype=np.float32)
-            sel = (u_i >= start) & (u_i < stop)
-            a[u_i[sel] - start, col_i[sel]] = 1.0
+        left = pdf.loc[pdf["block"] == bi, ["user_id", "show_id"]]
+        right = left if bi == bj else pdf.loc[pdf["block"] == bj, ["user_id", "show_id"]]
+        empty = pd.DataFrame({"show_a": pd.Series(dtype=str), "show_b": pd.Series(dtype=str),
+                              "n": pd.Series(dtype="int64")})
+        if left.empty or right.empty:
+            return empty
+        per_user = left["user_id"].value_counts().mul(right["user_id"].value_counts(), fill_value=0)
+        per_user = per_user[per_user > 0].sort_index()
+        if per_user.empty:
+            return empty
+        chunk = (per_user.cumsum() // max(1, max_pairs)).astype("int64")
+        parts = []
+        for _, users in chunk.groupby(chunk):
+            ids = users.index
+            a = left[left["user_id"].isin(ids)]
+            b = right[right["user_id"].isin(ids)]
+            pairs = a.merge(b, on="user_id", suffixes=("_a", "_b"))
             if bi == bj:
-                b = a
+                pairs = pairs[pairs["show_id_a"] < pairs["show_id_b"]]
+                lo, hi = pairs["show_id_a"], pairs["show_id_b"]
             else:
-                b = np.zeros((stop - start, len(shows_j)), dtype=np.float32)
-                sel = (u_j >= start) & (u_j < stop)
-                b[u_j[sel] - start, col_j[sel]] = 1.0
-            counts += a.T @ b
-        r, c = np.nonzero(counts)
-        a_names = idx_i.to_numpy()[r]
-        b_names = idx_j.to_numpy()[c]
-        n = counts[r, c].astype(np.int64)
-        keep = a_names < b_names if bi == bj else a_names != b_names
-        lo = np.where(a_names < b_names, a_names, b_names)
-        hi = np.where(a_names < b_names, b_names, a_names)
-        return pd.DataFrame({"show_a": lo[keep], "show_b": hi[keep], "n": n[keep]})
+                swap = pairs["show_id_a"] > pairs["show_id_b"]
+                lo = pairs["show_id_a"].where(~swap, pairs["show_id_b"])
+                hi = pairs["show_id_b"].where(~swap, pairs["show_id_a"])
+            counted = pd.DataFrame({"show_a": lo.to_numpy(), "show_b": hi.to_numpy()}).value_counts()
+            parts.append(counted)
+        total = pd.concat(parts).groupby(level=[0, 1]).sum()
+        out = total.reset_index()
+        out.columns = ["show_a", "show_b", "n"]
+        return out
 
     return run
 
@@ -67,7 +71,7 @@ def common_fans(
     min_common: int = 10,
     block_size: int = 2048,
     rows_per_group: int = 200_000,
-    chunk_users: int = 2048,
+    max_pairs: int = 2_000_000,
 ) -> DataFrame:
     """Unordered show pairs (show_a < show_b) with at least ``min_common`` common fans.
 
@@ -93,7 +97,7 @@ def common_fans(
         "block",
     )
     partial = spread.groupBy("bi", "bj", "bucket").applyInPandas(
-        lambda key, pdf: _block_product(chunk_users)(key, pdf), _OUT
+        lambda key, pdf: _block_product(max_pairs)(key, pdf), _OUT
     )
     totals = partial.groupBy("show_a", "show_b").agg(F.sum("n").alias("common_fans"))
     return totals.filter(F.col("common_fans") >= min_common)

@@ -23,8 +23,15 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def dedupe_events(events: DataFrame) -> DataFrame:
-    """One row per ``event_id``; redelivered copies are identical, so any copy serves."""
-    return events.dropDuplicates(["event_id"])
+    """One row per ``event_id``: redelivered copies are identical rows, so removing
+    duplicate rows keeps exactly one copy of each event.
+
+    Grouping on whole rows is a hash aggregation with map-side combining (keeping one value
+    per column would need a sort-based aggregation for the text columns), so a heavily
+    redelivered event collapses inside each task before the shuffle. Callers project the
+    columns they need first; ``event_id`` must be among them.
+    """
+    return events.distinct()
 
 
 def utc_day(ts: str | Column) -> Column:

@@ -84,5 +84,5 @@ def test_common_fans_blocked_product_against_brute_force(spark):
                 if a < b:
                     want[(a, b)] += 1
     want = {p: n for p, n in want.items() if n >= 3}
-    got = {(r[0], r[1]): r[2] for r in CO.common_fans(df, 3, block_size=5, rows_per_group=20, chunk_users=7).collect()}
+    got = {(r[0], r[1]): r[2] for r in CO.common_fans(df, 3, block_size=5, rows_per_group=20, max_pairs=30).collect()}
     assert got == want

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.sources import lake
-from marquee.sources.raw import read_landed
+from marquee.sources.raw import read_landed, table_path
 
 # Names of the landed raw deliveries inside a tables folder.
 RAW_BASICS = "title_basics"
@@ -14,9 +14,28 @@ RAW_CATALOG = "catalog_titles"
 RAW_EVENTS = "view_ratings"
 
 
+RAW_TABLES = (RAW_BASICS, RAW_RATINGS, RAW_CATALOG, RAW_EVENTS)
+
+
+def input_fingerprint(spark: SparkSession, tables_dir: str) -> list[str]:
+    """The tables folder plus the size and modification time of each raw table in it.
+
+    A delivery replaced in place gets a new fingerprint, so tables derived from the old
+    one are never reused for it.
+    """
+    parts = [tables_dir.rstrip("/")]
+    for name in RAW_TABLES:
+        fs, jpath = lake._jvm_fs(spark, table_path(tables_dir, name))
+        if fs.exists(jpath):
+            summary = fs.getContentSummary(jpath)
+            status = fs.getFileStatus(jpath)
+            parts.append(f"{name}:{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}")
+    return parts
+
+
 def lake_dir(spark: SparkSession, tables_dir: str) -> str:
     """Lake folder for the jobs run over the raw tables in ``tables_dir``."""
-    return lake.job_dir(spark, "lake", tables_dir.rstrip("/"))
+    return lake.job_dir(spark, "lake", *input_fingerprint(spark, tables_dir))
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> str:

@@ -1,7 +1,8 @@
 """Streaming and merge jobs over the landed event log.
 
-Each job keeps its checkpoint and tables in a lake folder tied to its input, so a rerun
-over the same input resumes (and finds nothing left to do) instead of starting over.
+Each job keeps its checkpoint and tables in a lake folder tied to the path of its input
+(not to the input's content), so a rerun resumes where the last one stopped and new files
+landing in the folder are consumed incrementally.
 """
 
 from __future__ import annotations
@@ -10,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators.events import EVENT_COLUMNS
 from marquee.operators.merge import merge_events
-from marquee.plans.lake import RAW_EVENTS, lake_dir, raw
+from marquee.plans.lake import RAW_EVENTS, raw
+from marquee.sources import lake
 from marquee.sources.raw import table_path
 from marquee.streaming import events as S
 
 
 def _job(spark: SparkSession, tables_dir: str, name: str) -> str:
-    return f"{lake_dir(spark, tables_dir)}/streams/{name}"
+    return f"{lake.job_dir(spark, 'streams', tables_dir.rstrip('/'))}/{name}"
 
 
 def stream_ingest_view_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,5 +48,5 @@ def stream_late_event_quarantine(spark: SparkSession, tables_dir: str) -> DataFr
 def upsert_view_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the event delivery into the lasting event table by event_id; return the table."""
     events = raw(spark, tables_dir, RAW_EVENTS)
-    table = f"{lake_dir(spark, tables_dir)}/event_table"
+    table = _job(spark, tables_dir, "event_table")
     return merge_events(events, table, table_path(tables_dir, RAW_EVENTS)).select(*EVENT_COLUMNS)

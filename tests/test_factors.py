@@ -81,3 +81,62 @@ def test_catalog_recommendations_shape(spark):
         scores = [e["rating"] for e in recs_of_user]
         assert len(recs_of_user) == 4 and len({e["item_id"] for e in recs_of_user}) == 4
         assert scores == sorted(scores, reverse=True) and min(scores) >= 0
+
+
+@pytest.fixture(scope="module")
+def small_factor_jobs(spark):
+    from marquee.plans import factors as PF
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    factors = PF.train_rating_factors(spark, folder).collect()
+    return {
+        "folder": folder,
+        "factors": factors,
+        "top": PF.recommend_top_k_per_user(spark, folder).collect(),
+        "unseen": PF.recommend_unseen_top_k(spark, folder).collect(),
+        "similar": PF.similar_shows_from_factors(spark, folder).collect(),
+    }
+
+
+def _training_pairs(spark, folder):
+    from marquee.operators.events import build_interactions
+
+    return build_interactions(spark.read.parquet(folder + "/view_ratings.parquet")).collect()
+
+
+def test_trained_factors_fit_better_than_the_mean(spark, small_factor_jobs):
+    rows = _training_pairs(spark, small_factor_jobs["folder"])
+    vec = {(f["kind"], f["id"]): np.array(f["features"], dtype=np.float64) for f in small_factor_jobs["factors"]}
+    assert all((v >= 0).all() and len(v) == 10 for v in vec.values())
+    pred = np.array([vec[("user", str(r["user_id"]))] @ vec[("show", r["show_id"])] for r in rows])
+    truth = np.array([r["rating"] for r in rows])
+    assert np.sqrt(np.mean((pred - truth) ** 2)) < np.sqrt(np.mean((truth.mean() - truth) ** 2))
+
+
+def test_top_k_and_unseen_lists(spark, small_factor_jobs):
+    rows = _training_pairs(spark, small_factor_jobs["folder"])
+    shows = {r["show_id"] for r in rows}
+    users = {r["user_id"] for r in rows}
+    events = spark.read.parquet(small_factor_jobs["folder"] + "/view_ratings.parquet").collect()
+    seen = {(e["user_id"], e["show_id"]) for e in events if e["user_id"] is not None and e["show_id"] is not None}
+    top = {r["user_id"]: r["recommendations"] for r in small_factor_jobs["top"]}
+    unseen = {r["user_id"]: r["recommendations"] for r in small_factor_jobs["unseen"]}
+    assert set(top) == users and set(unseen) == users
+    for u in users:
+        t = top[u]
+        assert len(t) == min(10, len(shows)) and len({e["show_id"] for e in t}) == len(t)
+        assert [e["score"] for e in t] == sorted((e["score"] for e in t), reverse=True)
+        m = len([s for s in shows if (u, s) not in seen])
+        assert len(unseen[u]) == min(10, m)
+        assert all((u, e["show_id"]) not in seen and e["score"] >= 0 for e in unseen[u])
+
+
+def test_similar_show_cosines(small_factor_jobs):
+    vec = {f["id"]: np.array(f["features"], dtype=np.float64) for f in small_factor_jobs["factors"] if f["kind"] == "show"}
+    for row in small_factor_jobs["similar"]:
+        a = vec[row["show_id"]]
+        assert row["show_id"] not in {e["show_id"] for e in row["similar"]}
+        for e in row["similar"]:
+            b = vec[e["show_id"]]
+            assert abs(e["cosine"] - a @ b / np.linalg.norm(a) / np.linalg.norm(b)) <= 1e-5

@@ -12,8 +12,9 @@ planned, so stopping and restarting at any point neither loses nor double-counts
   updated counts are appended per batch and the latest count per window is the result.
 * ``running_ratings``: per-show running count and sum of valid ratings in the state store,
   with copies removed inside a short watermark on arrival time (copies arrive together).
-* ``late_quarantine``: splits each batch at the lateness limit (largest event time of
-  earlier batches minus one day) into accepted and quarantined events.
+* ``late_quarantine``: judges every event against the largest event time received before
+  it (earlier batches and earlier in its own batch) minus one day, and splits the batch
+  into accepted and quarantined events.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.functions.scoring import valid_star_rating
+from marquee.operators.arrival import with_prior_max
 from marquee.sources import lake
 
 EVENT_SCHEMA = T.StructType(
@@ -157,16 +159,37 @@ QUARANTINE_SCHEMA = T.StructType(
         T.StructField("behind_seconds", T.LongType()),
     ]
 )
-PROGRESS_SCHEMA = T.StructType([T.StructField("batch", T.LongType()), T.StructField("max_event_time", T.TimestampType())])
+PROGRESS_SCHEMA = T.StructType([T.StructField("batch", T.LongType()), T.StructField("max_event_micros", T.LongType())])
+
+
+def split_late(events: DataFrame, prior_max_micros: int | None) -> tuple[DataFrame, DataFrame]:
+    """(on time, late) events of one arrival batch.
+
+    An event's lateness limit is the largest event time among events received strictly
+    before it (in earlier batches or earlier in this one) minus one day; events older
+    than their limit are late and carry the limit and how far behind it they were.
+    """
+    scanned = with_prior_max(events, prior_max_micros)
+    limit = F.col("max_before") - F.expr(f"INTERVAL {LATENESS_SECONDS} SECONDS")
+    is_late = F.coalesce(F.col("event_time") < limit, F.lit(False))
+    late = scanned.filter(is_late).select(
+        *EVENT_SCHEMA.fieldNames(),
+        limit.alias("lateness_limit"),
+        F.floor((F.unix_micros(limit) - F.unix_micros("event_time")) / F.lit(1_000_000)).cast("long").alias(
+            "behind_seconds"
+        ),
+    )
+    on_time = scanned.filter(~is_late).select(*EVENT_SCHEMA.fieldNames())
+    return on_time, late
 
 
 def late_quarantine(spark: SparkSession, source: str, job_dir: str) -> DataFrame:
     """Divert events behind the lateness limit into a quarantine table; return the quarantine.
 
-    The limit of a batch is the largest event time of all earlier batches minus one day;
-    events of the batch that are older go to the quarantine with how far behind they were,
-    the rest to the accepted events table. The progress table keeps each batch's largest
-    event time, so a replayed batch computes the same limit.
+    Each event is judged against everything received before it, in earlier micro-batches
+    (through the progress table, which keeps each batch's largest event time so a replayed
+    batch computes the same limits) and earlier within its own batch. Late events go to
+    the quarantine with their limit, the rest to the accepted events table.
     """
     accepted_table, quarantine_table = f"{job_dir}/accepted", f"{job_dir}/quarantine"
     progress_table = f"{job_dir}/progress"
@@ -174,27 +197,14 @@ def late_quarantine(spark: SparkSession, source: str, job_dir: str) -> DataFrame
     def write(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         progress = lake.read_batches(s, progress_table, PROGRESS_SCHEMA).filter(F.col("batch") < batch_id)
-        high = progress.agg(F.max("max_event_time")).first()[0]
-        events = batch.dropDuplicates(["event_id"]).cache()
-        if high is None:
-            late = events.limit(0)
-            on_time = events
-            limit = F.lit(None).cast("timestamp")
-        else:
-            limit = F.lit(high) - F.expr(f"INTERVAL {LATENESS_SECONDS} SECONDS")
-            late = events.filter(F.col("event_time") < limit)
-            on_time = events.filter(~(F.col("event_time") < limit))
-        quarantined = late.select(
-            *EVENT_SCHEMA.fieldNames(),
-            limit.alias("lateness_limit"),
-            (F.unix_seconds(limit) - F.unix_seconds("event_time")).cast("long").alias("behind_seconds"),
-        )
-        lake.append_batch(quarantined, quarantine_table, str(batch_id))
+        prior = progress.agg(F.max("max_event_micros")).first()[0]
+        events = batch.dropDuplicates(["event_id"])
+        on_time, late = split_late(events, prior)
+        lake.append_batch(late, quarantine_table, str(batch_id))
         lake.append_batch(on_time, accepted_table, str(batch_id))
-        top = events.agg(F.max("event_time").alias("max_event_time"))
-        lake.append_batch(top.select(F.lit(batch_id).cast("long").alias("batch"), "max_event_time"), progress_table,
+        top = events.agg(F.max(F.unix_micros("event_time")).alias("max_event_micros"))
+        lake.append_batch(top.select(F.lit(batch_id).cast("long").alias("batch"), "max_event_micros"), progress_table,
                           str(batch_id))
-        events.unpersist()
 
     _run(read_events(spark, source).writeStream.foreachBatch(write), f"{job_dir}/checkpoint")
     return lake.read_batches(spark, quarantine_table, QUARANTINE_SCHEMA)

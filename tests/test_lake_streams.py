@@ -95,3 +95,25 @@ def test_late_quarantine_uses_earlier_batches(spark):
     accepted = lake.read_batches(spark, f"{root}/job/accepted", S.EVENT_SCHEMA)
     assert q.count() + accepted.count() == events.select("event_id").distinct().count()
     assert q.filter(F.col("event_time") >= F.col("lateness_limit")).count() == 0
+
+
+def test_split_late_against_brute_force(spark):
+    import datetime as dt
+
+    events = spark.read.parquet(data_dir("sf0.001") + "/view_ratings.parquet").dropDuplicates(["event_id"])
+    on_time, late = S.split_late(events, None)
+    got = {r["event_id"] for r in late.collect()}
+    rows = sorted(events.collect(), key=lambda r: r["received_at"])
+    best, want, i = None, set(), 0
+    while i < len(rows):
+        j = i
+        while j < len(rows) and rows[j]["received_at"] == rows[i]["received_at"]:
+            j += 1
+        for r in rows[i:j]:
+            if best is not None and r["event_time"] < best - dt.timedelta(days=1):
+                want.add(r["event_id"])
+        for r in rows[i:j]:
+            best = r["event_time"] if best is None or r["event_time"] > best else best
+        i = j
+    assert got == want and want
+    assert on_time.count() + len(got) == len(rows)

@@ -117,3 +117,36 @@ def test_split_late_against_brute_force(spark):
         i = j
     assert got == want and want
     assert on_time.count() + len(got) == len(rows)
+
+
+class _FileSender:
+    """Stands in for a search service: appends each bulk request to a file."""
+
+    def __init__(self, folder):
+        import uuid
+
+        self.path = os.path.join(folder, uuid.uuid4().hex + ".ndjson")
+
+    def __call__(self, lines):
+        with open(self.path, "a", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n")
+
+
+def test_load_into_live_target(spark):
+    from marquee.sources.index import load_into
+
+    index = _fresh("index-") + "/idx"
+    out = _fresh("sent-")
+    # Made-up documents with text that needs escaping.
+    docs = spark.createDataFrame(
+        [(i, "idx", json.dumps({"n": i, "t": 'a "q"\nb'})) for i in range(1, 8)],
+        "doc_id long, index_name string, document string",
+    )
+    publish(docs.repartition(3), index, "idx")
+    assert load_into(spark, index, lambda: _FileSender(out), batch_size=2) == 7
+    lines = [line for name in os.listdir(out) for line in open(os.path.join(out, name), encoding="utf-8").read().splitlines()]
+    actions = [json.loads(x) for x in lines[0::2]]
+    sources = [json.loads(x) for x in lines[1::2]]
+    assert sorted(a["index"]["_id"] for a in actions) == [str(i) for i in range(1, 8)]
+    assert all(a["index"]["_index"] == "idx" for a in actions)
+    assert sorted(s["n"] for s in sources) == list(range(1, 8)) and sources[0]["t"] == 'a "q"\nb'

@@ -29,6 +29,20 @@ def test_readers_bind_by_name_and_keep_quotes(raw_tables):
     assert s10["title"] == "CAFÉ, LATE" and s10["extra"] == 'say "hi",\ntwice'
 
 
+def test_gzipped_tsv_reads_like_plain(spark):
+    import gzip
+    import os
+
+    from tests.fixtures import BASICS_TSV
+
+    folder = tempfile.mkdtemp(prefix="marquee-gz-")
+    path = os.path.join(folder, "basics.tsv.gz")
+    with gzip.open(path, "wt", encoding="utf-8") as f:
+        f.write(BASICS_TSV)
+    df = read_tsv(spark, path)
+    assert df.count() == 8 and df.filter(F.col("startYear").isNull()).count() == 1
+
+
 def test_cleaning_drops_and_types(raw_tables):
     basics, ratings, catalog = raw_tables
     b = {r["tconst"]: r for r in C.clean_basics(basics).collect()}

@@ -156,6 +156,21 @@ def show_daily_views(events: DataFrame) -> DataFrame:
     )
 
 
+def normalize_device(c: str | Column) -> Column:
+    """Device name as lower case without outer white space; NULL or blank reads as unknown."""
+    c = F.col(c) if isinstance(c, str) else c
+    d = F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    return F.when(d.isNull() | (d == F.lit("")), F.lit("unknown")).otherwise(d)
+
+
+def device_daily_views(events: DataFrame) -> DataFrame:
+    """Views and distinct viewers per UTC day of viewing and normalized device."""
+    ev = dedupe_events(events.select("event_id", "user_id", "device", "event_time"))
+    return ev.groupBy(utc_day("event_time").alias("day"), normalize_device("device").alias("device")).agg(
+        F.count(F.lit(1)).alias("views"), F.countDistinct("user_id").alias("viewers")
+    )
+
+
 def late_arrival_profile(events: DataFrame) -> DataFrame:
     """Events and the largest delay (whole seconds, rounded down) per arrival-delay bucket.
 

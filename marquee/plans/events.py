@@ -58,6 +58,11 @@ def show_daily_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.show_daily_views(_events(spark, tables_dir))
 
 
+def device_daily_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views and distinct viewers per UTC day and device, device names cleaned."""
+    return E.device_daily_views(_events(spark, tables_dir))
+
+
 def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.late_arrival_profile(_events(spark, tables_dir))
 

@@ -177,6 +177,15 @@ def catalog_additions_by_month(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+def catalog_additions_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct shows added to the catalog per calendar month and listed category."""
+    catalog = _catalog(spark, tables_dir).filter(F.col("date_added").isNotNull())
+    rows = T.explode_categories(catalog.select("show_id", "date_added", "listed_in"))
+    return rows.groupBy(F.trunc("date_added", "month").alias("month"), "category").agg(
+        F.countDistinct("show_id").alias("shows")
+    )
+
+
 def ratings_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rated reference titles per release decade and title type."""
     rated = T.rated_titles(_basics(spark, tables_dir), _ratings(spark, tables_dir)).filter(

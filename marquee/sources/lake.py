@@ -26,6 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 LAKE_CONF = "spark.marquee.lake"
 SUCCESS = "_SUCCESS"
+# Layout version of the tables and stream state kept in the lake. A release that changes
+# what a job writes or how it resumes bumps it, so new code never resumes old state.
+STATE_VERSION = 3
 
 
 def _jvm_fs(spark: SparkSession, path: str):
@@ -58,27 +61,31 @@ def touch(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
+LOCAL_FALLBACK_CONF = "spark.marquee.localRoot"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    On a local master with no such setting, a fresh temporary folder is set as the
-    checkpoint folder for this session; a cluster session without it is an error.
+    The session's checkpoint folder is set from that setting when needed. On a local
+    master with no such setting, a fresh temporary folder is taken once per session and
+    used for checkpoints and the lake; a cluster session without it is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; set it to a shared folder for the cluster"
-            )
-        root = tempfile.mkdtemp(prefix="marquee-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured
+    fallback = spark.conf.get(LOCAL_FALLBACK_CONF, None)
+    if fallback:
+        return fallback
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder for the cluster")
+    root = tempfile.mkdtemp(prefix="marquee-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{root}/checkpoints")
+    spark.conf.set(LOCAL_FALLBACK_CONF, root)
     return root
 
 
@@ -95,8 +102,8 @@ def input_tag(*parts: str) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
-    """Lake folder of one job over one set of inputs."""
-    return f"{lake_root(spark)}/{job}/{input_tag(*inputs)}"
+    """Lake folder of one job over one set of inputs, under the current layout version."""
+    return f"{lake_root(spark)}/{job}-v{STATE_VERSION}/{input_tag(*inputs)}"
 
 
 def new_version() -> str:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.scoring import valid_star_rating
 from marquee.operators.events import dedupe_events, utc_day
+from marquee.sources.lake import checkpoint_root
 
 HLL_RELATIVE_SD = 0.02
 QUANTILE_ACCURACY = 10_000
@@ -124,8 +125,11 @@ def similar_audiences(
     """
     pairs = events.select("show_id", "user_id").filter(F.col("show_id").isNotNull() & F.col("user_id").isNotNull())
     audience = pairs.distinct()
-    sizes = audience.groupBy("show_id").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") >= min_viewers)
-    members = audience.join(sizes.select("show_id"), "show_id", "left_semi")
+    large = audience.groupBy("show_id").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") >= min_viewers)
+    # The audiences are read by several later steps; materialize them once.
+    checkpoint_root(events.sparkSession)
+    members = audience.join(large.select("show_id"), "show_id", "left_semi").checkpoint(eager=True)
+    sizes = members.groupBy("show_id").agg(F.count(F.lit(1)).alias("size"))
     sig = minhash_signatures(members, "show_id", "user_id", bands * rows_per_band)
     buckets = sig.select(
         "show_id",

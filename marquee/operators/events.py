@@ -138,10 +138,15 @@ def show_rating_stats(events: DataFrame) -> DataFrame:
 
 
 def show_popularity(events: DataFrame) -> DataFrame:
-    """Distinct viewers and views per show, with a 1-based position by popularity."""
+    """Distinct viewers and views per show, with a 1-based position by popularity.
+
+    Counted in two aggregation levels, (show, viewer) then show, each combined map-side,
+    instead of a distinct count that doubles the rows.
+    """
     ev = dedupe_events(events.select("event_id", "user_id", "show_id")).filter(F.col("show_id").isNotNull())
-    per_show = ev.groupBy("show_id").agg(
-        F.countDistinct("user_id").alias("viewers"), F.count(F.lit(1)).alias("views")
+    pairs = ev.groupBy("show_id", "user_id").agg(F.count(F.lit(1)).alias("_n"))
+    per_show = pairs.groupBy("show_id").agg(
+        F.count("user_id").alias("viewers"), F.sum("_n").cast("long").alias("views")
     )
     order = [F.col("viewers").desc(), F.col("views").desc(), F.col("show_id").asc()]
     return dense_index(per_show, order, "position", start=1).select("show_id", "viewers", "views", "position")
@@ -151,8 +156,9 @@ def show_daily_views(events: DataFrame) -> DataFrame:
     ev = dedupe_events(events.select("event_id", "user_id", "show_id", "event_time")).filter(
         F.col("show_id").isNotNull()
     )
-    return ev.groupBy("show_id", utc_day("event_time").alias("day")).agg(
-        F.count(F.lit(1)).alias("views"), F.countDistinct("user_id").alias("viewers")
+    pairs = ev.groupBy("show_id", utc_day("event_time").alias("day"), "user_id").agg(F.count(F.lit(1)).alias("_n"))
+    return pairs.groupBy("show_id", "day").agg(
+        F.sum("_n").cast("long").alias("views"), F.count("user_id").alias("viewers")
     )
 
 
@@ -195,15 +201,26 @@ def late_arrival_profile(events: DataFrame) -> DataFrame:
 
 
 def user_activity_summary(events: DataFrame) -> DataFrame:
+    """Per viewer: events, valid ratings, distinct shows, first and last viewing time.
+
+    Aggregated per (viewer, show) first and then per viewer, so a heavy viewer is spread
+    over its shows in the first shuffle and combined map-side in the second.
+    """
     ev = dedupe_events(events.select("event_id", "user_id", "show_id", "rating", "event_time")).filter(
         F.col("user_id").isNotNull()
     )
-    return ev.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count(F.when(valid_star_rating("rating"), F.lit(1))).alias("rated"),
-        F.countDistinct("show_id").alias("shows"),
-        F.min("event_time").alias("first_event"),
-        F.max("event_time").alias("last_event"),
+    pairs = ev.groupBy("user_id", "show_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count(F.when(valid_star_rating("rating"), F.lit(1))).alias("_r"),
+        F.min("event_time").alias("_first"),
+        F.max("event_time").alias("_last"),
+    )
+    return pairs.groupBy("user_id").agg(
+        F.sum("_n").cast("long").alias("events"),
+        F.sum("_r").cast("long").alias("rated"),
+        F.count("show_id").alias("shows"),
+        F.min("_first").alias("first_event"),
+        F.max("_last").alias("last_event"),
     )
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.text import normalize_title, split_list
+from marquee.functions.text import normalize_title
 from marquee.operators import clean as C
 from marquee.operators import titles as T
 from marquee.plans.lake import RAW_BASICS, RAW_CATALOG, RAW_RATINGS, raw, save
@@ -144,10 +144,13 @@ def namesake_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     basics = _basics(spark, tables_dir).select(
         "tconst", normalize_title("primaryTitle").alias("normalized_title"), "startYear"
     )
-    groups = basics.groupBy("normalized_title").agg(
-        F.countDistinct("tconst").alias("title_count"),
-        F.min("startYear").alias("first_year"),
-        F.max("startYear").alias("last_year"),
+    titles = basics.groupBy("normalized_title", "tconst").agg(
+        F.min("startYear").alias("_first"), F.max("startYear").alias("_last")
+    )
+    groups = titles.groupBy("normalized_title").agg(
+        F.count(F.lit(1)).alias("title_count"),
+        F.min("_first").alias("first_year"),
+        F.max("_last").alias("last_year"),
     )
     return groups.filter(F.col("title_count") >= 2)
 

@@ -40,6 +40,10 @@ def test_sample_is_reproducible_and_sized(spark):
     assert a == b
     n = ev.select("event_id").distinct().count()
     assert abs(len(a) - 0.05 * n) <= 4 * math.sqrt(0.0475 * n) + 1
+    per_show = ev.dropDuplicates(["event_id"]).filter(F.col("show_id").isNotNull()).groupBy("show_id").count()
+    kept = S.sample_events(ev).groupBy("show_id").agg(F.count(F.lit(1)).alias("k"))
+    rows = per_show.join(kept, "show_id", "left").fillna(0, ["k"]).collect()
+    assert all(abs(r["k"] - 0.05 * r["count"]) <= 4 * math.sqrt(0.0475 * r["count"]) + 1 for r in rows)
 
 
 def test_similar_audiences_against_brute_force(spark):

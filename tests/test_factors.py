@@ -15,14 +15,15 @@ def _vectors(spark, name, n, rank, seed, zero_rows=()):
     return spark.createDataFrame(rows, f"{name} string, features array<float>"), mat
 
 
-@pytest.mark.parametrize("cosine", [False, True])
-def test_blocked_top_k_matches_brute_force(spark, cosine):
+@pytest.mark.parametrize("cosine,broadcast_bytes", [(False, 0), (True, 0), (False, 1 << 20), (True, 1 << 20)])
+def test_blocked_top_k_matches_brute_force(spark, cosine, broadcast_bytes):
     users, U = _vectors(spark, "u", 37, 4, 1)
     items, V = _vectors(spark, "i", 29, 4, 2, zero_rows=(5,) if cosine else ())
     excluded = [(f"u{u}", f"i{i}") for u in range(0, 37, 3) for i in range(0, 29, 2)]
     ex = spark.createDataFrame(excluded, "u string, i string")
     got = {r["u"]: [(e["i"], e["score"]) for e in r["top"]] for r in
-           M.blocked_top_k(users, items, 5, exclude=ex, cosine=cosine, block_size=8).collect()}
+           M.blocked_top_k(users, items, 5, exclude=ex, cosine=cosine, block_size=8,
+                                   broadcast_bytes=broadcast_bytes, item_chunk=6).collect()}
     Uf, Vf = U.astype(np.float64), V.astype(np.float64)
     if cosine:
         Uf = Uf / np.linalg.norm(Uf, axis=1, keepdims=True)

@@ -141,3 +141,39 @@ def test_similar_show_cosines(small_factor_jobs):
         for e in row["similar"]:
             b = vec[e["show_id"]]
             assert abs(e["cosine"] - a @ b / np.linalg.norm(a) / np.linalg.norm(b)) <= 1e-5
+
+
+def test_holdout_split_takes_each_viewers_latest(spark):
+    import datetime as dt
+
+    from marquee.plans.factors import holdout_split
+
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [
+        (1, "a", 4.0, t0), (1, "b", 3.0, t0 + dt.timedelta(days=1)), (1, "c", 2.0, t0 + dt.timedelta(days=1)),
+        (2, "a", 5.0, t0),
+        (3, "b", 1.0, t0 + dt.timedelta(days=3)), (3, "a", 2.0, t0),
+    ]
+    df = spark.createDataFrame(rows, "user_id long, show_id string, rating double, rated_at timestamp")
+    train, held = holdout_split(df)
+    assert sorted((r["user_id"], r["show_id"]) for r in held.collect()) == [(1, "c"), (3, "b")]
+    assert sorted((r["user_id"], r["show_id"]) for r in train.collect()) == [(1, "a"), (1, "b"), (2, "a"), (3, "a")]
+
+
+def test_holdout_evaluation_and_grid(spark):
+    from marquee.operators.events import build_interactions
+    from marquee.plans import factors as PF
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    inter = build_interactions(spark.read.parquet(folder + "/view_ratings.parquet"))
+    viewers = inter.groupBy("user_id").count().filter("count >= 2").count()
+    row = PF.holdout_rating_evaluation(spark, folder).first()
+    assert row["holdout_pairs"] == viewers and 0 < row["covered"] <= viewers
+    assert row["rmse"] > 0 and row["baseline_rmse"] > 0
+    grid = PF.factor_parameter_search(spark, folder).collect()
+    assert sorted((g["rank"], g["reg_param"]) for g in grid) == [
+        (r, g) for r in PF.SEARCH_RANKS for g in PF.SEARCH_REGS
+    ]
+    chosen = [g for g in grid if g["chosen"]]
+    assert len(chosen) == 1 and chosen[0]["rmse"] == min(g["rmse"] for g in grid)

@@ -150,3 +150,42 @@ def test_load_into_live_target(spark):
     assert sorted(a["index"]["_id"] for a in actions) == [str(i) for i in range(1, 8)]
     assert all(a["index"]["_index"] == "idx" for a in actions)
     assert sorted(s["n"] for s in sources) == list(range(1, 8)) and sources[0]["t"] == 'a "q"\nb'
+
+
+def test_streams_over_several_batches(spark):
+    import datetime as dt
+    from collections import Counter, defaultdict
+
+    root = _fresh("streams-")
+    src = f"{root}/src"
+    os.makedirs(src)
+    events = _split_log(spark, src, 4)
+    rows = {r["event_id"]: r for r in events.collect()}.values()
+
+    hourly = {(r["show_id"], r["window_start"]): r["views"] for r in S.hourly_views(spark, f"{src}/part*", f"{root}/h").collect()}
+    total = Counter()
+    for r in rows:
+        if r["show_id"] is not None:
+            total[(r["show_id"], r["event_time"].replace(minute=0, second=0, microsecond=0))] += 1
+    assert set(hourly) <= set(total)
+    assert all(1 <= v <= total[k] for k, v in hourly.items())
+    # Events that arrive before anything a day newer must all be counted.
+    ordered = sorted(rows, key=lambda r: r["received_at"])
+    best, on_time = None, Counter()
+    for r in ordered:
+        if r["show_id"] is not None and (best is None or r["event_time"] >= best - dt.timedelta(days=1)):
+            on_time[(r["show_id"], r["event_time"].replace(minute=0, second=0, microsecond=0))] += 1
+        best = r["event_time"] if best is None or r["event_time"] > best else best
+    assert all(hourly.get(k, 0) >= n for k, n in on_time.items())
+
+    running = {r["show_id"]: (r["ratings"], r["mean_rating"]) for r in
+               S.running_ratings(spark, f"{src}/part*", f"{root}/r").collect()}
+    stars = {0.5 * i for i in range(1, 11)}
+    want = defaultdict(list)
+    for r in rows:
+        if r["show_id"] is not None and r["rating"] in stars:
+            want[r["show_id"]].append(r["rating"])
+    assert set(running) == set(want)
+    assert all(running[s][0] == len(v) and abs(running[s][1] - sum(v) / len(v)) < 1e-9 for s, v in want.items())
+    again = {r["show_id"]: r["ratings"] for r in S.running_ratings(spark, f"{src}/part*", f"{root}/r").collect()}
+    assert again == {s: n for s, (n, _) in running.items()}

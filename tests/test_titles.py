@@ -87,3 +87,18 @@ def test_score_guards(spark):
     assert got[1] is None and got[2] is None
     assert math.isclose(got[0], 8.100000381469727 + math.log(1000))
     assert math.isclose(got[3], 5.0 + math.log(2147483648.0))
+
+
+def test_salted_title_match_equals_plain_match(spark):
+    from collections import Counter
+
+    from tests.conftest import data_dir
+
+    folder = data_dir("odd")
+    basics = C.clean_basics(spark.read.parquet(folder + "/title_basics.parquet"))
+    ratings = C.clean_ratings(spark.read.parquet(folder + "/title_ratings.parquet"))
+    catalog = C.clean_catalog(spark.read.parquet(folder + "/catalog_titles.parquet"))
+    rated = T.rated_titles(basics, ratings)
+    salted = Counter(tuple(r) for r in T.match_ranked(rated, catalog, rows_per_salt=2).collect())
+    plain = Counter(tuple(r) for r in T.match_ranked(rated, catalog).collect())
+    assert salted == plain and sum(plain.values()) > 0

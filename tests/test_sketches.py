@@ -1,4 +1,6 @@
 import math
+
+import pytest
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
@@ -90,3 +92,35 @@ def test_common_fans_blocked_product_against_brute_force(spark):
     want = {p: n for p, n in want.items() if n >= 3}
     got = {(r[0], r[1]): r[2] for r in CO.common_fans(df, 3, block_size=5, rows_per_group=20, max_pairs=30).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_quartiles_within_rank_bounds(spark, sf):
+    stars = {0.5 * i for i in range(1, 11)}
+    ev = spark.read.parquet(data_dir(sf) + "/view_ratings.parquet").dropDuplicates(["event_id"])
+    ratings = defaultdict(list)
+    for r in ev.select("show_id", "rating").collect():
+        if r["show_id"] is not None and r["rating"] in stars:
+            ratings[r["show_id"]].append(r["rating"])
+    got = {r["show_id"]: r for r in S.rating_quartiles_per_show(spark.read.parquet(data_dir(sf) + "/view_ratings.parquet")).collect()}
+    assert set(got) == set(ratings)
+    for show, values in ratings.items():
+        values.sort()
+        n = len(values)
+        assert got[show]["rated"] == n
+        for q, col in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75")):
+            v = got[show][col]
+            positions = [i + 1 for i, x in enumerate(values) if x == v]
+            assert positions and min(abs(p - q * n) for p in positions) <= 0.01 * n + 1
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_daily_distinct_viewers_within_ten_percent(spark, sf):
+    ev = spark.read.parquet(data_dir(sf) + "/view_ratings.parquet")
+    from marquee.operators.events import utc_day
+
+    exact = {r[0]: r[1] for r in ev.filter(F.col("user_id").isNotNull())
+             .groupBy(utc_day("event_time")).agg(F.countDistinct("user_id")).collect()}
+    est = {r[0]: r[1] for r in S.daily_distinct_viewers(ev).collect()}
+    assert est.keys() == exact.keys()
+    assert all(abs(est[d] - exact[d]) <= 0.1 * exact[d] for d in exact)

@@ -1,8 +1,7 @@
 import math
-
-import pytest
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators import cooccurrence as CO

@@ -7,7 +7,8 @@ Spark replays it after a restart, and the query's checkpoint records which batch
 planned, so stopping and restarting at any point neither loses nor double-counts events.
 
 * ``ingest``: appends each new event once. Copies are dropped inside the batch, and ids
-  already in the table are found by probing the table with the batch's ids.
+  already in the table are found by probing the table, within the batch's arrival-time
+  span (copies share their arrival time), with the batch's ids.
 * ``hourly_views``: one-hour event-time windows per show with a one-day watermark;
   updated counts are appended per batch and the latest count per window is the result.
 * ``running_ratings``: per-show running count and sum of valid ratings in the state store,
@@ -70,12 +71,21 @@ def ingest(spark: SparkSession, source: str, job_dir: str) -> DataFrame:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         delivery = batch.dropDuplicates(["event_id"]).cache()
-        ids = delivery.select("event_id")
-        known = lake.read_batches(batch.sparkSession, table, EVENT_SCHEMA).select("event_id")
-        # The batch's ids are bounded by the trigger size; probing the table with them
-        # reads only the table's id column.
-        seen = known.join(F.broadcast(ids), "event_id", "left_semi")
-        lake.append_batch(delivery.join(seen, "event_id", "left_anti"), table, str(batch_id))
+        span = delivery.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
+        if span["lo"] is not None:
+            # Copies of an event are identical, so an already written copy has the same
+            # arrival time: only table rows in this batch's arrival span are probed, a
+            # range the Parquet statistics prune.
+            known = (
+                lake.read_batches(batch.sparkSession, table, EVENT_SCHEMA)
+                .filter(F.col("received_at").between(span["lo"], span["hi"]))
+                .select("event_id")
+            )
+            # The batch's ids are bounded by the trigger size and are broadcast to the probe.
+            seen = known.join(F.broadcast(delivery.select("event_id")), "event_id", "left_semi")
+            lake.append_batch(delivery.join(seen, "event_id", "left_anti"), table, str(batch_id))
+        else:
+            lake.append_batch(delivery, table, str(batch_id))
         delivery.unpersist()
 
     _run(read_events(spark, source).writeStream.foreachBatch(write), f"{job_dir}/checkpoint")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marquee.functions.scoring import valid_star_rating
 from marquee.functions.text import split_list
 from marquee.operators.ids import dense_index
-from marquee.operators.joins import salted_join
+from marquee.operators.joins import WEIGHT, fold_copies, salted_join
 
 EVENT_COLUMNS = ("event_id", "user_id", "show_id", "rating", "event_time", "received_at", "device")
 DIMENSION_BROADCAST_ROWS = 2_000_000
@@ -52,39 +52,44 @@ def join_dimension(fact: DataFrame, dim: DataFrame, on: list[str], how: str = "i
     return salted_join(fact, dim, on, how)
 
 
-def event_reasons(events: DataFrame, catalog_ids: DataFrame) -> DataFrame:
-    """Quarantine rows: one per event row and failed check, plus one per redelivered copy.
+def fold_events(events: DataFrame) -> DataFrame:
+    """One row per event with ``_copies``, the number of times it was delivered.
 
-    ``catalog_ids`` holds the known ``show_id`` values (one column, distinct).
+    Copies are identical rows, so this is a single hash aggregation on whole rows, combined
+    map-side; both the accepted events and the quarantine come from it.
     """
+    return fold_copies(events.select(*EVENT_COLUMNS))
+
+
+def _flag_events(folded: DataFrame, catalog_ids: DataFrame) -> DataFrame:
     known = catalog_ids.select("show_id", F.lit(True).alias("_known"))
-    rows = join_dimension(events.select("event_id", "user_id", "show_id", "rating"), known, ["show_id"], "left")
+    rows = join_dimension(folded, known, ["show_id"], "left")
     checks = [
         ("missing_user", F.col("user_id").isNull()),
         ("missing_show", F.col("show_id").isNull()),
         ("unknown_show", F.col("show_id").isNotNull() & F.col("_known").isNull()),
         ("bad_rating", F.col("rating").isNotNull() & ~valid_star_rating("rating")),
     ]
-    flagged = F.filter(F.array(*[F.when(c, F.lit(n)) for n, c in checks]), lambda r: r.isNotNull())
-    per_row = rows.select("event_id", F.explode(flagged).alias("reason"))
-    copies = (
-        events.groupBy("event_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > 1)
-        .select("event_id", F.explode(F.array_repeat(F.lit("duplicate"), (F.col("_n") - 1).cast("int"))).alias("reason"))
-    )
-    return per_row.unionByName(copies)
+    flags = F.filter(F.array(*[F.when(c, F.lit(n)) for n, c in checks]), lambda r: r.isNotNull())
+    return rows.select(*EVENT_COLUMNS, WEIGHT, flags.alias("_reasons"))
+
 
+def event_reasons(folded: DataFrame, catalog_ids: DataFrame) -> DataFrame:
+    """Quarantine rows from folded events: one per delivered row and failed check, plus one
+    ``duplicate`` per copy beyond the first.
 
-def accepted_events(events: DataFrame, catalog_ids: DataFrame) -> DataFrame:
+    ``catalog_ids`` holds the known ``show_id`` values (one column, distinct).
+    """
+    flagged = _flag_events(folded, catalog_ids)
+    extra = F.array_repeat(F.lit("duplicate"), (F.col(WEIGHT) - 1).cast("int"))
+    per_copy = F.flatten(F.array_repeat(F.col("_reasons"), F.col(WEIGHT).cast("int")))
+    return flagged.select("event_id", F.explode(F.concat(per_copy, extra)).alias("reason"))
+
+
+def accepted_events(folded: DataFrame, catalog_ids: DataFrame) -> DataFrame:
     """Events with no quarantine reason, one per ``event_id``."""
-    known = catalog_ids.select("show_id")
-    ok = events.filter(
-        F.col("user_id").isNotNull()
-        & F.col("show_id").isNotNull()
-        & (F.col("rating").isNull() | valid_star_rating("rating"))
-    )
-    return join_dimension(dedupe_events(ok), known, ["show_id"], "left_semi")
+    flagged = _flag_events(folded, catalog_ids)
+    return flagged.filter(F.size("_reasons") == 0).select(*EVENT_COLUMNS)
 
 
 def rating_events(events: DataFrame) -> DataFrame:

@@ -10,6 +10,17 @@ from marquee.operators import events as E
 from marquee.plans.lake import RAW_CATALOG, RAW_EVENTS, raw, save
 
 
+# Reference SQL (DuckDB, raw tables as views) for the accepted-events table that
+# validate_view_events writes beside its quarantine: one row per valid event.
+ACCEPTED_EVENTS_SQL = """
+SELECT DISTINCT event_id, user_id, show_id, rating, event_time, received_at, device
+FROM view_ratings v
+WHERE user_id IS NOT NULL AND show_id IS NOT NULL
+  AND (rating IS NULL OR (rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0) AND NOT isnan(rating)))
+  AND EXISTS (SELECT 1 FROM catalog_titles c WHERE c.show_id = v.show_id)
+"""
+
+
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw(spark, tables_dir, RAW_EVENTS)
 
@@ -25,10 +36,12 @@ def interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_view_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write accepted events (one per event_id) and a quarantine of problem rows; return the quarantine."""
-    events = _events(spark, tables_dir)
+    folded = E.fold_events(_events(spark, tables_dir)).persist()
     catalog_ids = raw(spark, tables_dir, RAW_CATALOG).select("show_id").distinct()
-    save(E.accepted_events(events, catalog_ids), tables_dir, "events")
-    return save(E.event_reasons(events, catalog_ids), tables_dir, "events_quarantine")
+    save(E.accepted_events(folded, catalog_ids), tables_dir, "events")
+    quarantine = save(E.event_reasons(folded, catalog_ids), tables_dir, "events_quarantine")
+    folded.unpersist()
+    return quarantine
 
 
 def dedupe_view_events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,3 +33,14 @@ def test_rank_titles_is_sorted(spark):
     rows = titles.rank_titles(spark, data_dir("sf0.001")).collect()
     scores = [r["recommend_score"] for r in rows]
     assert scores == sorted(scores, key=lambda s: (s is None, -(s or 0)))
+
+
+
+def test_validation_writes_accepted_events(spark):
+    from marquee.plans.lake import table
+    from marquee.sources.lake import read_table
+
+    folder = data_dir("odd")
+    events.validate_view_events(spark, folder)
+    accepted = read_table(spark, table(spark, folder, "events"))
+    assert_same_rows(accepted, events.ACCEPTED_EVENTS_SQL, folder)

@@ -35,7 +35,6 @@ def test_rank_titles_is_sorted(spark):
     assert scores == sorted(scores, key=lambda s: (s is None, -(s or 0)))
 
 
-
 def test_validation_writes_accepted_events(spark):
     from marquee.plans.lake import table
     from marquee.sources.lake import read_table

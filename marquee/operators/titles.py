@@ -24,11 +24,19 @@ RANKED_COLUMNS = (
 )
 
 
-def rated_titles(basics: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Cleaned basics joined to cleaned ratings on ``tconst`` (inner; repeats multiply)."""
-    return basics.join(ratings, "tconst", "inner").select(
-        "tconst", "titleType", "primaryTitle", "startYear", "genres", "averageRating", "numVotes"
-    )
+def rated_titles(basics: DataFrame, ratings: DataFrame, rows_per_salt: int = 200_000) -> DataFrame:
+    """Cleaned basics joined to cleaned ratings on ``tconst`` (inner; repeats multiply).
+
+    Repeated rows are folded into counts on both sides before the shuffle and hot keys are
+    salted, so a title delivered many times costs one row per distinct row.
+    """
+    lw, rw = WEIGHT + "_l", WEIGHT + "_r"
+    left = fold_copies(basics.select("tconst", "titleType", "primaryTitle", "startYear", "genres"), lw)
+    right = fold_copies(ratings.select("tconst", "averageRating", "numVotes"), rw)
+    joined = salted_join(left.filter(F.col("tconst").isNotNull()), right, ["tconst"], "inner",
+                         rows_per_salt=rows_per_salt)
+    cols = ["tconst", "titleType", "primaryTitle", "startYear", "genres", "averageRating", "numVotes"]
+    return unfold_copies(joined.select(*cols, lw, rw), [lw, rw])
 
 
 def rank_order(columns: Sequence[str] = RANKED_COLUMNS) -> list[Column]:

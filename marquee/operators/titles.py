@@ -24,8 +24,12 @@ RANKED_COLUMNS = (
 )
 
 
-def rated_titles(basics: DataFrame, ratings: DataFrame, rows_per_salt: int = 200_000) -> DataFrame:
-    """Cleaned basics joined to cleaned ratings on ``tconst`` (inner; repeats multiply).
+RATED_COLUMNS = ("tconst", "titleType", "primaryTitle", "startYear", "genres", "averageRating", "numVotes")
+RATED_WEIGHT = WEIGHT + "_rated"
+
+
+def rated_titles_folded(basics: DataFrame, ratings: DataFrame, rows_per_salt: int = 200_000) -> DataFrame:
+    """Distinct rows of the title-rating join with their multiplicity in ``RATED_WEIGHT``.
 
     Repeated rows are folded into counts on both sides before the shuffle and hot keys are
     salted, so a title delivered many times costs one row per distinct row.
@@ -35,8 +39,12 @@ def rated_titles(basics: DataFrame, ratings: DataFrame, rows_per_salt: int = 200
     right = fold_copies(ratings.select("tconst", "averageRating", "numVotes"), rw)
     joined = salted_join(left.filter(F.col("tconst").isNotNull()), right, ["tconst"], "inner",
                          rows_per_salt=rows_per_salt)
-    cols = ["tconst", "titleType", "primaryTitle", "startYear", "genres", "averageRating", "numVotes"]
-    return unfold_copies(joined.select(*cols, lw, rw), [lw, rw])
+    return joined.select(*RATED_COLUMNS, (F.col(lw) * F.col(rw)).alias(RATED_WEIGHT))
+
+
+def rated_titles(basics: DataFrame, ratings: DataFrame, rows_per_salt: int = 200_000) -> DataFrame:
+    """Cleaned basics joined to cleaned ratings on ``tconst`` (inner; repeats multiply)."""
+    return unfold_copies(rated_titles_folded(basics, ratings, rows_per_salt), RATED_WEIGHT)
 
 
 def rank_order(columns: Sequence[str] = RANKED_COLUMNS) -> list[Column]:
@@ -54,14 +62,17 @@ def match_ranked(
 ) -> DataFrame:
     """Unsorted ranked rows: one per matching (rated row, catalog row) pair.
 
-    ``by_year`` also requires the basics start year to equal the catalog release year.
+    ``rated`` is the title-rating join, plain or folded (with ``RATED_WEIGHT``). ``by_year``
+    also requires the basics start year to equal the catalog release year.
     """
+    weighted = RATED_WEIGHT in rated.columns
     left = rated.select(
         normalize_title("primaryTitle").alias("_key"),
         *([F.col("startYear").alias("_year")] if by_year else []),
         "averageRating",
         "numVotes",
         "genres",
+        *([RATED_WEIGHT] if weighted else []),
     )
     right = catalog.select(
         normalize_title("title").alias("_key"),
@@ -76,9 +87,12 @@ def match_ranked(
     left = left.dropna(subset=on)
     right = right.dropna(subset=on)
     lw, rw = WEIGHT + "_l", WEIGHT + "_r"
-    joined = salted_join(
-        fold_copies(left, lw), fold_copies(right, rw), on, "inner", rows_per_salt=rows_per_salt
-    )
+    if weighted:
+        keys = [c for c in left.columns if c != RATED_WEIGHT]
+        folded_left = left.groupBy(*keys).agg(F.sum(RATED_WEIGHT).alias(lw))
+    else:
+        folded_left = fold_copies(left, lw)
+    joined = salted_join(folded_left, fold_copies(right, rw), on, "inner", rows_per_salt=rows_per_salt)
     scored = joined.select(
         "title",
         "averageRating",
@@ -97,7 +111,7 @@ def match_ranked(
 
 def rank_titles(basics: DataFrame, ratings: DataFrame, catalog: DataFrame, by_year: bool = False) -> DataFrame:
     """Ranked matches, best first (score descending; ties by the other columns)."""
-    return match_ranked(rated_titles(basics, ratings), catalog, by_year=by_year).orderBy(*rank_order())
+    return match_ranked(rated_titles_folded(basics, ratings), catalog, by_year=by_year).orderBy(*rank_order())
 
 
 def top_n(ranked: DataFrame, n: int | None = 200, order: Sequence[Column] | None = None) -> DataFrame:

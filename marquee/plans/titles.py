@@ -29,7 +29,7 @@ def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ranked_rows(spark: SparkSession, tables_dir: str, by_year: bool = False) -> DataFrame:
     """Unsorted ranked matches over freshly cleaned inputs."""
-    rated = T.rated_titles(_basics(spark, tables_dir), _ratings(spark, tables_dir))
+    rated = T.rated_titles_folded(_basics(spark, tables_dir), _ratings(spark, tables_dir))
     return T.match_ranked(rated, _catalog(spark, tables_dir), by_year=by_year)
 
 

@@ -123,9 +123,9 @@ def orphan_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def title_match_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per shared normalized title: rows on each side of the match and their product."""
-    rated = T.rated_titles(_basics(spark, tables_dir), _ratings(spark, tables_dir))
+    rated = T.rated_titles_folded(_basics(spark, tables_dir), _ratings(spark, tables_dir))
     left = rated.groupBy(normalize_title("primaryTitle").alias("normalized_title")).agg(
-        F.count(F.lit(1)).alias("reference_rows")
+        F.sum(T.RATED_WEIGHT).cast("long").alias("reference_rows")
     )
     right = _catalog(spark, tables_dir).groupBy(normalize_title("title").alias("normalized_title")).agg(
         F.count(F.lit(1)).alias("catalog_rows")
@@ -191,14 +191,16 @@ def catalog_additions_by_category(spark: SparkSession, tables_dir: str) -> DataF
 
 def ratings_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rated reference titles per release decade and title type."""
-    rated = T.rated_titles(_basics(spark, tables_dir), _ratings(spark, tables_dir)).filter(
+    rated = T.rated_titles_folded(_basics(spark, tables_dir), _ratings(spark, tables_dir)).filter(
         F.col("startYear").isNotNull()
     )
+    w = F.col(T.RATED_WEIGHT)
+    rating = F.col("averageRating").cast("double")
     decade = (F.floor(F.col("startYear") / 10) * 10).cast("int")
     return rated.groupBy(decade.alias("decade"), "titleType").agg(
-        F.count(F.lit(1)).alias("rated_rows"),
-        F.avg(F.col("averageRating").cast("double")).alias("mean_rating"),
-        F.sum(F.col("numVotes").cast("long")).alias("total_votes"),
+        F.sum(w).cast("long").alias("rated_rows"),
+        (F.sum(rating * w) / F.sum(F.when(rating.isNotNull(), w))).alias("mean_rating"),
+        F.sum(F.col("numVotes").cast("long") * w).alias("total_votes"),
     )
 
 

@@ -10,7 +10,8 @@ planned, so stopping and restarting at any point neither loses nor double-counts
   already in the table are found by probing the table, within the batch's arrival-time
   span (copies share their arrival time), with the batch's ids.
 * ``hourly_views``: one-hour event-time windows per show with a one-day watermark;
-  updated counts are appended per batch and the latest count per window is the result.
+  updated counts are appended per batch, windows behind the watermark are written once to
+  a finished-windows table, and the latest count per window is the result.
 * ``running_ratings``: per-show running count and sum of valid ratings in the state store,
   with copies removed inside a short watermark on arrival time (copies arrive together).
 * ``late_quarantine``: judges every event against the largest event time received before
@@ -20,6 +21,8 @@ planned, so stopping and restarting at any point neither loses nor double-counts
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -110,9 +113,40 @@ HOURLY_SCHEMA = T.StructType(
 )
 
 
+def _watermark(query) -> dt.datetime | None:
+    """The event-time watermark a streaming query reported last, if any."""
+    progress = query.lastProgress if query is not None else None
+    mark = (progress or {}).get("eventTime", {}).get("watermark")
+    if not mark:
+        return None
+    value = dt.datetime.fromisoformat(mark.replace("Z", "+00:00"))
+    return None if value.timestamp() <= 0 else value
+
+
+def _close_windows(spark: SparkSession, table: str, finished: str, watermark: dt.datetime, batch: str) -> None:
+    """Append to ``finished`` the latest counts of windows that ended at or before ``watermark``.
+
+    Windows already written as finished are skipped; only update rows in the newly closed
+    range of window starts are read, a range Parquet statistics prune.
+    """
+    done = lake.read_batches(spark, finished, HOURLY_SCHEMA).agg(F.max("window_start")).first()[0]
+    upto = F.lit(watermark) - F.expr("INTERVAL 1 HOUR")
+    rows = lake.read_batches(spark, table, HOURLY_SCHEMA).filter(F.col("window_start") <= upto)
+    if done is not None:
+        rows = rows.filter(F.col("window_start") > F.lit(done))
+    latest = rows.groupBy("show_id", "window_start").agg(F.max(F.struct("batch", "views")).alias("_l"))
+    closed = latest.select("show_id", "window_start", F.col("_l.views").alias("views"), F.col("_l.batch").alias("batch"))
+    lake.append_batch(closed, finished, batch)
+
+
 def hourly_views(spark: SparkSession, source: str, job_dir: str) -> DataFrame:
-    """Views per show and one-hour event-time window, with a one-day lateness limit."""
-    table = f"{job_dir}/hourly"
+    """Views per show and one-hour event-time window, with a one-day lateness limit.
+
+    Every micro-batch appends its updated counts; windows that end behind the watermark
+    are final and are appended once to the finished-windows table. The result is the
+    latest count of every window, finished or not, once the stream is consumed.
+    """
+    table, finished = f"{job_dir}/hourly", f"{job_dir}/finished"
     events = (
         read_events(spark, source)
         .withWatermark("event_time", LATENESS)
@@ -122,14 +156,29 @@ def hourly_views(spark: SparkSession, source: str, job_dir: str) -> DataFrame:
     counts = events.groupBy(F.window("event_time", "1 hour").alias("w"), "show_id").agg(
         F.count(F.lit(1)).alias("views")
     )
+    running: dict = {}
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
             "show_id", F.col("w.start").alias("window_start"), "views", F.lit(batch_id).cast("long").alias("batch")
         )
         lake.append_batch(rows, table, str(batch_id))
-
-    _run(counts.writeStream.outputMode("update").foreachBatch(write), f"{job_dir}/checkpoint")
+        mark = _watermark(running.get("query"))
+        if mark is not None:
+            _close_windows(batch.sparkSession, table, finished, mark, str(batch_id))
+
+    query = (
+        counts.writeStream.outputMode("update")
+        .foreachBatch(write)
+        .option("checkpointLocation", f"{job_dir}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    running["query"] = query
+    query.awaitTermination()
+    mark = _watermark(query)
+    if mark is not None:
+        _close_windows(spark, table, finished, mark, f"end-{mark:%Y%m%dT%H%M%S}")
     return _latest_per_key(spark, table, HOURLY_SCHEMA, ["show_id", "window_start"])
 
 

@@ -163,6 +163,9 @@ def test_streams_over_several_batches(spark):
     rows = {r["event_id"]: r for r in events.collect()}.values()
 
     hourly = {(r["show_id"], r["window_start"]): r["views"] for r in S.hourly_views(spark, f"{src}/part*", f"{root}/h").collect()}
+    finished = lake.read_batches(spark, f"{root}/h/finished", S.HOURLY_SCHEMA).collect()
+    assert finished and len({(r["show_id"], r["window_start"]) for r in finished}) == len(finished)
+    assert all(hourly[(r["show_id"], r["window_start"])] == r["views"] for r in finished)
     total = Counter()
     for r in rows:
         if r["show_id"] is not None:

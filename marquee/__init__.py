@@ -6,4 +6,6 @@ argument, write their results into the lake rooted at the session's checkpoint f
 and return the result as a DataFrame.
 """
 
+__version__ = "0.1.0"
+
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from marquee.operators import clean as C
 from marquee.operators import events as E
-from marquee.plans.lake import RAW_CATALOG, RAW_EVENTS, raw, save
+from marquee.plans.lake import RAW_CATALOG, RAW_EVENTS, raw, save, table
+from marquee.sources import lake
 
 
 # Reference SQL (DuckDB, raw tables as views) for the accepted-events table that
@@ -30,8 +31,16 @@ def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Explicit interactions (latest valid rating per viewer and show), not written."""
-    return E.build_interactions(_events(spark, tables_dir))
+    """Explicit interactions (latest valid rating per viewer and show) for these inputs.
+
+    The interactions table written for these inputs is reused when it exists; otherwise it
+    is built from the event log and written first, so the jobs that start from it read a
+    materialized table instead of rebuilding it from the raw log.
+    """
+    current = lake.current_version(spark, table(spark, tables_dir, "interactions"))
+    if current:
+        return spark.read.parquet(current)
+    return save(E.build_interactions(_events(spark, tables_dir)), tables_dir, "interactions")
 
 
 def validate_view_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,7 +60,7 @@ def dedupe_view_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write and return one explicit interaction per (viewer, show): the latest valid rating."""
-    return save(interactions(spark, tables_dir), tables_dir, "interactions")
+    return save(E.build_interactions(_events(spark, tables_dir)), tables_dir, "interactions")
 
 
 def implicit_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marquee.operators import cooccurrence as CO
 from marquee.operators import events as E
 from marquee.operators import sketches as S
+from marquee.plans import events as PE
 from marquee.plans.lake import RAW_EVENTS, raw
 
 FAN_RATING = 4.0
@@ -50,6 +51,6 @@ def approx_similar_shows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cooccurrence_similar_shows(spark: SparkSession, tables_dir: str, min_common: int = 10) -> DataFrame:
     """Exact common-fan counts (rating of at least 4.0) for show pairs with ``min_common`` or more."""
-    interactions = E.build_interactions(_events(spark, tables_dir))
+    interactions = PE.interactions(spark, tables_dir)
     fans = interactions.filter(F.col("rating") >= FAN_RATING).select("user_id", "show_id")
     return CO.common_fans(fans, min_common).select("show_a", "show_b", "common_fans")

@@ -17,6 +17,7 @@ from marquee.functions.scoring import recommend_score
 from marquee.functions.text import normalize_title, split_list
 from marquee.operators.ids import dense_index
 from marquee.operators.joins import WEIGHT, fold_copies, salted_join, unfold_copies
+from marquee.sources.lake import checkpoint_root
 
 RANKED_COLUMNS = (
     "title", "averageRating", "numVotes", "recommend_score",
@@ -28,23 +29,25 @@ RATED_COLUMNS = ("tconst", "titleType", "primaryTitle", "startYear", "genres", "
 RATED_WEIGHT = WEIGHT + "_rated"
 
 
-def rated_titles_folded(basics: DataFrame, ratings: DataFrame, rows_per_salt: int = 200_000) -> DataFrame:
+def rated_titles_folded(basics: DataFrame, ratings: DataFrame) -> DataFrame:
     """Distinct rows of the title-rating join with their multiplicity in ``RATED_WEIGHT``.
 
-    Repeated rows are folded into counts on both sides before the shuffle and hot keys are
-    salted, so a title delivered many times costs one row per distinct row.
+    Repeated rows are folded into counts on both sides before the shuffle, so a title
+    delivered many times costs one row per distinct row. Rows sharing a title key are
+    copies, so after folding each key holds one basics row and the join cannot be skewed
+    from that side; the ratings side holds a few rows per key, and adaptive skew handling
+    splits any partition that still grows too large.
     """
     lw, rw = WEIGHT + "_l", WEIGHT + "_r"
     left = fold_copies(basics.select("tconst", "titleType", "primaryTitle", "startYear", "genres"), lw)
     right = fold_copies(ratings.select("tconst", "averageRating", "numVotes"), rw)
-    joined = salted_join(left.filter(F.col("tconst").isNotNull()), right, ["tconst"], "inner",
-                         rows_per_salt=rows_per_salt)
+    joined = left.join(right, "tconst", "inner")
     return joined.select(*RATED_COLUMNS, (F.col(lw) * F.col(rw)).alias(RATED_WEIGHT))
 
 
-def rated_titles(basics: DataFrame, ratings: DataFrame, rows_per_salt: int = 200_000) -> DataFrame:
+def rated_titles(basics: DataFrame, ratings: DataFrame) -> DataFrame:
     """Cleaned basics joined to cleaned ratings on ``tconst`` (inner; repeats multiply)."""
-    return unfold_copies(rated_titles_folded(basics, ratings, rows_per_salt), RATED_WEIGHT)
+    return unfold_copies(rated_titles_folded(basics, ratings), RATED_WEIGHT)
 
 
 def rank_order(columns: Sequence[str] = RANKED_COLUMNS) -> list[Column]:
@@ -92,6 +95,9 @@ def match_ranked(
         folded_left = left.groupBy(*keys).agg(F.sum(RATED_WEIGHT).alias(lw))
     else:
         folded_left = fold_copies(left, lw)
+    # Hot-key detection and the join both read the folded rows; materialize them once.
+    checkpoint_root(rated.sparkSession)
+    folded_left = folded_left.checkpoint(eager=True)
     joined = salted_join(folded_left, fold_copies(right, rw), on, "inner", rows_per_salt=rows_per_salt)
     scored = joined.select(
         "title",

@@ -168,7 +168,9 @@ def match_titles(basics: DataFrame, catalog: DataFrame) -> DataFrame:
     right = catalog.select(
         "show_id", normalize_title("title").alias("normalized_title"), "release_year"
     ).dropDuplicates()
-    joined = salted_join(left.dropna(subset=["normalized_title"]), right, ["normalized_title"], "inner")
+    checkpoint_root(basics.sparkSession)
+    left = left.dropna(subset=["normalized_title"]).checkpoint(eager=True)
+    joined = salted_join(left, right, ["normalized_title"], "inner")
     # Repeated rows of one key are copies, so (tconst, show_id) pairs are distinct here
     # unless a key carries two spellings; the final distinct makes that exact.
     return joined.select("tconst", "show_id", "normalized_title", "start_year", "release_year").dropDuplicates(

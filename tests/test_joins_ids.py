@@ -49,3 +49,13 @@ def test_frequency_index_agrees_with_string_indexer(spark):
         df.filter(F.col("show_id").isNotNull())
     )
     assert ours == {label: i for i, label in enumerate(model.labels)}
+
+
+def test_dense_index_refuses_ids_past_32_bits(spark):
+    from marquee.operators.ids import INT32_MAX
+
+    keys = spark.createDataFrame([(k,) for k in range(5)], "k long")
+    ok = dense_index(keys, [F.col("k")], "i", start=INT32_MAX - 4).collect()
+    assert sorted(r["i"] for r in ok) == list(range(INT32_MAX - 4, INT32_MAX + 1))
+    with pytest.raises(OverflowError):
+        dense_index(keys, [F.col("k")], "i", start=INT32_MAX - 3)

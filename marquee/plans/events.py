@@ -69,14 +69,17 @@ def implicit_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def show_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per show: views, valid ratings given, and their mean, lowest and highest value."""
     return E.show_rating_stats(_events(spark, tables_dir))
 
 
 def show_popularity_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shows ranked by distinct viewers, then views, then show id, with 1-based positions."""
     return E.show_popularity(_events(spark, tables_dir))
 
 
 def show_daily_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views and distinct viewers per show and UTC day of viewing."""
     return E.show_daily_views(_events(spark, tables_dir))
 
 
@@ -86,10 +89,12 @@ def device_daily_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and largest delay per arrival-delay bucket, for choosing lateness limits."""
     return E.late_arrival_profile(_events(spark, tables_dir))
 
 
 def user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per viewer: events, valid ratings, distinct shows, and first and last viewing time."""
     return E.user_activity_summary(_events(spark, tables_dir))
 
 

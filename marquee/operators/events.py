@@ -249,7 +249,8 @@ def assign_user_ids(events: DataFrame) -> DataFrame:
 
 def show_categories(catalog: DataFrame) -> DataFrame:
     """Distinct (show_id, category) pairs from a cleaned catalog (copies of a show are identical)."""
-    shows = catalog.select("show_id", "listed_in").filter(F.col("show_id").isNotNull()).dropDuplicates(["show_id"])
+    # Rows sharing a show_id are copies, so distinct rows are one per show (a hash aggregation).
+    shows = catalog.select("show_id", "listed_in").filter(F.col("show_id").isNotNull()).distinct()
     return shows.select("show_id", F.explode(split_list("listed_in")).alias("category")).distinct()
 
 

@@ -171,8 +171,6 @@ def match_titles(basics: DataFrame, catalog: DataFrame) -> DataFrame:
     checkpoint_root(basics.sparkSession)
     left = left.dropna(subset=["normalized_title"]).checkpoint(eager=True)
     joined = salted_join(left, right, ["normalized_title"], "inner")
-    # Repeated rows of one key are copies, so (tconst, show_id) pairs are distinct here
-    # unless a key carries two spellings; the final distinct makes that exact.
-    return joined.select("tconst", "show_id", "normalized_title", "start_year", "release_year").dropDuplicates(
-        ["tconst", "show_id"]
-    )
+    # Rows sharing a key are copies, so after removing repeated rows each tconst and each
+    # show_id holds one row on its side, and every joined pair appears once.
+    return joined.select("tconst", "show_id", "normalized_title", "start_year", "release_year")

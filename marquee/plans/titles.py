@@ -109,7 +109,7 @@ def unmatched_catalog_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     shows = (
         _catalog(spark, tables_dir)
         .select("show_id", "title", normalize_title("title").alias("normalized_title"))
-        .dropDuplicates(["show_id"])
+        .distinct()
     )
     return shows.join(keys, "normalized_title", "left_anti").select("show_id", "title", "normalized_title")
 

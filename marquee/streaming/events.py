@@ -73,7 +73,7 @@ def ingest(spark: SparkSession, source: str, job_dir: str) -> DataFrame:
     table = f"{job_dir}/events"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        delivery = batch.dropDuplicates(["event_id"]).cache()
+        delivery = batch.distinct().cache()
         span = delivery.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
         if span["lo"] is not None:
             # Copies of an event are identical, so an already written copy has the same
@@ -257,7 +257,7 @@ def late_quarantine(spark: SparkSession, source: str, job_dir: str) -> DataFrame
         s = batch.sparkSession
         progress = lake.read_batches(s, progress_table, PROGRESS_SCHEMA).filter(F.col("batch") < batch_id)
         prior = progress.agg(F.max("max_event_micros")).first()[0]
-        events = batch.dropDuplicates(["event_id"])
+        events = batch.distinct()
         on_time, late = split_late(events, prior)
         lake.append_batch(late, quarantine_table, str(batch_id))
         lake.append_batch(on_time, accepted_table, str(batch_id))

@@ -46,3 +46,30 @@ def test_split_list(spark):
 def test_valid_star_rating(spark):
     got = _one(spark, [0.5, 5.0, 4.25, 0.0, 6.0, float("nan"), None, -1.0, 3.5], valid_star_rating, "double")
     assert got == [True, True, False, False, False, False, False, False, True]
+
+
+def _int32_rule(text):
+    """The rule in plain Python: optional sign and ASCII digits, outer white space ignored."""
+    if text is None:
+        return None
+    stripped = text.strip(" \t\n\r\x0b\x0c")
+    body = stripped[1:] if stripped[:1] in "+-" else stripped
+    if not body or not all("0" <= ch <= "9" for ch in body):
+        return None
+    value = int(stripped)
+    return value if -(2**31) <= value <= 2**31 - 1 else None
+
+
+def test_int32_parser_matches_the_rule_on_generated_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list("0123456789+-. \t,eE") + ["２", "a", "9999999999"])
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(st.lists(alphabet, max_size=6).map("".join), min_size=1, max_size=300))
+    def check(values):
+        got = _one(spark, values, parse_int32)
+        assert got == [_int32_rule(v) for v in values]
+
+    check()

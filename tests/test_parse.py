@@ -73,3 +73,45 @@ def test_int32_parser_matches_the_rule_on_generated_text(spark):
         assert got == [_int32_rule(v) for v in values]
 
     check()
+
+
+def _long_date_rule(text):
+    """The rule in plain Python: full month name, day, comma, space, four-digit year."""
+    import datetime as dt
+    import re
+
+    from marquee.functions.parse import LONG_DATE_PATTERN
+
+    if text is None:
+        return None
+    t = text.strip(" \t\n\r\x0b\x0c")
+    if not re.match(LONG_DATE_PATTERN, t):
+        return None
+    month, rest = t.split(" ", 1)
+    day, year = rest.split(", ")
+    try:
+        return dt.date(int(year), dt.datetime.strptime(month, "%B").month, int(day))
+    except ValueError:
+        return None
+
+
+def test_long_date_parser_matches_the_rule_on_generated_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from marquee.functions.parse import MONTH_NAMES
+
+    month = st.sampled_from(list(MONTH_NAMES) + ["Sep", "september", "Febuary"])
+    text = st.builds(
+        lambda pre, m, d, sep, y, post: f"{pre}{m} {d}{sep}{y}{post}",
+        st.sampled_from(["", " ", "\t"]), month, st.integers(0, 32).map(str),
+        st.sampled_from([", ", ",", " , "]), st.integers(1999, 2025).map(str), st.sampled_from(["", " "]),
+    )
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(text, min_size=1, max_size=300))
+    def check(values):
+        got = _one(spark, values, parse_long_date)
+        assert got == [_long_date_rule(v) for v in values]
+
+    check()

@@ -115,3 +115,32 @@ def test_long_date_parser_matches_the_rule_on_generated_text(spark):
         assert got == [_long_date_rule(v) for v in values]
 
     check()
+
+
+def test_float_parser_matches_the_rule_on_generated_text(spark):
+    import re
+
+    import numpy as np
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from marquee.functions.parse import DECIMAL_PATTERN
+
+    def rule(text):
+        if not re.match(DECIMAL_PATTERN, text):
+            return None
+        return float(np.float32(float(text.strip(" \t\n\r\x0b\x0c"))))
+
+    alphabet = st.sampled_from(list("0123456789+-.e ,") + ["n/a"])
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(st.lists(alphabet, max_size=7).map("".join), min_size=1, max_size=300))
+    def check(values):
+        got = _one(spark, values, parse_float32)
+        for v, g in zip(values, got):
+            want = rule(v)
+            assert (g is None) == (want is None), v
+            if want is not None and np.isfinite(want):
+                assert g == want or abs(g - want) <= 1e-6 * abs(want), v
+
+    check()

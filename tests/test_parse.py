@@ -144,3 +144,25 @@ def test_float_parser_matches_the_rule_on_generated_text(spark):
                 assert g == want or abs(g - want) <= 1e-6 * abs(want), v
 
     check()
+
+
+def test_split_list_matches_the_rule_on_generated_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    def rule(text):
+        out = []
+        for piece in (text or "").split(","):
+            piece = piece.strip(" ")
+            if piece and piece not in out:
+                out.append(piece)
+        return out
+
+    alphabet = st.sampled_from(["Dramas", "TV Shows", "a", " ", ",", ", ", "\t"])
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(st.one_of(st.none(), st.lists(alphabet, max_size=6).map("".join)), min_size=1, max_size=200))
+    def check(values):
+        assert _one(spark, values, split_list) == [rule(v) for v in values]
+
+    check()

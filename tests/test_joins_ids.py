@@ -59,3 +59,22 @@ def test_dense_index_refuses_ids_past_32_bits(spark):
     assert sorted(r["i"] for r in ok) == list(range(INT32_MAX - 4, INT32_MAX + 1))
     with pytest.raises(OverflowError):
         dense_index(keys, [F.col("k")], "i", start=INT32_MAX - 3)
+
+
+def test_late_arrival_bucket_boundaries(spark):
+    import datetime as dt
+
+    from marquee.operators.events import late_arrival_profile
+
+    t0 = dt.datetime(2024, 3, 1, 12, 0, 0)
+    delays = {1: -0.5, 2: 0, 3: 59.999999, 4: 60, 5: 3599.5, 6: 3600, 7: 86399, 8: 86400, 9: 90000.7}
+    rows = [(i, t0, t0 + dt.timedelta(seconds=d)) for i, d in delays.items()] + [(2, t0, t0)]
+    df = spark.createDataFrame(rows, "event_id long, event_time timestamp, received_at timestamp")
+    got = {r["bucket"]: (r["events"], r["max_delay_seconds"]) for r in late_arrival_profile(df).collect()}
+    assert got == {
+        "early": (1, -1),
+        "under_1m": (2, 59),
+        "under_1h": (2, 3599),
+        "under_1d": (2, 86399),
+        "over_1d": (2, 90000),
+    }

@@ -78,3 +78,21 @@ def test_late_arrival_bucket_boundaries(spark):
         "under_1d": (2, 86399),
         "over_1d": (2, 90000),
     }
+
+
+def test_latest_rating_breaks_time_ties_by_event_id(spark):
+    import datetime as dt
+
+    from marquee.operators.events import build_interactions
+
+    t = dt.datetime(2024, 5, 1)
+    # Made-up events: one pair rated three times, two at the same instant; an invalid
+    # rating and a copy of an event must not count.
+    rows = [
+        (1, 7, "s1", 3.0, t, t), (2, 7, "s1", 4.5, t + dt.timedelta(hours=1), t),
+        (3, 7, "s1", 2.0, t + dt.timedelta(hours=1), t), (3, 7, "s1", 2.0, t + dt.timedelta(hours=1), t),
+        (4, 7, "s1", 4.25, t + dt.timedelta(hours=2), t), (5, 7, "s1", float("nan"), t + dt.timedelta(hours=3), t),
+    ]
+    df = spark.createDataFrame(rows, "event_id long, user_id long, show_id string, rating double, event_time timestamp, received_at timestamp")
+    (row,) = build_interactions(df).collect()
+    assert (row["rating"], row["rated_at"], row["rating_events"]) == (2.0, t + dt.timedelta(hours=1), 3)

@@ -88,9 +88,10 @@ def _context(before: Column) -> Column:
 def _uncovered(places: DataFrame) -> DataFrame:
     """Candidates that no valid fixed match overlaps."""
     fixed = F.col("kind") < OTHER
-    by = Window.partitionBy("row_id").orderBy("start")
-    before = F.max(F.when(fixed, F.col("end"))).over(by.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    after = F.min(F.when(fixed, F.col("start"))).over(by.rangeBetween(Window.currentRow, Window.unboundedFollowing))
+    # Both frames grow row by row, so a text with very many matches takes linear time.
+    so_far = lambda order: Window.partitionBy("row_id").orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    before = F.max(F.when(fixed, F.col("end"))).over(so_far(F.col("start").asc()))
+    after = F.min(F.when(fixed, F.col("start"))).over(so_far(F.col("start").desc()))
     free = (F.coalesce(before, F.lit(0)) <= F.col("start")) & (F.coalesce(after, F.col("end")) >= F.col("end"))
     return places.withColumn("_free", free).where((F.col("kind") == OTHER) & F.col("_free")).drop("_free")
 

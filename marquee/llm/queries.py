@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import mixing, packing, pii, quality, simhash, urls
+from marquee.llm import embeddings, langid, mixing, packing, passages, pii, quality, scoring, simhash, urls
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -52,3 +52,30 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents repeated to tempered source weights and shuffled."""
     return mixing.mixed(_table(spark, tables_dir, "documents"))
+
+
+def _fold(parts: int):
+    """Fold of a document: the CRC-32 of its id as text, modulo ``parts``; a null id counts as empty text."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % parts
+
+
+def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from two thirds of them."""
+    docs = _table(spark, tables_dir, "documents").select(F.col("doc_id").cast("long"), "text", "lang", (_fold(3) == 1).alias("held_out"))
+    return langid.predict(docs.select("doc_id", "held_out", "text"), langid.fit(docs.where("not held_out")))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Direct links and near-duplicate group of every embedding."""
+    return embeddings.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word and attention-model scores of every document, learned from six sevenths of them."""
+    docs = _table(spark, tables_dir, "documents").select(F.col("doc_id").cast("long"), "text", (_fold(7) == 2).alias("held_out"))
+    return scoring.score_texts(docs.select("doc_id", "held_out", "text"), docs.where("not held_out"), tokenizer_path())
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages that repeat in the documents, with the document that keeps the original."""
+    return passages.repeated_passages(_table(spark, tables_dir, "documents")).drop("row_id")

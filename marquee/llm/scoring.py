@@ -80,13 +80,15 @@ class Subwords:
         classes[order[SINGLE_IDS:]] = SINGLE_IDS + np.minimum(SHARED - 1, (share / share[-1] * SHARED).astype(int))
         mass = np.bincount(classes, counts + 1.0)
         self.classes, self.share = classes, np.log10((counts + 1.0) / mass[classes])
+        self.lists = classes.tolist(), self.share.tolist()
         self.seen: dict[bytes, tuple[bytes, float]] = {}
 
     def _add(self, word: bytes) -> tuple[bytes, float]:
         ids = self.encode(" " + word.decode("utf-8", "replace"))
         if len(self.seen) >= CACHED_WORDS:
             self.seen.clear()
-        found = self.seen[word] = (self.classes[ids].tobytes(), float(self.share[ids].sum()))
+        classes, share = self.lists
+        found = self.seen[word] = (bytes([classes[i] for i in ids]), sum([share[i] for i in ids]))
         return found
 
     def __call__(self, words: list[bytes]) -> tuple[np.ndarray, float]:
@@ -100,11 +102,12 @@ def id_counts(counts: DataFrame, tokenizer: str, size: int) -> np.ndarray:
     """How often each subword id occurs, from the counts of the words; one number per id reaches the driver."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, sums = Encoder(tokenizer), np.zeros(size, np.int64)
+        encode, sums = Encoder(tokenizer), [0] * size
         for batch in batches:
             for word, n in zip(batch["word"].to_pylist(), batch["count"].to_pylist()):
-                if word:
-                    np.add.at(sums, encode(" " + word.decode("utf-8", "replace")), n)
+                for i in encode(" " + word.decode("utf-8", "replace")) if word else ():
+                    sums[i] += n
+        sums = np.array(sums)
         ids = np.flatnonzero(sums)
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(sums[ids])], ["id", "n"])
 
@@ -142,14 +145,33 @@ class Attention:
         logits += w["bias"]
         return q, k, v, att, hidden, logits
 
-    def log10(self, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """log10 probability of each target (one row of ``SCORED`` per window)."""
-        out = np.empty(targets.shape, np.float32)
-        for at in range(0, len(windows), 256):
-            own = slice(at, at + 256)
-            logits = self._forward(self.w["embed"][windows[own]] + self.w["place"])[-1]
+    def log10(self, windows: np.ndarray, targets: np.ndarray, block: int = 32) -> np.ndarray:
+        """log10 probability of each target (one row of ``SCORED`` per window).
+
+        Keys and values are looked up by class, and small blocks stay in the processor's cache.
+        """
+        w, out = self.w, np.empty(targets.shape, np.float32)
+        turn = np.concatenate([np.eye(WIDTH, dtype=np.float32), w["key"] / np.float32(WIDTH**0.5), w["value"]], axis=1)
+        embed, place = w["embed"] @ turn, w["place"] @ turn
+        last = np.empty((block * SCORED, WIDTH + 1), np.float32)
+        last[:, WIDTH] = 1
+        to_logits = np.concatenate([w["out"], w["bias"][None]])
+        for at in range(0, len(windows), block):
+            own = slice(at, at + block)
+            x = embed[windows[own]]
+            x += place
+            hidden = last[: len(x) * SCORED].reshape(len(x), SCORED, WIDTH + 1)
+            ends = x[:, -SCORED:, :WIDTH]
+            att = (ends @ w["query"]) @ x[:, :, WIDTH : 2 * WIDTH].transpose(0, 2, 1)
+            att += self.mask
+            np.exp(np.minimum(att, 60, out=att), out=att)
+            hidden[:, :, :WIDTH] = ends + (att @ x[:, :, 2 * WIDTH :]) / att.sum(axis=2, keepdims=True)
+            logits = last[: len(x) * SCORED] @ to_logits
             picked = logits[np.arange(len(logits)), targets[own].ravel()]
-            np.exp(np.minimum(logits, 80, out=logits), out=logits)
+            if logits.max() > 80:
+                picked -= (high := logits.max(axis=1))
+                logits -= high[:, None]
+            np.exp(logits, out=logits)
             out[own] = ((picked - np.log(logits.sum(axis=1))) / np.float32(np.log(10))).reshape(-1, SCORED)
         return out
 
@@ -254,6 +276,7 @@ def train_attention(docs: DataFrame, subwords: Subwords, frequency: np.ndarray)
 def _subwords(path: str, classes: np.ndarray, share: np.ndarray) -> Subwords:
     new = Subwords.__new__(Subwords)
     new.encode, new.classes, new.share, new.seen = Encoder(path), classes, share, {}
+    new.lists = classes.tolist(), share.tolist()
     return new
 
 
@@ -290,7 +313,7 @@ def score_texts(docs: DataFrame, training: DataFrame, tokenizer: str) -> DataFra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path, classes, share, weights, common = shared.value
-        read, layer = _subwords(path, classes, share), Attention(weights=weights)
+        read, layer, get = _subwords(path, classes, share), Attention(weights=weights), common.get
         for big in batches:
             for at in range(0, big.num_rows, 256):
                 batch = big.slice(at, 256)
@@ -302,8 +325,9 @@ def score_texts(docs: DataFrame, training: DataFrame, tokenizer: str) -> DataFra
                     spans.append(windows)
                     goals.append(targets)
                     words.append(b"")
-                    rare = [w for w in words if w not in common]
-                    known = [common[w] for w in words if w in common]
+                    values = [get(w) for w in words]
+                    rare = [w for w, v in zip(words, values) if v is None]
+                    known = [v for v in values if v is not None] if rare else values
                     rows.append((len(words), len(known), math.fsum(known), shares, rare))
                 ends = np.cumsum([len(s) for s in spans])
                 goal = np.concatenate(goals)

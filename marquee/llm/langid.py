@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SAMPLE_PER_LANGUAGE = 2000
+SAMPLE_PER_LANGUAGE = 1000
 BUCKETS = 1 << 14
 GRAMS = (2, 3, 4)
 AMBIGUOUS = 0.6

@@ -61,8 +61,8 @@ def _misra_gries(capacity: int):
         if len(counts) <= capacity:
             return counts
         cut = counts.nlargest(capacity + 1).iloc[-1]
-        counts = counts - cut
-        return counts[counts > 0]
+        # A counter that falls to zero stays while there is room, so equal shows do not vanish together.
+        return (counts - cut).clip(lower=0).nlargest(capacity)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summary = pd.Series(dtype="int64")

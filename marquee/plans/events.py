@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import clean as C
 from marquee.operators import events as E
-from marquee.plans.lake import RAW_CATALOG, RAW_EVENTS, raw, save, table
-from marquee.sources import lake
+from marquee.plans.lake import RAW_CATALOG, RAW_EVENTS, raw, save, saved_for_inputs
 
 
 # Reference SQL (DuckDB, raw tables as views) for the accepted-events table that
@@ -37,10 +36,7 @@ def interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     is built from the event log and written first, so the jobs that start from it read a
     materialized table instead of rebuilding it from the raw log.
     """
-    current = lake.current_version(spark, table(spark, tables_dir, "interactions"))
-    if current:
-        return spark.read.parquet(current)
-    return save(E.build_interactions(_events(spark, tables_dir)), tables_dir, "interactions")
+    return saved_for_inputs(spark, tables_dir, "interactions") or save(E.build_interactions(_events(spark, tables_dir)), tables_dir, "interactions")
 
 
 def validate_view_events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Where jobs keep their tables: one lake folder per set of raw inputs."""
+"""Where jobs keep their tables: one lasting lake folder per folder of raw tables."""
 
 from __future__ import annotations
 
@@ -17,28 +17,19 @@ RAW_EVENTS = "view_ratings"
 RAW_TABLES = (RAW_BASICS, RAW_RATINGS, RAW_CATALOG, RAW_EVENTS)
 
 
-def input_fingerprint(spark: SparkSession, tables_dir: str) -> list[str]:
-    """The tables folder plus the size and modification time of each raw table in it.
-
-    A delivery replaced in place gets a new fingerprint, so tables derived from the old
-    one are never reused for it.
-    """
-    parts = [tables_dir.rstrip("/")]
-    for name in RAW_TABLES:
-        fs, jpath = lake._jvm_fs(spark, table_path(tables_dir, name))
-        if fs.exists(jpath):
-            summary = fs.getContentSummary(jpath)
-            status = fs.getFileStatus(jpath)
-            parts.append(f"{name}:{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}")
-    return parts
+def input_tag(spark: SparkSession, tables_dir: str) -> str:
+    """Tag of the raw tables in the folder: it changes when a file is added or replaced."""
+    paths = [table_path(tables_dir, name) for name in RAW_TABLES]
+    return lake.input_tag(*(lake.files_tag(spark, p) for p in paths if lake.path_exists(spark, p)))
 
 
 def lake_dir(spark: SparkSession, tables_dir: str) -> str:
-    """Lake folder for the jobs run over the raw tables in ``tables_dir``."""
-    return lake.job_dir(spark, "lake", *input_fingerprint(spark, tables_dir))
+    """Lasting lake folder of the jobs run over the raw tables in ``tables_dir``."""
+    return lake.job_dir(spark, "lake", tables_dir.rstrip("/"))
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Lasting path of a lake table: a new delivery replaces its rows, not its place."""
     return f"{lake_dir(spark, tables_dir)}/{name}"
 
 
@@ -47,5 +38,20 @@ def raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def save(df: DataFrame, tables_dir: str, name: str) -> DataFrame:
-    """Write ``df`` as the lake table ``name`` (replacing the previous version) and reload it."""
-    return lake.save_and_reload(df, table(df.sparkSession, tables_dir, name))
+    """Write ``df`` as the lake table ``name`` (replacing the previous version) and reload it.
+
+    The version notes the state of its inputs, for ``saved_for_inputs``.
+    """
+    spark = df.sparkSession
+    tag = input_tag(spark, tables_dir)
+    version = lake.write_table(df, table(spark, tables_dir, name))
+    lake.touch(spark, f"{version}/_inputs-{tag}")
+    return spark.read.parquet(version)
+
+
+def saved_for_inputs(spark: SparkSession, tables_dir: str, name: str) -> DataFrame | None:
+    """The current rows of a lake table if they were made from the present inputs."""
+    version = lake.current_version(spark, table(spark, tables_dir, name))
+    if version and lake.path_exists(spark, f"{version}/_inputs-{input_tag(spark, tables_dir)}"):
+        return spark.read.parquet(version)
+    return None

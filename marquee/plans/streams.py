@@ -49,4 +49,4 @@ def upsert_view_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the event delivery into the lasting event table by event_id; return the table."""
     events = raw(spark, tables_dir, RAW_EVENTS)
     table = _job(spark, tables_dir, "event_table")
-    return merge_events(events, table, table_path(tables_dir, RAW_EVENTS)).select(*EVENT_COLUMNS)
+    return merge_events(events, table, lake.files_tag(spark, table_path(tables_dir, RAW_EVENTS))).select(*EVENT_COLUMNS)

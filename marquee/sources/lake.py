@@ -28,7 +28,7 @@ LAKE_CONF = "spark.marquee.lake"
 SUCCESS = "_SUCCESS"
 # Layout version of the tables and stream state kept in the lake. A release that changes
 # what a job writes or how it resumes bumps it, so new code never resumes old state.
-STATE_VERSION = 3
+STATE_VERSION = 4
 
 
 def _jvm_fs(spark: SparkSession, path: str):
@@ -72,7 +72,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     used for checkpoints and the lake; a cluster session without it is an error.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
@@ -101,6 +101,16 @@ def input_tag(*parts: str) -> str:
     return hashlib.sha1("\x00".join(parts).encode("utf-8")).hexdigest()[:12]
 
 
+def files_tag(spark: SparkSession, path: str) -> str:
+    """Tag of the files at ``path``: their names, sizes and modification times."""
+    fs, jpath = _jvm_fs(spark, path)
+    found, files = [], fs.listFiles(jpath, True)
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+    return input_tag(path, *sorted(found))
+
+
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """Lake folder of one job over one set of inputs, under the current layout version."""
     return f"{lake_root(spark)}/{job}-v{STATE_VERSION}/{input_tag(*inputs)}"

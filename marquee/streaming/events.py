@@ -9,20 +9,15 @@ planned, so stopping and restarting at any point neither loses nor double-counts
 * ``ingest``: appends each new event once. Copies are dropped inside the batch, and ids
   already in the table are found by probing the table, within the batch's arrival-time
   span (copies share their arrival time), with the batch's ids.
-* ``hourly_views``: one-hour event-time windows per show with a one-day watermark;
-  updated counts are appended per batch, windows behind the watermark are written once to
-  a finished-windows table, and the latest count per window is the result.
-* ``running_ratings``: per-show running count and sum of valid ratings in the state store,
-  with copies removed inside a short watermark on arrival time (copies arrive together).
-* ``late_quarantine``: judges every event against the largest event time received before
-  it (earlier batches and earlier in its own batch) minus one day, and splits the batch
-  into accepted and quarantined events.
+* ``hourly_views`` and ``running_ratings``: each batch's new events are summed per key and
+  appended as increments; the result adds the increments up. No watermark drops events, so
+  the order in which files land does not matter.
+* ``late_quarantine``: judges every ingested event, in arrival order over the whole table,
+  against the largest event time received before it minus one day.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,7 +37,6 @@ EVENT_SCHEMA = T.StructType(
         T.StructField("device", T.StringType()),
     ]
 )
-LATENESS = "1 day"
 LATENESS_SECONDS = 86_400
 
 
@@ -72,155 +66,81 @@ def ingest(spark: SparkSession, source: str, job_dir: str) -> DataFrame:
     """Append every new event of the stream once to the event table; return the table."""
     table = f"{job_dir}/events"
 
+    _run(read_events(spark, source).writeStream.foreachBatch(_appender(table)), f"{job_dir}/checkpoint")
+    return lake.read_batches(spark, table, EVENT_SCHEMA)
+
+
+def _appender(table: str):
+    """Writer of a micro-batch that appends its new events to the event table once."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         delivery = batch.distinct().cache()
-        span = delivery.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
-        if span["lo"] is not None:
+        micros = F.unix_micros("received_at")
+        low, high = delivery.agg(F.min(micros), F.max(micros)).first()
+        new = delivery
+        if low is not None:
             # Copies of an event are identical, so an already written copy has the same
             # arrival time: only table rows in this batch's arrival span are probed, a
             # range the Parquet statistics prune.
-            known = (
-                lake.read_batches(batch.sparkSession, table, EVENT_SCHEMA)
-                .filter(F.col("received_at").between(span["lo"], span["hi"]))
-                .select("event_id")
-            )
-            # The batch's ids are bounded by the trigger size and are broadcast to the probe.
-            seen = known.join(F.broadcast(delivery.select("event_id")), "event_id", "left_semi")
-            lake.append_batch(delivery.join(seen, "event_id", "left_anti"), table, str(batch_id))
-        else:
-            lake.append_batch(delivery, table, str(batch_id))
+            span = F.col("received_at").between(F.timestamp_micros(F.lit(low)), F.timestamp_micros(F.lit(high)))
+            known = lake.read_batches(batch.sparkSession, table, EVENT_SCHEMA).filter(span).select("event_id")
+            new = delivery.join(known, "event_id", "left_anti")
+        lake.append_batch(new.select(*EVENT_SCHEMA.fieldNames()), table, str(batch_id))
         delivery.unpersist()
 
-    _run(read_events(spark, source).writeStream.foreachBatch(write), f"{job_dir}/checkpoint")
-    return lake.read_batches(spark, table, EVENT_SCHEMA)
-
+    return write
 
-def _latest_per_key(spark: SparkSession, table: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """Latest row per key over the committed batches of an update table."""
-    rows = lake.read_batches(spark, table, schema)
-    values = [c for c in schema.fieldNames() if c not in keys and c != "batch"]
-    latest = rows.groupBy(*keys).agg(F.max(F.struct("batch", *values)).alias("_l"))
-    return latest.select(*keys, *[F.col(f"_l.{c}").alias(c) for c in values])
 
+def _add_increments(spark: SparkSession, source: str, job_dir: str, table: str, summarize) -> None:
+    """Append ``summarize(new events)`` of every micro-batch to ``table``.
 
-HOURLY_SCHEMA = T.StructType(
-    [
-        T.StructField("show_id", T.StringType()),
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("views", T.LongType()),
-        T.StructField("batch", T.LongType()),
-    ]
-)
-
+    A batch's new events are read back from the event table, so a batch that is replayed
+    after a stop between the two writes gives the same increments.
+    """
+    events = f"{job_dir}/events"
+    ingest_batch = _appender(events)
 
-def _watermark(query) -> dt.datetime | None:
-    """The event-time watermark a streaming query reported last, if any."""
-    progress = query.lastProgress if query is not None else None
-    mark = (progress or {}).get("eventTime", {}).get("watermark")
-    if not mark:
-        return None
-    value = dt.datetime.fromisoformat(mark.replace("Z", "+00:00"))
-    return None if value.timestamp() <= 0 else value
+    def write(batch: DataFrame, batch_id: int) -> None:
+        ingest_batch(batch, batch_id)
+        s = batch.sparkSession
+        new = s.read.schema(EVENT_SCHEMA).parquet(lake.committed_batches(s, events)[str(batch_id)])
+        lake.append_batch(summarize(new), table, str(batch_id))
 
+    _run(read_events(spark, source).writeStream.foreachBatch(write), f"{job_dir}/checkpoint")
 
-def _close_windows(spark: SparkSession, table: str, finished: str, watermark: dt.datetime, batch: str) -> None:
-    """Append to ``finished`` the latest counts of windows that ended at or before ``watermark``.
 
-    Windows already written as finished are skipped; only update rows in the newly closed
-    range of window starts are read, a range Parquet statistics prune.
-    """
-    done = lake.read_batches(spark, finished, HOURLY_SCHEMA).agg(F.max("window_start")).first()[0]
-    upto = F.lit(watermark) - F.expr("INTERVAL 1 HOUR")
-    rows = lake.read_batches(spark, table, HOURLY_SCHEMA).filter(F.col("window_start") <= upto)
-    if done is not None:
-        rows = rows.filter(F.col("window_start") > F.lit(done))
-    latest = rows.groupBy("show_id", "window_start").agg(F.max(F.struct("batch", "views")).alias("_l"))
-    closed = latest.select("show_id", "window_start", F.col("_l.views").alias("views"), F.col("_l.batch").alias("batch"))
-    lake.append_batch(closed, finished, batch)
+HOURLY_SCHEMA = "show_id string, window_start timestamp, views long"
 
 
 def hourly_views(spark: SparkSession, source: str, job_dir: str) -> DataFrame:
-    """Views per show and one-hour event-time window, with a one-day lateness limit.
+    """Views per show and one-hour window of event time; every event with a show counts once, however late."""
+    table = f"{job_dir}/hourly"
 
-    Every micro-batch appends its updated counts; windows that end behind the watermark
-    are final and are appended once to the finished-windows table. The result is the
-    latest count of every window, finished or not, once the stream is consumed.
-    """
-    table, finished = f"{job_dir}/hourly", f"{job_dir}/finished"
-    events = (
-        read_events(spark, source)
-        .withWatermark("event_time", LATENESS)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .filter(F.col("show_id").isNotNull())
-    )
-    counts = events.groupBy(F.window("event_time", "1 hour").alias("w"), "show_id").agg(
-        F.count(F.lit(1)).alias("views")
-    )
-    running: dict = {}
+    def summarize(events: DataFrame) -> DataFrame:
+        by = events.filter(F.col("show_id").isNotNull()).groupBy("show_id", F.window("event_time", "1 hour").alias("w"))
+        return by.agg(F.count(F.lit(1)).alias("views")).select("show_id", F.col("w.start").alias("window_start"), "views")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            "show_id", F.col("w.start").alias("window_start"), "views", F.lit(batch_id).cast("long").alias("batch")
-        )
-        lake.append_batch(rows, table, str(batch_id))
-        mark = _watermark(running.get("query"))
-        if mark is not None:
-            _close_windows(batch.sparkSession, table, finished, mark, str(batch_id))
-
-    query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", f"{job_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    running["query"] = query
-    query.awaitTermination()
-    mark = _watermark(query)
-    if mark is not None:
-        _close_windows(spark, table, finished, mark, f"end-{mark:%Y%m%dT%H%M%S}")
-    return _latest_per_key(spark, table, HOURLY_SCHEMA, ["show_id", "window_start"])
+    _add_increments(spark, source, job_dir, table, summarize)
+    return lake.read_batches(spark, table, HOURLY_SCHEMA).groupBy("show_id", "window_start").agg(F.sum("views").alias("views"))
 
 
-RUNNING_SCHEMA = T.StructType(
-    [
-        T.StructField("show_id", T.StringType()),
-        T.StructField("ratings", T.LongType()),
-        T.StructField("rating_sum", T.DoubleType()),
-        T.StructField("batch", T.LongType()),
-    ]
-)
+RUNNING_SCHEMA = "show_id string, ratings long, rating_sum double"
 
 
 def running_ratings(spark: SparkSession, source: str, job_dir: str) -> DataFrame:
-    """Running count and mean of valid ratings per show; the state table is updated per batch."""
+    """Running count and mean of valid ratings per show."""
     table = f"{job_dir}/state"
-    events = (
-        read_events(spark, source)
-        .withWatermark("received_at", "1 hour")
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .filter(F.col("show_id").isNotNull() & valid_star_rating("rating"))
-    )
-    totals = events.groupBy("show_id").agg(F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("rating_sum"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        lake.append_batch(batch.withColumn("batch", F.lit(batch_id).cast("long")), table, str(batch_id))
+    def summarize(events: DataFrame) -> DataFrame:
+        rated = events.filter(F.col("show_id").isNotNull() & valid_star_rating("rating"))
+        return rated.groupBy("show_id").agg(F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("rating_sum"))
 
-    _run(totals.writeStream.outputMode("update").foreachBatch(write), f"{job_dir}/checkpoint")
-    state = _latest_per_key(spark, table, RUNNING_SCHEMA, ["show_id"])
+    _add_increments(spark, source, job_dir, table, summarize)
+    state = lake.read_batches(spark, table, RUNNING_SCHEMA).groupBy("show_id")
+    state = state.agg(F.sum("ratings").alias("ratings"), F.sum("rating_sum").alias("rating_sum"))
     return state.select("show_id", "ratings", (F.col("rating_sum") / F.col("ratings")).alias("mean_rating"))
 
 
-QUARANTINE_SCHEMA = T.StructType(
-    EVENT_SCHEMA.fields
-    + [
-        T.StructField("lateness_limit", T.TimestampType()),
-        T.StructField("behind_seconds", T.LongType()),
-    ]
-)
-PROGRESS_SCHEMA = T.StructType([T.StructField("batch", T.LongType()), T.StructField("max_event_micros", T.LongType())])
-
-
 def split_late(events: DataFrame, prior_max_micros: int | None) -> tuple[DataFrame, DataFrame]:
     """(on time, late) events of one arrival batch.
 
@@ -245,25 +165,10 @@ def split_late(events: DataFrame, prior_max_micros: int | None) -> tuple[DataFra
 def late_quarantine(spark: SparkSession, source: str, job_dir: str) -> DataFrame:
     """Divert events behind the lateness limit into a quarantine table; return the quarantine.
 
-    Each event is judged against everything received before it, in earlier micro-batches
-    (through the progress table, which keeps each batch's largest event time so a replayed
-    batch computes the same limits) and earlier within its own batch. Late events go to
-    the quarantine with their limit, the rest to the accepted events table.
+    New events are ingested first; then every event is judged in arrival order against
+    everything received before it, whichever file it came in. Late events and the
+    accepted rest replace the tables of the run before.
     """
-    accepted_table, quarantine_table = f"{job_dir}/accepted", f"{job_dir}/quarantine"
-    progress_table = f"{job_dir}/progress"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        progress = lake.read_batches(s, progress_table, PROGRESS_SCHEMA).filter(F.col("batch") < batch_id)
-        prior = progress.agg(F.max("max_event_micros")).first()[0]
-        events = batch.distinct()
-        on_time, late = split_late(events, prior)
-        lake.append_batch(late, quarantine_table, str(batch_id))
-        lake.append_batch(on_time, accepted_table, str(batch_id))
-        top = events.agg(F.max(F.unix_micros("event_time")).alias("max_event_micros"))
-        lake.append_batch(top.select(F.lit(batch_id).cast("long").alias("batch"), "max_event_micros"), progress_table,
-                          str(batch_id))
-
-    _run(read_events(spark, source).writeStream.foreachBatch(write), f"{job_dir}/checkpoint")
-    return lake.read_batches(spark, quarantine_table, QUARANTINE_SCHEMA)
+    on_time, late = split_late(ingest(spark, source, job_dir), None)
+    lake.write_table(on_time, f"{job_dir}/accepted")
+    return lake.save_and_reload(late, f"{job_dir}/quarantine")

@@ -92,7 +92,7 @@ def test_late_quarantine_uses_earlier_batches(spark):
     os.makedirs(src)
     events = _split_log(spark, src, 4)
     q = S.late_quarantine(spark, f"{src}/part*", f"{root}/job")
-    accepted = lake.read_batches(spark, f"{root}/job/accepted", S.EVENT_SCHEMA)
+    accepted = lake.read_table(spark, f"{root}/job/accepted")
     assert q.count() + accepted.count() == events.select("event_id").distinct().count()
     assert q.filter(F.col("event_time") >= F.col("lateness_limit")).count() == 0
 
@@ -152,34 +152,31 @@ def test_load_into_live_target(spark):
     assert sorted(s["n"] for s in sources) == list(range(1, 8)) and sources[0]["t"] == 'a "q"\nb'
 
 
-def test_streams_over_several_batches(spark):
-    import datetime as dt
+def _shuffled_log(spark, folder, parts):
+    """Write the small log as files that each mix early and late arrivals."""
+    events = spark.read.parquet(data_dir("sf0.001") + "/view_ratings.parquet")
+    events.repartition(parts, F.xxhash64("event_id", "received_at")).write.parquet(f"{folder}/part0")
+    return events
+
+
+@pytest.mark.parametrize("layout", [lambda *a: _split_log(*a, 4), lambda *a: _split_log(*a, 1), lambda *a: _shuffled_log(*a, 4)], ids=["ordered", "single", "shuffled"])
+def test_streams_do_not_depend_on_the_file_layout(spark, layout):
     from collections import Counter, defaultdict
 
     root = _fresh("streams-")
     src = f"{root}/src"
     os.makedirs(src)
-    events = _split_log(spark, src, 4)
+    events = layout(spark, src)
     rows = {r["event_id"]: r for r in events.collect()}.values()
 
     hourly = {(r["show_id"], r["window_start"]): r["views"] for r in S.hourly_views(spark, f"{src}/part*", f"{root}/h").collect()}
-    finished = lake.read_batches(spark, f"{root}/h/finished", S.HOURLY_SCHEMA).collect()
-    assert finished and len({(r["show_id"], r["window_start"]) for r in finished}) == len(finished)
-    assert all(hourly[(r["show_id"], r["window_start"])] == r["views"] for r in finished)
     total = Counter()
     for r in rows:
         if r["show_id"] is not None:
             total[(r["show_id"], r["event_time"].replace(minute=0, second=0, microsecond=0))] += 1
-    assert set(hourly) <= set(total)
-    assert all(1 <= v <= total[k] for k, v in hourly.items())
-    # Events that arrive before anything a day newer must all be counted.
-    ordered = sorted(rows, key=lambda r: r["received_at"])
-    best, on_time = None, Counter()
-    for r in ordered:
-        if r["show_id"] is not None and (best is None or r["event_time"] >= best - dt.timedelta(days=1)):
-            on_time[(r["show_id"], r["event_time"].replace(minute=0, second=0, microsecond=0))] += 1
-        best = r["event_time"] if best is None or r["event_time"] > best else best
-    assert all(hourly.get(k, 0) >= n for k, n in on_time.items())
+    assert hourly == total
+    late = {r["event_id"] for r in S.late_quarantine(spark, f"{src}/part*", f"{root}/q").collect()}
+    assert late == {r["event_id"] for r in S.split_late(events.dropDuplicates(["event_id"]), None)[1].collect()}
 
     running = {r["show_id"]: (r["ratings"], r["mean_rating"]) for r in
                S.running_ratings(spark, f"{src}/part*", f"{root}/r").collect()}
@@ -192,3 +189,30 @@ def test_streams_over_several_batches(spark):
     assert all(running[s][0] == len(v) and abs(running[s][1] - sum(v) / len(v)) < 1e-9 for s, v in want.items())
     again = {r["show_id"]: r["ratings"] for r in S.running_ratings(spark, f"{src}/part*", f"{root}/r").collect()}
     assert again == {s: n for s, (n, _) in running.items()}
+
+
+def test_merge_takes_files_that_landed_since(spark):
+    from marquee.plans.streams import upsert_view_events
+
+    root = _fresh("landed-")
+    events = spark.read.parquet(data_dir("sf0.001") + "/view_ratings.parquet")
+    half = F.col("event_id") % 2 == 0
+    events.filter(half).write.parquet(f"{root}/view_ratings.parquet")
+    first = upsert_view_events(spark, root).count()
+    events.filter(~half).write.mode("append").parquet(f"{root}/view_ratings.parquet")
+    merged = upsert_view_events(spark, root)
+    assert first < merged.count() == events.select("event_id").distinct().count()
+
+
+def test_new_delivery_replaces_the_table_at_its_path(spark):
+    from marquee.plans import lake as L
+
+    root = _fresh("delivery-")
+    spark.range(3).write.parquet(f"{root}/title_basics.parquet")
+    L.save(spark.range(3), root, "t")
+    place = L.table(spark, root, "t")
+    assert L.saved_for_inputs(spark, root, "t").count() == 3
+    spark.range(5).write.mode("append").parquet(f"{root}/title_basics.parquet")
+    assert L.saved_for_inputs(spark, root, "t") is None
+    L.save(spark.range(5), root, "t")
+    assert L.table(spark, root, "t") == place and lake.read_table(spark, place).count() == 5

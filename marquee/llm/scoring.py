@@ -18,11 +18,11 @@ A null text is empty: its only token is the end. Rows may repeat; each is scored
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +31,7 @@ from marquee.llm.tables import saved
 
 COMMON_WORDS = 200_000
 CACHED_WORDS = 400_000
+BLOCK_BYTES = 4_000_000
 SINGLE_IDS = 80
 SHARED = 16
 END = SINGLE_IDS + SHARED
@@ -48,22 +49,36 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
+def blocks_of(batch: pa.RecordBatch, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of whole texts of about ``size`` bytes together."""
+    place = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // size
+    cuts = [0, *(np.flatnonzero(np.diff(place)) + 1).tolist(), batch.num_rows]
+    for start, end in zip(cuts, cuts[1:]):
+        if end > start:
+            yield batch.slice(start, end - start)
+
+
+def coded_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Tokens of all texts, each text closed by the empty word, and where every text starts."""
+    text = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    closed = pc.if_else(pc.equal(text, ""), "", pc.binary_join_element_wise(text, "", " "))
+    words = pc.ascii_split_whitespace(closed)
+    return words.flatten().cast(pa.binary()).dictionary_encode(), words.offsets.to_numpy()[:-1]
+
+
+def distinct_words(words: pa.Array) -> list[bytes]:
+    return words.to_numpy(zero_copy_only=False).tolist()
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """``word`` (bytes) and its ``count`` over all texts; the empty word stands for the ends."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def table() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64())], ["word", "count"])
-
-        seen: Counter = Counter()
-        for batch in batches:
-            for text in batch["text"].to_pylist():
-                seen.update(words_of(text))
-                seen[b""] += 1
-                if len(seen) > 1_000_000:
-                    yield table()
-                    seen.clear()
-        yield table()
+        for big in batches:
+            for batch in blocks_of(big, 8 * BLOCK_BYTES):
+                words = coded_words(batch["text"])[0]
+                seen = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
+                yield pa.RecordBatch.from_arrays([words.dictionary, pa.array(seen, pa.int64())], ["word", "count"])
 
     return docs.select("text").mapInArrow(count, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
@@ -84,7 +99,7 @@ class Subwords:
         self.seen: dict[bytes, tuple[bytes, float]] = {}
 
     def _add(self, word: bytes) -> tuple[bytes, float]:
-        ids = self.encode(" " + word.decode("utf-8", "replace"))
+        ids = self.encode(" " + word.decode("utf-8", "replace")) if word else []
         if len(self.seen) >= CACHED_WORDS:
             self.seen.clear()
         classes, share = self.lists
@@ -97,6 +112,18 @@ class Subwords:
         found = [get(w) or self._add(w) for w in words]
         return np.frombuffer(b"".join([f[0] for f in found]), np.uint8), math.fsum([f[1] for f in found])
 
+    def spread(self, words: pa.DictionaryArray, starts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+        """Classes of the ids of every text, and the sums of their shares, each distinct word read once."""
+        get, codes = self.seen.get, words.indices.to_numpy()
+        found = [get(w) or self._add(w) for w in distinct_words(words.dictionary)]
+        flat = np.frombuffer(b"".join([f[0] for f in found]), np.uint8)
+        length = np.array([len(f[0]) for f in found])
+        first, each = np.cumsum(length) - length, length[codes]
+        ends = np.cumsum(each)
+        classes = flat[np.repeat(first[codes] - ends + each, each) + np.arange(ends[-1])]
+        share = np.add.reduceat(np.array([f[1] for f in found])[codes], starts)
+        return np.split(classes, ends[starts[1:] - 1]), share
+
 
 def id_counts(counts: DataFrame, tokenizer: str, size: int) -> np.ndarray:
     """How often each subword id occurs, from the counts of the words; one number per id reaches the driver."""
@@ -104,7 +131,7 @@ def id_counts(counts: DataFrame, tokenizer: str, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, sums = Encoder(tokenizer), [0] * size
         for batch in batches:
-            for word, n in zip(batch["word"].to_pylist(), batch["count"].to_pylist()):
+            for word, n in zip(distinct_words(batch["word"]), batch["count"].to_pylist()):
                 for i in encode(" " + word.decode("utf-8", "replace")) if word else ():
                     sums[i] += n
         sums = np.array(sums)
@@ -145,34 +172,36 @@ class Attention:
         logits += w["bias"]
         return q, k, v, att, hidden, logits
 
-    def log10(self, windows: np.ndarray, targets: np.ndarray, block: int = 32) -> np.ndarray:
+    def log10(self, windows: np.ndarray, targets: np.ndarray, block: int = 64) -> np.ndarray:
         """log10 probability of each target (one row of ``SCORED`` per window).
 
-        Keys and values are looked up by class, and small blocks stay in the processor's cache.
+        Queries, keys and values are looked up by place and class, and small blocks stay in the processor's cache.
         """
         w, out = self.w, np.empty(targets.shape, np.float32)
-        turn = np.concatenate([np.eye(WIDTH, dtype=np.float32), w["key"] / np.float32(WIDTH**0.5), w["value"]], axis=1)
-        embed, place = w["embed"] @ turn, w["place"] @ turn
-        last = np.empty((block * SCORED, WIDTH + 1), np.float32)
-        last[:, WIDTH] = 1
-        to_logits = np.concatenate([w["out"], w["bias"][None]])
+        x = (w["place"][:, None] + w["embed"]).reshape(-1, WIDTH)
+        queries, keys, values = x @ w["query"] / np.float32(WIDTH**0.5), x @ w["key"], np.ones((len(x), WIDTH + 1), np.float32)
+        values[:, :WIDTH] = x @ w["value"]
+        place, seen = np.arange(WINDOW) * (CLASSES + 1), (self.mask == 0).astype(np.float32)
+        last = np.ones((block * SCORED, WIDTH + 1), np.float32)
+        to_logits, ones = np.concatenate([w["out"], w["bias"][None]]), np.ones(CLASSES, np.float32)
         for at in range(0, len(windows), block):
             own = slice(at, at + block)
-            x = embed[windows[own]]
-            x += place
-            hidden = last[: len(x) * SCORED].reshape(len(x), SCORED, WIDTH + 1)
-            ends = x[:, -SCORED:, :WIDTH]
-            att = (ends @ w["query"]) @ x[:, :, WIDTH : 2 * WIDTH].transpose(0, 2, 1)
-            att += self.mask
+            index = windows[own] + place
+            ends = index[:, -SCORED:]
+            att = queries.take(ends, axis=0) @ keys.take(index, axis=0).transpose(0, 2, 1)
             np.exp(np.minimum(att, 60, out=att), out=att)
-            hidden[:, :, :WIDTH] = ends + (att @ x[:, :, 2 * WIDTH :]) / att.sum(axis=2, keepdims=True)
-            logits = last[: len(x) * SCORED] @ to_logits
+            att *= seen
+            mixed = att @ values.take(index, axis=0)  # the last column sums the weights
+            hidden = last[: ends.size].reshape(len(index), SCORED, WIDTH + 1)
+            np.divide(mixed[:, :, :WIDTH], mixed[:, :, WIDTH:], out=hidden[:, :, :WIDTH], casting="same_kind")
+            hidden[:, :, :WIDTH] += x.take(ends, axis=0)
+            logits = last[: ends.size] @ to_logits
             picked = logits[np.arange(len(logits)), targets[own].ravel()]
             if logits.max() > 80:
                 picked -= (high := logits.max(axis=1))
                 logits -= high[:, None]
             np.exp(logits, out=logits)
-            out[own] = ((picked - np.log(logits.sum(axis=1))) / np.float32(np.log(10))).reshape(-1, SCORED)
+            out[own] = ((picked - np.log(logits @ ones)) / np.float32(np.log(10))).reshape(-1, SCORED)
         return out
 
     def gradients(self, windows: np.ndarray, targets: np.ndarray) -> tuple[float, dict]:
@@ -315,28 +344,25 @@ def score_texts(docs: DataFrame, training: DataFrame, tokenizer: str) -> DataFra
         path, classes, share, weights, common = shared.value
         read, layer, get = _subwords(path, classes, share), Attention(weights=weights), common.get
         for big in batches:
-            for at in range(0, big.num_rows, 256):
-                batch = big.slice(at, 256)
-                rows, spans, goals = [], [], []
-                for text in batch["text"].to_pylist():
-                    words = words_of(text)
-                    tokens, shares = read(words)
-                    windows, targets = windows_of(tokens)
-                    spans.append(windows)
-                    goals.append(targets)
-                    words.append(b"")
-                    values = [get(w) for w in words]
-                    rare = [w for w, v in zip(words, values) if v is None]
-                    known = [v for v in values if v is not None] if rare else values
-                    rows.append((len(words), len(known), math.fsum(known), shares, rare))
-                ends = np.cumsum([len(s) for s in spans])
+            for batch in blocks_of(big):
+                words, starts = coded_words(batch["text"])
+                codes = words.indices.to_numpy()
+                classes, shares = read.spread(words, starts)
+                spans, goals = zip(*map(windows_of, classes))
+                firsts = np.cumsum([0, *map(len, spans)])[:-1]
                 goal = np.concatenate(goals)
                 real = goal < CLASSES
                 each = layer.log10(np.concatenate(spans), np.where(real, goal, 0))
-                sums = np.add.reduceat(np.where(real, each, 0).sum(axis=1, dtype=float), np.append(0, ends[:-1]))
-                kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()))
-                cols = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)]
-                cols[3] = pa.array(sums + np.array([r[3] for r in rows]))
+                score = shares + np.add.reduceat(np.where(real, each, 0).sum(axis=1, dtype=float), firsts)
+                value = np.array([get(w, np.nan) for w in distinct_words(words.dictionary)])[codes]
+                rare = np.isnan(value)
+                rare_starts = np.append(0, np.cumsum(rare))[np.append(starts, len(codes))]
+                n_tokens, n_rare = np.diff(np.append(starts, len(codes))), np.diff(rare_starts)
+                cols = [pa.array(c, k) for c, k in (
+                    (n_tokens, pa.int64()), (n_tokens - n_rare, pa.int64()),
+                    (np.add.reduceat(np.where(rare, 0, value), starts), pa.float64()), (score, pa.float64()),
+                )]
+                cols.append(pa.ListArray.from_arrays(pa.array(rare_starts, pa.int32()), words.dictionary.take(pa.array(codes[rare]))))
                 yield pa.RecordBatch.from_arrays([*(batch[c] for c in others), *cols], schema.names)
 
     rows = docs.mapInArrow(run, schema).withColumn("row_id", F.monotonically_increasing_id())

@@ -52,7 +52,9 @@ def fit_factors(
 ) -> ALSModel:
     """Fit non-negative ALS on (user index, item index, rating) rows.
 
-    Defaults: rank 10, 10 iterations, regularization 0.1, seed 42. The session's
+    Defaults: rank 10, 10 iterations, regularization 0.1, seed 42. Users and items are cut
+    into ``num_blocks`` blocks each, by default one per two cores and at least 10; the start
+    values, and so the last digits of a fit, depend on that number. The session's
     checkpoint folder cuts the iteration lineage every 10 iterations.
     """
     checkpoint_root(training.sparkSession)
@@ -69,9 +71,8 @@ def fit_factors(
         checkpointInterval=10,
         **settings,
     )
-    if num_blocks:
-        als = als.setNumUserBlocks(num_blocks).setNumItemBlocks(num_blocks)
-    return als.fit(training)
+    blocks = num_blocks or max(10, training.sparkSession.sparkContext.defaultParallelism // 2)
+    return als.setNumUserBlocks(blocks).setNumItemBlocks(blocks).fit(training)
 
 
 def keyed_factors(model: ALSModel, users: DataFrame, items: DataFrame,

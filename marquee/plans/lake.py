@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.sources import lake
-from marquee.sources.raw import read_landed, table_path
+from marquee.sources.raw import landed_path, read_landed
 
 # Names of the landed raw deliveries inside a tables folder.
 RAW_BASICS = "title_basics"
@@ -19,7 +19,7 @@ RAW_TABLES = (RAW_BASICS, RAW_RATINGS, RAW_CATALOG, RAW_EVENTS)
 
 def input_tag(spark: SparkSession, tables_dir: str) -> str:
     """Tag of the raw tables in the folder: it changes when a file is added or replaced."""
-    paths = [table_path(tables_dir, name) for name in RAW_TABLES]
+    paths = [landed_path(spark, tables_dir, name) for name in RAW_TABLES]
     return lake.input_tag(*(lake.files_tag(spark, p) for p in paths if lake.path_exists(spark, p)))
 
 

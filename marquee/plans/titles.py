@@ -77,9 +77,9 @@ def validate_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rank_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship: rank catalog titles matched to rated reference titles, best first.
 
-    Writes the ranked table, then returns it in rank order.
+    Writes the ranked table in rank order, one range of ranks per file, and returns it in that order.
     """
-    ranked = save(ranked_rows(spark, tables_dir), tables_dir, "ranked")
+    ranked = save(ranked_rows(spark, tables_dir).orderBy(*T.rank_order()), tables_dir, "ranked")
     return ranked.orderBy(*T.rank_order())
 
 

@@ -8,8 +8,32 @@ so extra or reordered columns are harmless.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.sources.lake import path_exists
+
+
+def _by_name(spark: SparkSession, path: str | list[str], options: dict[str, str]) -> DataFrame:
+    """Text files bound by their own headers: files that order their columns alike are read together.
+
+    Only the header of each file is looked at beforehand. A column that some files lack is NULL there.
+    """
+    read = spark.read.options(**options).csv
+    whole = read(path)
+    files = [unquote(f) for f in whole.inputFiles()]
+    if len(files) < 2:
+        return whole
+    alike: dict[tuple[str, ...], list[str]] = {}
+    for file in files:
+        if header := tuple(read(file).columns):
+            alike.setdefault(header, []).append(file)
+    if len(alike) < 2:
+        return whole
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(read, alike.values()))
+
 
 def read_tsv(spark: SparkSession, path: str | list[str], **options) -> DataFrame:
     """Tab-separated text with a header; every column is a string and ``\\N`` is NULL.
@@ -20,7 +44,7 @@ def read_tsv(spark: SparkSession, path: str | list[str], **options) -> DataFrame
     """
     opts = {"sep": "\t", "header": "true", "nullValue": "\\N", "quote": "", "inferSchema": "false"}
     opts.update({k: str(v) for k, v in options.items()})
-    return spark.read.options(**opts).csv(path)
+    return _by_name(spark, path, opts)
 
 
 def read_csv(spark: SparkSession, path: str | list[str], **options) -> DataFrame:
@@ -37,7 +61,7 @@ def read_csv(spark: SparkSession, path: str | list[str], **options) -> DataFrame
         "inferSchema": "false",
     }
     opts.update({k: str(v) for k, v in options.items()})
-    return spark.read.options(**opts).csv(path)
+    return _by_name(spark, path, opts)
 
 
 def read_parquet(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -52,5 +76,18 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+TEXT_READERS = {"tsv": read_tsv, "tsv.gz": read_tsv, "csv": read_csv, "csv.gz": read_csv}
+
+
+def landed_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Path of a table as it was delivered: Parquet if there, else a text file or a folder of text files."""
+    landed = table_path(tables_dir, name)
+    texts = (f"{landed.removesuffix('parquet')}{ending}" for ending in TEXT_READERS)
+    return next((p for p in (landed, *texts) if path_exists(spark, p)), landed)
+
+
 def read_landed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+    """The rows of a delivered table, whichever of the known forms it has."""
+    path = landed_path(spark, tables_dir, name)
+    ending = path.removeprefix(table_path(tables_dir, name).removesuffix("parquet"))
+    return TEXT_READERS.get(ending, read_parquet)(spark, path)

@@ -151,6 +151,14 @@ def test_load_into_live_target(spark):
     assert all(a["index"]["_index"] == "idx" for a in actions)
     assert sorted(s["n"] for s in sources) == list(range(1, 8)) and sources[0]["t"] == 'a "q"\nb'
 
+    # A later run without documents 1 and 2 deletes them; loading it again sends the same requests.
+    publish(docs.where("doc_id > 2"), index, "idx")
+    for _ in range(2):
+        out = _fresh("sent-")
+        assert load_into(spark, index, lambda: _FileSender(out), batch_size=2) == 5
+        lines = [json.loads(x) for name in os.listdir(out) for x in open(os.path.join(out, name), encoding="utf-8")]
+        assert sorted(x["delete"]["_id"] for x in lines if "delete" in x) == ["1", "2"]
+
 
 def _shuffled_log(spark, folder, parts):
     """Write the small log as files that each mix early and late arrivals."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import clean as C
 from marquee.operators import events as E
+from marquee.operators import viewing as V
 from marquee.plans.lake import RAW_CATALOG, RAW_EVENTS, raw, save, saved_for_inputs
 
 
@@ -84,6 +85,16 @@ def device_daily_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.device_daily_views(_events(spark, tables_dir))
 
 
+def trending_shows_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each week, the ten shows whose views grew most over the week before."""
+    return V.trending_shows(_events(spark, tables_dir))
+
+
+def watch_next_shows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each show, the ten shows that viewers most often watch right after it."""
+    return V.next_shows(_events(spark, tables_dir))
+
+
 def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events and largest delay per arrival-delay bucket, for choosing lateness limits."""
     return E.late_arrival_profile(_events(spark, tables_dir))

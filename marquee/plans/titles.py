@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.scoring import recommend_score
 from marquee.functions.text import normalize_title
 from marquee.operators import clean as C
 from marquee.operators import titles as T
+from marquee.operators.descriptions import most_similar
+from marquee.operators.spelling import nearest_titles
 from marquee.plans.lake import RAW_BASICS, RAW_CATALOG, RAW_RATINGS, raw, save
 
 
@@ -114,6 +117,29 @@ def unmatched_catalog_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shows.join(keys, "normalized_title", "left_anti").select("show_id", "title", "normalized_title")
 
 
+def suggest_title_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For unmatched catalog shows, the reference titles that are spelled almost the same."""
+    known = _basics(spark, tables_dir).select(normalize_title("primaryTitle").alias("suggested_title")).dropna().distinct()
+    return nearest_titles(unmatched_catalog_titles(spark, tables_dir), known)
+
+
+def similar_shows_from_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each catalog show, the ten shows with the most similar descriptions."""
+    shows = raw(spark, tables_dir, RAW_CATALOG).where("show_id is not null")
+    texts = shows.groupBy(F.col("show_id").alias("id")).agg(F.max("description").alias("text"))
+    names = {"id": "show_id", "other": "similar_show_id"}
+    return most_similar(texts).withColumnsRenamed(names)
+
+
+def best_title_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per catalog show with a scored match, the highest score of its matches: show_id, title_score."""
+    rated = T.rated_titles_folded(_basics(spark, tables_dir), _ratings(spark, tables_dir))
+    score = F.max(recommend_score("averageRating", "numVotes")).alias("title_score")
+    best = rated.groupBy(normalize_title("primaryTitle").alias("key")).agg(score).dropna()
+    shows = _catalog(spark, tables_dir).select("show_id", normalize_title("title").alias("key")).dropna().distinct()
+    return shows.join(best, "key").groupBy("show_id").agg(F.max("title_score").alias("title_score"))
+
+
 def orphan_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rating keys naming no reference title, with their number of rating rows."""
     ratings = raw(spark, tables_dir, RAW_RATINGS).groupBy("tconst").agg(F.count(F.lit(1)).alias("rating_rows"))

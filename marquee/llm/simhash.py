@@ -182,4 +182,5 @@ def one_of_each_group(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int
     grouped = with_groups(saved(fingerprints(texts, words), "fingerprints"), max_bits)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "row_id")).alias("first")
     kept = saved(grouped.groupBy("group").agg(first).select("first.row_id"), "kept")
-    return rows.join(kept, "row_id", "left_semi").select("row.*")
+    # One plan at every size: the rows are dealt by id, never held against a broadcast list of all kept ids.
+    return rows.join(kept.hint("shuffle_hash"), "row_id", "left_semi").select("row.*")

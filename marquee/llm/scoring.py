@@ -4,11 +4,12 @@ Texts are read as words with A-Z lower-cased, and one end. The base score multip
 word frequencies counted over all training documents. Frequencies of common words, at most
 ``COMMON_WORDS`` of them, travel to the tasks; all other words are looked up in a join.
 
-The attention model reads each word as subword ids. Frequent ids are classes of their own,
-others share a class by frequency; a causal self-attention layer predicts the next class
-from the ids before it, and the id's share of its class over the corpus completes the
-probability. The layer is trained in numpy: every training document gives one stretch of its
-text, tasks train on their stretches from common weights, and the weights are averaged.
+The attention model reads each word as subword ids. A causal self-attention layer predicts the
+next id from the ids before it in two levels: first its class, which is the id itself for
+frequent ids and else a band of ids of like frequency, then the id within its band by a path
+through a binary tree, whose every turn depends on the layer's output too. The layer is trained
+in numpy: every training document gives one stretch of its text, tasks train on their stretches
+from common weights, and the weights are averaged, those of a single id by how often a task met it.
 To score a text, overlapping windows run over all of it; each window scores only its last
 tokens, so every token is scored once, with at least half a window before it.
 
@@ -17,6 +18,7 @@ A null text is empty: its only token is the end. Rows may repeat; each is scored
 
 from __future__ import annotations
 
+import heapq
 import math
 from collections.abc import Iterator
 
@@ -36,13 +38,14 @@ SINGLE_IDS = 80
 SHARED = 16
 END = SINGLE_IDS + SHARED
 CLASSES = END + 1
-START = CLASSES  # read before the first token, never predicted
+START = CLASSES  # class of what is read before the first token, never predicted
 WINDOW = 32
 SCORED = 16
 WIDTH = 16
 ROUNDS = 2
 BATCH = 64
 MIN_STEPS = 100
+ROW_RATE = 5  # of weights that belong to one id or node, against those of the layer
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -83,46 +86,69 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-class Subwords:
-    """Classes of the subword ids of words, and the log10 share of each id in its class."""
+class Ids:
+    """Every subword id, then the end and the start of a text: its class, and its path through the tree of its class.
+
+    Trees are Huffman trees of the ids' ``counts``. Path steps of id ``i`` begin at ``first[i]`` and are ``steps[i]``
+    many; each names a node and a turn (1 or -1). ``odds`` are a node's log odds of turn 1 over the corpus.
+    """
 
-    def __init__(self, tokenizer: str, counts: np.ndarray):
-        self.encode = Encoder(tokenizer)
+    def __init__(self, counts: np.ndarray):
+        size, weight = len(counts), (counts + 1.0).tolist()
+        self.end, self.start = size, size + 1
+        self.kind = np.min_scalar_type(self.start)
         order = np.argsort(-counts, kind="stable")
         share = np.cumsum(counts[order][SINGLE_IDS:] + 1.0)
-        classes = np.empty(len(counts), np.uint8)
-        classes[order[:SINGLE_IDS]] = np.arange(SINGLE_IDS)
-        classes[order[SINGLE_IDS:]] = SINGLE_IDS + np.minimum(SHARED - 1, (share / share[-1] * SHARED).astype(int))
-        mass = np.bincount(classes, counts + 1.0)
-        self.classes, self.share = classes, np.log10((counts + 1.0) / mass[classes])
-        self.lists = classes.tolist(), self.share.tolist()
-        self.seen: dict[bytes, tuple[bytes, float]] = {}
-
-    def _add(self, word: bytes) -> tuple[bytes, float]:
-        ids = self.encode(" " + word.decode("utf-8", "replace")) if word else []
+        self.classes = np.empty(size + 2, np.uint8)
+        self.classes[order[:SINGLE_IDS]] = np.arange(len(order[:SINGLE_IDS]))
+        if len(share):
+            self.classes[order[SINGLE_IDS:]] = SINGLE_IDS + np.minimum(SHARED - 1, (share / share[-1] * SHARED).astype(int))
+        self.classes[size:] = END, START
+        parent, turn, odds = [-1] * (2 * size), [0] * (2 * size), []
+        for band in range(SINGLE_IDS, END):
+            heap = [(weight[i], i) for i in np.flatnonzero(self.classes == band).tolist()]
+            heapq.heapify(heap)
+            while len(heap) > 1:
+                (low, a), (high, b) = heapq.heappop(heap), heapq.heappop(heap)
+                node = size + len(odds)
+                parent[a] = parent[b] = node
+                turn[a], turn[b] = -1, 1
+                odds.append(math.log(high / low))
+                heapq.heappush(heap, (low + high, node))
+        parent, turn, at, ids = np.array(parent), np.array(turn, np.float32), np.arange(size), np.arange(size)
+        found = []
+        while len(ids := ids[parent[at[ids]] >= 0]):
+            found.append((ids, parent[at[ids]] - size, turn[at[ids]]))
+            at[ids] = parent[at[ids]]
+        owner, nodes, turns = (np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, int),) * 3
+        order = np.argsort(owner, kind="stable")
+        self.nodes, self.turns, self.odds = nodes[order].astype(np.int32), turns[order].astype(np.float32), np.array(odds, np.float32)
+        self.steps = np.bincount(owner, minlength=size + 2)
+        self.first = np.cumsum(self.steps) - self.steps
+
+
+class Subwords:
+    """Subword ids of words."""
+
+    def __init__(self, tokenizer: str, kind: np.dtype):
+        self.encode, self.kind = Encoder(tokenizer), kind
+        self.seen: dict[bytes, bytes] = {}
+
+    def _add(self, word: bytes) -> bytes:
         if len(self.seen) >= CACHED_WORDS:
             self.seen.clear()
-        classes, share = self.lists
-        found = self.seen[word] = (bytes([classes[i] for i in ids]), sum([share[i] for i in ids]))
+        found = self.seen[word] = np.array(self.encode(" " + word.decode("utf-8", "replace")) if word else [], self.kind).tobytes()
         return found
 
-    def __call__(self, words: list[bytes]) -> tuple[np.ndarray, float]:
-        """Classes of all ids of ``words``, and the sum of their shares."""
-        get = self.seen.get
-        found = [get(w) or self._add(w) for w in words]
-        return np.frombuffer(b"".join([f[0] for f in found]), np.uint8), math.fsum([f[1] for f in found])
-
-    def spread(self, words: pa.DictionaryArray, starts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-        """Classes of the ids of every text, and the sums of their shares, each distinct word read once."""
+    def spread(self, words: pa.DictionaryArray, starts: np.ndarray) -> list[np.ndarray]:
+        """Ids of every text, each distinct word read once."""
         get, codes = self.seen.get, words.indices.to_numpy()
         found = [get(w) or self._add(w) for w in distinct_words(words.dictionary)]
-        flat = np.frombuffer(b"".join([f[0] for f in found]), np.uint8)
-        length = np.array([len(f[0]) for f in found])
+        flat = np.frombuffer(b"".join(found), self.kind)
+        length = np.array([len(f) for f in found]) // self.kind.itemsize
         first, each = np.cumsum(length) - length, length[codes]
         ends = np.cumsum(each)
-        classes = flat[np.repeat(first[codes] - ends + each, each) + np.arange(ends[-1])]
-        share = np.add.reduceat(np.array([f[1] for f in found])[codes], starts)
-        return np.split(classes, ends[starts[1:] - 1]), share
+        return np.split(flat[np.repeat(first[codes] - ends + each, each) + np.arange(ends[-1])], ends[starts[1:] - 1])
 
 
 def id_counts(counts: DataFrame, tokenizer: str, size: int) -> np.ndarray:
@@ -145,18 +171,28 @@ def id_counts(counts: DataFrame, tokenizer: str, size: int) -> np.ndarray:
 
 
 class Attention:
-    """One causal self-attention layer over class embeddings, with its training step."""
+    """One causal self-attention layer over the embeddings of ids, with its training step.
+
+    An id's embedding is that of its class plus its ``own``, which starts at zero. ``nodes`` are the weights of the trees.
+    """
+
+    ROWS = ("own", "nodes")
 
-    def __init__(self, frequency: np.ndarray | None = None, weights: dict | None = None):
+    def __init__(self, ids: Ids, frequency: np.ndarray | None = None, weights: dict | None = None):
         rng = np.random.default_rng(0)
         draw = lambda *shape: (rng.standard_normal(shape) * 0.3).astype(np.float32)
+        self.ids = ids
         self.w = weights or {
             "embed": draw(CLASSES + 1, WIDTH), "place": draw(WINDOW, WIDTH) * np.float32(0.1), "query": draw(WIDTH, WIDTH), "key": draw(WIDTH, WIDTH),
             "value": draw(WIDTH, WIDTH), "out": draw(WIDTH, CLASSES) * np.float32(0.1), "bias": np.log(frequency / frequency.sum()).astype(np.float32),
+            "own": np.zeros((len(ids.classes), WIDTH), np.float32), "nodes": np.zeros((len(ids.odds), WIDTH), np.float32),
         }
         seen = np.arange(WINDOW)[None] <= np.arange(WINDOW - SCORED, WINDOW)[:, None]
         self.mask = np.where(seen, 0, -1e4).astype(np.float32)
-        self.moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.w.items()}
+        self.dense = sorted(set(self.w) - set(self.ROWS))
+        self.moments = {k: (np.zeros_like(self.w[k]), np.zeros_like(self.w[k])) for k in self.dense}
+        self.squares = {k: np.zeros(len(self.w[k]), np.float32) for k in self.ROWS}
+        self.uses = {k: np.zeros(len(self.w[k])) for k in self.ROWS}
         self.steps = 0
 
     def _forward(self, x: np.ndarray) -> tuple:
@@ -172,66 +208,89 @@ class Attention:
         logits += w["bias"]
         return q, k, v, att, hidden, logits
 
+    def _turns(self, hidden: np.ndarray, goal: np.ndarray) -> tuple:
+        """Every step on the paths to ``goal``: its row of ``hidden``, its node, its turn, and exp(-log odds) of that turn."""
+        ids, n = self.ids, self.ids.steps[goal]
+        row = np.repeat(np.arange(len(goal)), n)
+        at = np.arange(len(row)) + np.repeat(ids.first[goal] - np.cumsum(n) + n, n)
+        node, turn = ids.nodes[at], ids.turns[at]
+        odds = np.einsum("ij,ij->i", hidden.take(row, axis=0), self.w["nodes"].take(node, axis=0)) + ids.odds[node]
+        return row, node, turn, np.exp(np.minimum(-turn * odds, 60))
+
     def log10(self, windows: np.ndarray, targets: np.ndarray, block: int = 64) -> np.ndarray:
-        """log10 probability of each target (one row of ``SCORED`` per window).
+        """log10 probability of each target (one row of ``SCORED`` per window); zero for targets after the end.
 
-        Queries, keys and values are looked up by place and class, and small blocks stay in the processor's cache.
+        Queries, keys and values are looked up by id, and small blocks stay in the processor's cache.
         """
         w, out = self.w, np.empty(targets.shape, np.float32)
-        x = (w["place"][:, None] + w["embed"]).reshape(-1, WIDTH)
-        queries, keys, values = x @ w["query"] / np.float32(WIDTH**0.5), x @ w["key"], np.ones((len(x), WIDTH + 1), np.float32)
+        x, place = w["embed"][self.ids.classes] + w["own"], w["place"]
+        late, root = place[-SCORED:], np.float32(WIDTH**0.5)
+        queries, keys, values = x @ w["query"] / root, x @ w["key"], np.ones((len(x), WIDTH + 1), np.float32)
         values[:, :WIDTH] = x @ w["value"]
-        place, seen = np.arange(WINDOW) * (CLASSES + 1), (self.mask == 0).astype(np.float32)
-        last = np.ones((block * SCORED, WIDTH + 1), np.float32)
-        to_logits, ones = np.concatenate([w["out"], w["bias"][None]]), np.ones(CLASSES, np.float32)
+        query_place, key_place, value_place = late @ w["query"] / root, place @ w["key"], np.pad(place @ w["value"], ((0, 0), (0, 1)))
+        seen = (self.mask == 0).astype(np.float32)
+        ones = np.ones(CLASSES, np.float32)
         for at in range(0, len(windows), block):
             own = slice(at, at + block)
-            index = windows[own] + place
-            ends = index[:, -SCORED:]
-            att = queries.take(ends, axis=0) @ keys.take(index, axis=0).transpose(0, 2, 1)
+            index = windows[own].astype(np.intp)
+            ends, goal = index[:, -SCORED:], targets[own].ravel().astype(np.intp)
+            att = (queries.take(ends, axis=0) + query_place) @ (keys.take(index, axis=0) + key_place).transpose(0, 2, 1)
             np.exp(np.minimum(att, 60, out=att), out=att)
             att *= seen
-            mixed = att @ values.take(index, axis=0)  # the last column sums the weights
-            hidden = last[: ends.size].reshape(len(index), SCORED, WIDTH + 1)
-            np.divide(mixed[:, :, :WIDTH], mixed[:, :, WIDTH:], out=hidden[:, :, :WIDTH], casting="same_kind")
-            hidden[:, :, :WIDTH] += x.take(ends, axis=0)
-            logits = last[: ends.size] @ to_logits
-            picked = logits[np.arange(len(logits)), targets[own].ravel()]
+            mixed = att @ (values.take(index, axis=0) + value_place)  # the last column sums the weights
+            hidden = mixed[:, :, :WIDTH] / mixed[:, :, WIDTH:]
+            hidden += x.take(ends, axis=0)
+            hidden += late
+            hidden = hidden.reshape(-1, WIDTH)
+            logits = hidden @ w["out"]
+            logits += w["bias"]
+            real = goal != self.ids.start
+            picked = logits[np.arange(len(logits)), np.where(real, self.ids.classes[goal], 0)]
             if logits.max() > 80:
                 picked -= (high := logits.max(axis=1))
                 logits -= high[:, None]
             np.exp(logits, out=logits)
-            out[own] = ((picked - np.log(logits @ ones)) / np.float32(np.log(10))).reshape(-1, SCORED)
+            picked -= np.log(logits @ ones)
+            row, _, _, against = self._turns(hidden, goal)
+            picked -= np.bincount(row, np.log(1 + against), len(goal))
+            out[own] = np.where(real, picked / np.float32(np.log(10)), 0).reshape(-1, SCORED)
         return out
 
-    def gradients(self, windows: np.ndarray, targets: np.ndarray) -> tuple[float, dict]:
-        """Mean loss over the targets below ``CLASSES``, and its gradients."""
-        w = self.w
-        x = w["embed"][windows] + w["place"]
+    def gradients(self, windows: np.ndarray, targets: np.ndarray) -> tuple[float, dict, dict]:
+        """Mean loss over the targets up to the end, its gradients, and for ``ROWS`` the rows met and a gradient for each."""
+        w, classes = self.w, self.ids.classes[windows]
+        x = w["embed"][classes] + w["own"][windows] + w["place"]
         q, k, v, att, hidden, logits = self._forward(x)
+        flat = lambda a: a.reshape(-1, a.shape[-1])
         p = np.exp(logits - logits.max(axis=1, keepdims=True))
         p /= p.sum(axis=1, keepdims=True)
-        goal = targets.ravel().astype(int)
-        real = np.flatnonzero(goal < CLASSES)
-        loss = -np.log(p[real, goal[real]] + 1e-30).mean()
-        p[real, goal[real]] -= 1
-        p[goal >= CLASSES] = 0
+        goal = targets.ravel().astype(np.intp)
+        real = np.flatnonzero(goal != self.ids.start)
+        picked = self.ids.classes[goal[real]]
+        row, node, turn, against = self._turns(flat(hidden), goal)
+        loss = (np.log(1 + against).sum() - np.log(p[real, picked] + 1e-30).sum()) / len(real)
+        p[real, picked] -= 1
+        p[goal == self.ids.start] = 0
         p /= len(real)
-        dh = (p @ w["out"].T).reshape(hidden.shape)
+        dh = p @ w["out"].T
+        dodds = (-turn * against / (1 + against) / np.float32(len(real)))[:, None]
+        if len(row):
+            first = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
+            dh[row[first]] += np.add.reduceat(dodds * w["nodes"][node], first)
+        dh = dh.reshape(hidden.shape)
         datt = dh @ v.transpose(0, 2, 1)
         datt = att * (datt - (datt * att).sum(axis=2, keepdims=True))
         dq, dk, dv = (datt @ k) / np.float32(WIDTH**0.5), datt.transpose(0, 2, 1) @ q, att.transpose(0, 2, 1) @ dh
         dx = dk @ w["key"].T + dv @ w["value"].T
         dx[:, -SCORED:] += dh + dq @ w["query"].T
-        flat = lambda a: a.reshape(-1, a.shape[-1])
-        one_hot = (np.arange(CLASSES + 1)[:, None] == windows.ravel()[None]).astype(np.float32)
+        one_hot = (np.arange(CLASSES + 1)[:, None] == classes.ravel()[None]).astype(np.float32)
         return float(loss), {
             "embed": one_hot @ flat(dx), "place": dx.sum(axis=0), "query": flat(x[:, -SCORED:]).T @ flat(dq), "key": flat(x).T @ flat(dk),
             "value": flat(x).T @ flat(dv), "out": flat(hidden).T @ p, "bias": p.sum(axis=0),
-        }
+        }, {"own": (windows.ravel(), flat(dx)), "nodes": (node, dodds * flat(hidden)[row])}
 
     def train(self, windows: np.ndarray, targets: np.ndarray, rate: float = 0.01) -> None:
-        grads = self.gradients(windows, targets)[1]
+        _, grads, rows = self.gradients(windows, targets)
         self.steps += 1
         for name, g in grads.items():
             m, s = self.moments[name]
@@ -239,76 +298,100 @@ class Attention:
             s += 0.01 * (g * g - s)
             step = (m / (1 - 0.9**self.steps)) / (np.sqrt(s / (1 - 0.99**self.steps)) + 1e-8)
             self.w[name] = (self.w[name] - rate * step).astype(np.float32)
-
-
-def windows_of(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Overlapping windows over a text's classes and its end; the targets after the end are ``START``."""
-    tokens = len(classes) + 1
-    count = -(-tokens // SCORED)
-    line = np.full(WINDOW - SCORED + 1 + count * SCORED, START, np.uint8)
-    line[WINDOW - SCORED + 1 :][: len(classes)] = classes
-    line[WINDOW - SCORED + 1 + len(classes)] = END
-    spans = np.lib.stride_tricks.sliding_window_view(line, WINDOW + 1)[::SCORED]
+        for name, (at, g) in rows.items():
+            if not len(at):
+                continue
+            order = np.argsort(at, kind="stable")
+            at = at[order]
+            first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
+            g, at, n = np.add.reduceat(g[order], first), at[first], np.diff(np.append(first, len(at)))
+            self.uses[name][at] += n
+            self.squares[name][at] += (g * g).mean(axis=1)
+            self.w[name][at] -= ROW_RATE * rate * g / (np.sqrt(self.squares[name][at]) + 1e-8)[:, None]
+
+    def table(self) -> tuple[np.ndarray, int]:
+        """All weights as rows of ``WIDTH`` numbers, and how many of the rows belong to the layer as a whole."""
+        flat = np.concatenate([self.w[k].ravel() for k in self.dense])
+        flat = np.pad(flat, (0, -len(flat) % WIDTH)).reshape(-1, WIDTH)
+        return np.concatenate([flat, *(self.w[k] for k in self.ROWS)]), len(flat)
+
+    def with_table(self, table: np.ndarray) -> Attention:
+        """The layer with the weights of such a table."""
+        flat, at, new = table.astype(np.float32).ravel(), 0, {}
+        for name in self.dense:
+            new[name] = flat[at : at + self.w[name].size].reshape(self.w[name].shape)
+            at += self.w[name].size
+        at += -at % WIDTH
+        for name in self.ROWS:
+            new[name] = flat[at : at + self.w[name].size].reshape(self.w[name].shape).copy()
+            at += self.w[name].size
+        return Attention(self.ids, weights=new)
+
+
+def line_of(ids: np.ndarray, end: int) -> np.ndarray:
+    """A text's ids and its end, after starts enough for the first window and before starts that fill the last."""
+    count = -(-(len(ids) + 1) // SCORED)
+    line = np.full(WINDOW - SCORED + 1 + count * SCORED, end + 1, ids.dtype)
+    line[WINDOW - SCORED + 1 :][: len(ids)] = ids
+    line[WINDOW - SCORED + 1 + len(ids)] = end
+    return line
+
+
+def windows_of(ids: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """Overlapping windows over a text's ids and its end; the targets after the end are starts."""
+    spans = np.lib.stride_tricks.sliding_window_view(line_of(ids, end), WINDOW + 1)[::SCORED]
     return spans[:, :-1], spans[:, -SCORED:]
 
 
-def train_attention(docs: DataFrame, subwords: Subwords, frequency: np.ndarray) -> Attention:
+def train_attention(docs: DataFrame, tokenizer: str, ids: Ids, frequency: np.ndarray) -> Attention:
     """Fit the layer on one stretch of every document of ``docs``."""
-    spec = (subwords.encode.path, subwords.classes, subwords.share)
+    context = docs.sparkSession.sparkContext
+    end, kind = ids.end, ids.kind
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = _subwords(*spec)
-        for batch in batches:
-            out = []
-            for text, place in zip(batch["text"].to_pylist(), batch["place"].to_pylist()):
-                words = words_of(text)
-                first = place % (len(words) + 1) if place % 8 else 0
-                classes = read(words[max(0, first - WINDOW) : first + WINDOW])[0]
-                spans, goals = windows_of(classes)
-                pick = place // 8 % len(spans) if first else 0
-                if first + WINDOW < len(words):
-                    goals = np.where(goals == END, START, goals)  # the stretch ends here, not the text
-                out.append(np.concatenate([spans[pick], goals[pick]]).astype(np.uint8).tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["row"])
-
-    place = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 8)
-    stretches = saved(docs.select("text", place.alias("place")).mapInArrow(cut, "row binary"), "stretches")
-    model = Attention(frequency)
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subwords = Subwords(tokenizer, kind)
+        for big in batches:
+            for batch in blocks_of(big):
+                lines = [line_of(own, end).tobytes() for own in subwords.spread(*coded_words(batch["text"]))]
+                yield pa.RecordBatch.from_arrays([pa.array(lines, pa.binary())], ["line"])
+
+    lines = saved(docs.select("text").mapInArrow(read, "line binary"), "lines")
+    model = Attention(ids, frequency)
+    columns = [f"w{i}" for i in range(WIDTH)]
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = b"".join(r for batch in batches for r in batch["row"].to_pylist())
-        data = np.frombuffer(rows, np.uint8).reshape(-1, WINDOW + SCORED)
-        data = data[(data[:, WINDOW:] < CLASSES).any(axis=1)]
-        if not len(data):
+        rows = [r for batch in batches for r in batch["line"].to_pylist()]
+        if not rows:
             return
-        own, rng, steps = Attention(weights=dict(weights)), np.random.default_rng(len(data)), max(MIN_STEPS, len(data) // BATCH)
+        ids, table = shared.value
+        sizes = np.array([len(r) for r in rows]) // kind.itemsize
+        data, counts = np.frombuffer(b"".join(rows), kind), (sizes - (WINDOW - SCORED + 1)) // SCORED
+        del rows
+        rng = np.random.default_rng(len(data))
+        firsts = np.cumsum(sizes) - sizes + SCORED * rng.integers(0, counts)
+        own = Attention(ids, np.ones(CLASSES)).with_table(table)
+        order, steps = rng.permutation(firsts), max(MIN_STEPS, -(-len(firsts) // BATCH))
         for step in range(steps):
-            some = data[rng.integers(0, len(data), BATCH)]
-            own.train(some[:, :WINDOW], some[:, WINDOW:], 0.01 * (1 - step / steps) + 0.001)
-        flat = np.concatenate([own.w[k].ravel() for k in sorted(own.w)]) * len(data)
-        yield pa.RecordBatch.from_arrays([pa.array([len(data)]), pa.array([flat.astype(float).tolist()])], ["n", "weights"])
+            some = order.take(np.arange(step * BATCH, (step + 1) * BATCH), mode="wrap")
+            some = data[some[:, None] + np.arange(WINDOW + 1)]
+            own.train(some[:, :-1], some[:, -SCORED:], 0.01 * (1 - step / steps) + 0.001)
+        table, whole = own.table()
+        uses = np.concatenate([np.full(whole, len(firsts)), *(own.uses[k] for k in own.ROWS)])
+        met = np.flatnonzero(uses)
+        cols = [pa.array(met), pa.array(uses[met]), *(pa.array(c) for c in table[met].T.copy())]
+        yield pa.RecordBatch.from_arrays(cols, ["place", "n", *columns])
 
     for _ in range(ROUNDS):
-        weights, total, count = model.w, 0.0, 0
-        for row in stretches.mapInArrow(learn, "n long, weights array<double>").toLocalIterator():
-            total, count = total + np.array(row.weights), count + row.n
-        if not count:
-            break
-        flat, at, new = (total / count).astype(np.float32), 0, {}
-        for name in sorted(weights):
-            new[name] = flat[at : at + weights[name].size].reshape(weights[name].shape)
-            at += weights[name].size
-        model = Attention(weights=new)
+        table = model.table()[0]
+        shared = context.broadcast((ids, table))
+        learned = lines.mapInArrow(learn, "place long, n double, " + ", ".join(f"{c} float" for c in columns))
+        means = learned.groupBy("place").agg(*((F.sum(F.col(c) * F.col("n")) / F.sum("n")).alias(c) for c in columns)).toArrow()
+        new = table.copy()
+        new[means["place"].to_numpy()] = np.stack([means[c].to_numpy() for c in columns], axis=1)
+        model = model.with_table(new)
     return model
 
 
-def _subwords(path: str, classes: np.ndarray, share: np.ndarray) -> Subwords:
-    new = Subwords.__new__(Subwords)
-    new.encode, new.classes, new.share, new.seen = Encoder(path), classes, share, {}
-    new.lists = classes.tolist(), share.tolist()
-    return new
-
-
 def _common(counts: DataFrame, most: int = COMMON_WORDS) -> dict[bytes, float]:
     """log10(count + 1) of the most frequent words, at most ``most``; words of equal count go together."""
     bins = counts.groupBy(F.least("count", F.lit(100_000)).alias("c")).count().collect()
@@ -331,29 +414,26 @@ def score_texts(docs: DataFrame, training: DataFrame, tokenizer: str) -> DataFra
     counts = saved(word_counts(training), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     ends = counts.where(F.col("word") == F.lit(b"")).agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-    ids = id_counts(counts, tokenizer, Encoder(tokenizer).fast.n_vocab)
-    subwords = Subwords(tokenizer, ids)
-    frequency = np.append(np.bincount(subwords.classes, ids, minlength=END), ends) + 1.0
-    model = train_attention(training, subwords, frequency)
-    shared = spark.sparkContext.broadcast((tokenizer, subwords.classes, subwords.share, model.w, _common(counts)))
+    seen = id_counts(counts, tokenizer, Encoder(tokenizer).fast.n_vocab)
+    ids = Ids(seen)
+    frequency = np.append(np.bincount(ids.classes[: ids.end], seen, minlength=END), ends) + 1.0
+    model = train_attention(training, tokenizer, ids, frequency)
+    shared = spark.sparkContext.broadcast((ids, model.w, _common(counts)))
     others = [c for c in docs.columns if c != "text"]
     added = [F.lit(0).cast("long").alias("n_tokens"), F.lit(0).cast("long").alias("n_common"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("score")]
     schema = docs.select(*others, *added, F.array(F.lit(b"")).alias("rare")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        path, classes, share, weights, common = shared.value
-        read, layer, get = _subwords(path, classes, share), Attention(weights=weights), common.get
+        ids, weights, common = shared.value
+        read, layer, get = Subwords(tokenizer, ids.kind), Attention(ids, weights=weights), common.get
         for big in batches:
             for batch in blocks_of(big):
                 words, starts = coded_words(batch["text"])
                 codes = words.indices.to_numpy()
-                classes, shares = read.spread(words, starts)
-                spans, goals = zip(*map(windows_of, classes))
+                spans, goals = zip(*(windows_of(own, ids.end) for own in read.spread(words, starts)))
                 firsts = np.cumsum([0, *map(len, spans)])[:-1]
-                goal = np.concatenate(goals)
-                real = goal < CLASSES
-                each = layer.log10(np.concatenate(spans), np.where(real, goal, 0))
-                score = shares + np.add.reduceat(np.where(real, each, 0).sum(axis=1, dtype=float), firsts)
+                each = layer.log10(np.concatenate(spans), np.concatenate(goals))
+                score = np.add.reduceat(each.sum(axis=1, dtype=float), firsts)
                 value = np.array([get(w, np.nan) for w in distinct_words(words.dictionary)])[codes]
                 rare = np.isnan(value)
                 rare_starts = np.append(0, np.cumsum(rare))[np.append(starts, len(codes))]

@@ -8,8 +8,8 @@ The attention model reads each word as subword ids. A causal self-attention laye
 next id from the ids before it in two levels: first its class, which is the id itself for
 frequent ids and else a band of ids of like frequency, then the id within its band by a path
 through a binary tree, whose every turn depends on the layer's output too. The layer is trained
-in numpy: every training document gives one stretch of its text, tasks train on their stretches
-from common weights, and the weights are averaged, those of a single id by how often a task met it.
+in numpy on every token of the training documents: tasks train on their texts from common
+weights, and the weights are averaged, those of a single id by how often a task met it.
 To score a text, overlapping windows run over all of it; each window scores only its last
 tokens, so every token is scored once, with at least half a window before it.
 
@@ -343,8 +343,15 @@ def windows_of(ids: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
     return spans[:, :-1], spans[:, -SCORED:]
 
 
+def window_starts(sizes: np.ndarray) -> np.ndarray:
+    """Where each window begins in joined lines of these ``sizes``."""
+    counts = (sizes - (WINDOW - SCORED + 1)) // SCORED
+    nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return np.repeat(np.cumsum(sizes) - sizes, counts) + SCORED * nth
+
+
 def train_attention(docs: DataFrame, tokenizer: str, ids: Ids, frequency: np.ndarray) -> Attention:
-    """Fit the layer on one stretch of every document of ``docs``."""
+    """Fit the layer on all windows of all texts of ``docs``."""
     context = docs.sparkSession.sparkContext
     end, kind = ids.end, ids.kind
 
@@ -365,10 +372,10 @@ def train_attention(docs: DataFrame, tokenizer: str, ids: Ids, frequency: np.nda
             return
         ids, table = shared.value
         sizes = np.array([len(r) for r in rows]) // kind.itemsize
-        data, counts = np.frombuffer(b"".join(rows), kind), (sizes - (WINDOW - SCORED + 1)) // SCORED
+        data = np.frombuffer(b"".join(rows), kind)
         del rows
         rng = np.random.default_rng(len(data))
-        firsts = np.cumsum(sizes) - sizes + SCORED * rng.integers(0, counts)
+        firsts = window_starts(sizes)
         own = Attention(ids, np.ones(CLASSES)).with_table(table)
         order, steps = rng.permutation(firsts), max(MIN_STEPS, -(-len(firsts) // BATCH))
         for step in range(steps):

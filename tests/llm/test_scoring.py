@@ -119,3 +119,11 @@ def gain_of_context(spark, texts, pairs):
 
 def test_context_tells_words_of_like_frequency_apart(spark):
     assert gain_of_context(spark, 12_000, 12) > 2
+
+
+def test_training_reads_all_of_a_long_text(spark):
+    lines = [scoring.line_of(np.arange(n, dtype=np.uint16), 900) for n in (0, 15, 16, 200)]
+    data, firsts = np.concatenate(lines), scoring.window_starts(np.array([len(x) for x in lines]))
+    want = np.concatenate([scoring.windows_of(np.arange(n, dtype=np.uint16), 900)[0] for n in (0, 15, 16, 200)])
+    assert np.array_equal(data[firsts[:, None] + np.arange(scoring.WINDOW)], want)
+    assert gain_of_context(spark, 1, 144_000) > 2

@@ -69,10 +69,23 @@ def _matches(docs: DataFrame, text: str) -> DataFrame:
 
     def hits(k: int, kind: str) -> Column:
         def hit(gap: Column, value: Column) -> Column:
-            before = F.right(gap, F.lit(CONTEXT_CHARS))
+            before = F.right(gap, F.lit(CONTEXT_CHARS + 1))
             return F.struct(F.lit(k).alias("kind"), F.length(gap).alias("gap"), before.alias("before"), value.alias("value"))
 
-        return F.when(_holds(t, kind), F.filter(_parts(t, kind, hit), lambda h: h["value"].isNotNull()))
+        def with_context(parts: Column) -> Column:
+            """Text before a match goes on across earlier matches; each of those and its gap have two characters or more."""
+
+            def whole(h: Column, i: Column) -> Column:
+                n = F.least(i, F.lit(CONTEXT_CHARS // 2 + 1))
+                earlier = F.transform(F.slice(parts, i - n + 1, n), lambda e: F.concat(e["before"], e["value"]))
+                longer = F.right(F.concat(F.array_join(earlier, ""), h["before"]), F.lit(CONTEXT_CHARS + 1))
+                short = (F.length(h["before"]) <= CONTEXT_CHARS) & (i > 0)
+                return h.withField("before", F.when(short, longer).otherwise(h["before"]))
+
+            return F.transform(F.filter(parts, lambda h: h["value"].isNotNull()), whole)
+
+        # The array binds the parts to a name, so they are found once and not once per match.
+        return F.when(_holds(t, kind), F.get(F.transform(F.array(_parts(t, kind, hit)), with_context), F.lit(0)))
 
     found = [hits(k, kind) for k, kind in enumerate(KINDS)]
     empty = F.array().cast("array<struct<kind:int,gap:int,before:string,value:string>>")
@@ -81,8 +94,11 @@ def _matches(docs: DataFrame, text: str) -> DataFrame:
 
 def _context(before: Column) -> Column:
     """The last two words before a match in lower case; null if there are not two."""
-    words = F.split(F.lower(F.trim(F.translate(before, "\n\t\r", "   "))), " +")
-    return F.when(F.size(words) >= 3, F.array_join(F.slice(words, -2, 2), " "))
+    line = F.translate(before, "\n\t\r", "   ")
+    # Only a longer text can have lost the beginning of its first word.
+    uncut = F.when(F.length(line) > CONTEXT_CHARS, F.regexp_replace(line, "^[^ ]+", "")).otherwise(line)
+    words = F.split(F.lower(F.trim(uncut)), " +")
+    return F.when(F.size(words) >= 2, F.array_join(F.slice(words, -2, 2), " "))
 
 
 def _uncovered(places: DataFrame) -> DataFrame:

@@ -69,6 +69,20 @@ def test_contexts_of_known_data_find_unknown_identifiers(spark):
     assert got[21].spans == "" and got[0].n_phone == 1 and got[0].n_other == 0
 
 
+def test_contexts_reach_the_start_of_a_text_and_across_earlier_matches(spark):
+    # Made-up records; identifiers stand at the start of a text or close behind other numbers.
+    rows = [(i, f"Reach me +1 555 010 {1000 + i} now") for i in range(20)]
+    rows += [(30, "Reach me X-12377"), (31, "born 1980, reach me AB123"), (32, "born 1980 AB123")]
+    got = {r.doc_id: r.spans for r in pii.personal_data_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert (got[30], got[31], got[32]) == ("other:9:16", "other:20:25", "")
+    texts = ["a1 b2 c3 d4", "x" * 70 + " one 7", "x" * 70 + " one two 7", "one 7"]
+    hits = pii._matches(spark.createDataFrame([(t,) for t in texts], "text string"), "text")
+    seen = hits.selectExpr("text", "explode(hits) hit").where("hit.kind = 4").select("text", "hit.value", pii._context(pii.F.col("hit.before")).alias("context"))
+    assert {(r.text[:2], r.value, r.context) for r in seen.collect()} == {
+        ("a1", "a1", None), ("a1", "b2", None), ("a1", "c3", "a1 b2"), ("a1", "d4", "b2 c3"), ("xx", "7", None), ("xx", "7", "one two"), ("on", "7", None),
+    }
+
+
 def test_masked_text(spark, odd_docs):
     got = {r.doc_id: r.text for r in pii.masked(bootstrap_docs(spark)).collect()}
     assert got[0].split()[-2] == "<phone>" and got[20].endswith("reach me (<other>).") and "2024" in got[21] and got[22] is None

@@ -8,8 +8,8 @@ rates (word length, symbols, capitals and punctuation per word), drawn towards t
 median for short texts, so neither a long nor a short document is an outlier for its length.
 
 A null text has no words and fails the fixed rules. Null languages or sources are peers of
-each other. Peer groups of fewer than ``MIN_PEERS`` documents are joined by language, then
-altogether; if even those are too few, only the fixed rules decide.
+each other. Documents with fewer than ``MIN_PEERS`` peers are compared with all documents of
+their language, or if those are too few, with all documents; if even those are, only the fixed rules decide.
 """
 
 from __future__ import annotations
@@ -110,18 +110,15 @@ def _cholesky(df: DataFrame) -> DataFrame:
 
 
 def _peers(df: DataFrame, lang: str, source: str) -> DataFrame:
-    """Peer group of each language and source: ``of_lang``, ``of_source``, ``peers``, from their counts."""
+    """For each language and source (``of_lang``, ``of_source``), the group to compare with (``peers``) and all ``groups`` it is in."""
     by = (F.col(lang).alias("of_lang"), F.col(source).alias("of_source"))
     counts = saved(df.groupBy(*by).agg(F.count("*").alias("n")), "counts")
-    small = counts.where(F.col("n") < MIN_PEERS)
-    pooled = small.groupBy(F.col("of_lang").alias("pool_lang")).agg(F.sum("n").alias("pool"))
-    name = (
-        F.when(F.col("n") >= MIN_PEERS, F.to_json(F.struct("of_lang", "of_source")))
-        .when(F.col("pool") >= MIN_PEERS, F.to_json(F.struct("of_lang")))
-        .otherwise("all")
-    )
-    joined = counts.join(pooled, F.col("of_lang").eqNullSafe(F.col("pool_lang")), "left")
-    return joined.select("of_lang", "of_source", name.alias("peers"))
+    pooled = counts.groupBy(F.col("of_lang").alias("pool_lang")).agg(F.sum("n").alias("pool"))
+    # A null leaves no trace in the JSON text, so the two kinds of names need different beginnings.
+    own, language = F.to_json(F.struct("of_lang", "of_source")), F.concat(F.lit("language "), F.to_json(F.struct("of_lang")))
+    name = F.when(F.col("n") >= MIN_PEERS, own).when(F.col("pool") >= MIN_PEERS, language).otherwise("all")
+    joined = counts.join(pooled, F.col("of_lang").eqNullSafe(F.col("pool_lang")))
+    return joined.select("of_lang", "of_source", name.alias("peers"), F.array(own, language, F.lit("all")).alias("groups"))
 
 
 def bulk_estimates(rates: DataFrame) -> DataFrame:
@@ -162,8 +159,10 @@ def judged(stats: DataFrame, lang: str = "lang", source: str = "source") -> Data
     same = F.col(lang).eqNullSafe(F.col("of_lang")) & F.col(source).eqNullSafe(F.col("of_source"))
     compared = stats.where("not base_failed")
     peers = saved(_peers(compared, lang, source), "peers")
-    rates = _with_rates(compared).join(peers, same).select("peers", *(f"x{i}" for i in DIMS))
-    model = saved(peers.join(bulk_estimates(saved(rates, "rates")), "peers", "left").drop("peers"), "model")
+    # Only groups that some documents are compared with get an estimate.
+    members = peers.select("of_lang", "of_source", F.explode("groups").alias("peers")).join(peers.select("peers").distinct(), "peers")
+    rates = _with_rates(compared).join(members, same).select("peers", *(f"x{i}" for i in DIMS))
+    model = saved(peers.drop("groups").join(bulk_estimates(saved(rates, "rates")), "peers", "left").drop("peers"), "model")
     out = _with_rates(stats).join(model, same, "left")
     out = _distance(out).withColumn("distance", F.col("d2") * F.col("scale"))
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE)

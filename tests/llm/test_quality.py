@@ -43,6 +43,18 @@ def test_outliers_among_peers_go_and_others_stay(spark):
     assert {i for i, kept in got.items() if not kept} == bad
 
 
+def test_a_small_source_is_judged_by_the_language_or_all_documents(spark):
+    # Invented prose in one large source; two small ones, of the same and of another language, hold some junk.
+    rng = random.Random(8)
+    text = lambda: " ".join("".join(rng.choice("aeioutnrs") for _ in range(rng.randint(2, 8))) for _ in range(80))
+    rows = [(i, text(), "en", "big") for i in range(600)]
+    rows += [(1000 + i, text(), "en", None) for i in range(50)] + [(2000 + i, text(), "xx", "small") for i in range(50)]
+    bad = {1000, 1001, 2000, 2001}
+    rows = [(i, " ".join(w + "###" for w in t.split()) if i in bad else t, lang, source) for i, t, lang, source in rows]
+    got = quality.quality_report(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert len(got) == 700 and {r.doc_id for r in got if not r.kept} == bad
+
+
 def test_kept_documents_keep_their_columns(odd_docs):
     good = quality.good_documents(odd_docs)
     assert good.schema == odd_docs.schema

@@ -34,8 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place every document in a training sequence."""
-    return packing.pack_documents(docs, tokenizer_path())
+    """Place every document, as token ids, in a training sequence."""
+    return packing.pack_documents(docs, tokenizer_path(), keep_ids=True)
 
 
 STAGES = [
@@ -48,7 +48,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Packed sequences of the documents table."""
+    """Pieces of the documents with their token ids and places; ``packing.sequences`` joins them to whole sequences."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, tables_dir), name.replace(" ", "-"))

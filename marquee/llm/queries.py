@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import embeddings, langid, mixing, packing, passages, pii, quality, scoring, simhash, urls
+from marquee.llm import embeddings, langid, mixing, packing, passages, pii, quality, scoring, simhash, toxicity, urls
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -79,3 +79,11 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages that repeat in the documents, with the document that keeps the original."""
     return passages.repeated_passages(_table(spark, tables_dir, "documents")).drop("row_id")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of two thirds of them, with the nearest labelled examples."""
+    docs = _table(spark, tables_dir, "documents").select(F.col("doc_id").cast("long"), "text", (_fold(3) == 1).alias("held_out"))
+    labels = _table(spark, tables_dir, "labels").select(F.col("doc_id").cast("long"), "toxic")
+    found = toxicity.toxicity(docs.select("doc_id", "held_out", "text"), docs.where("not held_out").join(labels, "doc_id"))
+    return found.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "evidence")

@@ -85,5 +85,5 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of two thirds of them, with the nearest labelled examples."""
     docs = _table(spark, tables_dir, "documents").select(F.col("doc_id").cast("long"), "text", (_fold(3) == 1).alias("held_out"))
     labels = _table(spark, tables_dir, "labels").select(F.col("doc_id").cast("long"), "toxic")
-    found = toxicity.toxicity(docs.select("doc_id", "held_out", "text"), docs.where("not held_out").join(labels, "doc_id"))
+    found = toxicity.toxicity(docs.select("doc_id", "held_out", "text"), docs.where("not held_out").join(labels.hint("merge"), "doc_id"))
     return found.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "evidence")

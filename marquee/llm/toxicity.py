@@ -7,8 +7,8 @@ words are one more term, so one harsh word weighs less in a long text. Texts bec
 over these terms. Labelled texts with equal vectors make one example with several votes.
 
 Examples lie in an inverted index whose postings are cut into blocks with the largest weight
-of each term. For a text, blocks are visited by falling upper bound of the cosine, until no
-block can hold a nearer example, so the nearest examples are exact. The ``NEIGHBOURS`` nearest
+of each term. For a text, the blocks with the highest upper bounds of the cosine are read first, then
+all others that could hold a nearer example, so the nearest examples are exact. The ``NEIGHBOURS`` nearest
 labelled texts vote, nearer ones more; ``evidence`` lists the nearest. A text without words, also a
 null one, gets the toxic share of all labelled texts. Without labelled texts every score is 0.5.
 
@@ -39,6 +39,7 @@ MAX_EXAMPLES = 20_000
 NEIGHBOURS = 25
 OTHER_IDF = 0.7
 BLOCK = 64
+SURE_BLOCKS = 4  # read before the bounds decide on the rest
 PRIOR_VOTES = 0.1
 NEAR = 0.05  # added to distances, so that equal texts don't outvote all others
 COUNTED_TERMS = 500_000
@@ -137,7 +138,7 @@ class BlockMaxIndex:
         weight = np.concatenate([vectors[i][1] for i in self.order]) if vectors else np.zeros(0)
         by_term = np.lexsort((row, term))
         row, term, self.weight = row[by_term], term[by_term], weight[by_term]
-        self.slot = row % BLOCK
+        self.row = row
         # A run holds the postings of one term in one block; runs[t] to runs[t + 1] belong to term t.
         key = term * max(self.blocks, 1) + row // BLOCK
         self.first = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
@@ -148,28 +149,39 @@ class BlockMaxIndex:
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the ``k`` nearest vectors that share a term, nearest first, equal ones by place."""
-        found = [np.arange(self.runs[t], self.runs[t + 1]) for t in terms]
-        runs = np.concatenate(found)
-        by_weight = np.repeat(weights, [len(f) for f in found])
+        sizes = self.runs[terms + 1] - self.runs[terms]
+        runs = _spans(self.runs[terms], sizes)
+        by_weight = np.repeat(weights, sizes)
         bound = np.bincount(self.block[runs], by_weight * self.most[runs], self.blocks)
-        by_block = np.argsort(self.block[runs], kind="stable")
-        runs, by_weight = runs[by_block], by_weight[by_block]
-        cuts = np.searchsorted(self.block[runs], np.arange(self.blocks + 1))
-        places, cosines, least = np.zeros(0, np.int64), np.zeros(0), 0.0
-        for b in np.argsort(-bound, kind="stable"):
-            if bound[b] <= 0 or bound[b] < least - 1e-9:
-                break
-            scores = np.zeros(BLOCK)
-            for r, w in zip(runs[cuts[b] : cuts[b + 1]], by_weight[cuts[b] : cuts[b + 1]]):
-                own = slice(self.first[r], self.end[r])
-                scores[self.slot[own]] += w * self.weight[own]
-            hit = np.flatnonzero(scores)
-            places, cosines = np.append(places, self.order[b * BLOCK + hit]), np.append(cosines, scores[hit])
-            best = np.lexsort((places, -cosines.round(9)))[:k]
-            places, cosines = places[best], cosines[best]
-            if len(places) == k:
-                least = cosines[-1]
-        return places, np.minimum(cosines, 1.0)
+        first = np.argpartition(-bound, SURE_BLOCKS)[:SURE_BLOCKS] if self.blocks > SURE_BLOCKS else np.arange(self.blocks)
+        chosen = np.zeros(self.blocks, bool)
+        chosen[first] = True
+        cosines = self._cosines(runs, by_weight, chosen)
+        if len(cosines) > k:
+            more = bound >= np.partition(cosines, -k)[-k] - 1e-9
+        else:
+            more = bound > 0
+        if (more & ~chosen).any():
+            chosen |= more
+            cosines = self._cosines(runs, by_weight, chosen)
+        hit = np.flatnonzero(cosines)
+        if len(hit) > k:
+            hit = hit[cosines[hit] >= np.partition(cosines[hit], -k)[-k] - 1e-9]
+        best = hit[np.lexsort((self.order[hit], -cosines[hit].round(9)))[:k]]
+        return self.order[best], np.minimum(cosines[best], 1.0)
+
+    def _cosines(self, runs: np.ndarray, by_weight: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """Cosine with every vector of the chosen blocks; zero for all others."""
+        own = chosen[self.block[runs]]
+        runs, by_weight = runs[own], by_weight[own]
+        sizes = self.end[runs] - self.first[runs]
+        at = _spans(self.first[runs], sizes)
+        return np.bincount(self.row[at], np.repeat(by_weight, sizes) * self.weight[at], len(self.order))
+
+
+def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges that begin at ``starts`` and have these ``sizes``."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
 def examples(labelled: DataFrame, terms: list[str]) -> DataFrame:

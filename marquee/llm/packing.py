@@ -27,6 +27,7 @@ from marquee.llm.tables import saved
 SEQUENCE_TOKENS = 2048
 OPEN_BINS = 2048
 PIECES_PER_TASK = 150_000
+ID_BYTES_PER_TASK = 128 << 20
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED = PIECES + ", sequence_id long, offset long"
@@ -74,6 +75,11 @@ class Encoder:
         return self.slow.encode(text, add_special_tokens=False).ids
 
 
+def id_kind(vocabulary: int) -> str:
+    """Type of the smallest little-endian number that holds every id."""
+    return "<u2" if vocabulary <= 1 << 16 else "<u4"
+
+
 def cut(length: int, size: int) -> list[tuple[int, int]]:
     """(start, length) of the pieces of a document; only the first may be shorter than ``size``."""
     if length <= size:
@@ -86,11 +92,15 @@ def cut(length: int, size: int) -> list[tuple[int, int]]:
 def token_pieces(
     docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, end_id: int = 0, keep_ids: bool = False
 ) -> DataFrame:
-    """One row per piece of each document: doc_id, piece, start, length, ids_crc32, and the ids if asked for."""
-    schema = PIECES + (", ids array<int>" if keep_ids else "")
+    """One row per piece of each document: doc_id, piece, start, length, ids_crc32, and the ids if asked for.
+
+    Kept ids are bytes: little-endian numbers of two bytes each, or of four for a vocabulary of more than 65,536 entries.
+    """
+    schema = PIECES + (", ids binary" if keep_ids else "")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(tokenizer)
+        kind = id_kind(encoder.fast.n_vocab)
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
@@ -100,9 +110,9 @@ def token_pieces(
                 for k, (start, length) in enumerate(cut(len(ids), size)):
                     part = ids[start : start + length]
                     row = (doc_id, k, start, length, zlib.crc32(part.tobytes()))
-                    rows.append((*row, part.astype("i4")) if keep_ids else row)
+                    rows.append((*row, part.astype(kind).tobytes()) if keep_ids else row)
             if rows:
-                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
+                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
                 names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
                 cols = [pa.array(c, t) for c, t in zip(zip(*rows), kinds)]
                 yield pa.RecordBatch.from_arrays(cols, names[: len(cols)])
@@ -148,13 +158,17 @@ class BestFit:
 def pack(
     pieces: DataFrame, size: int = SEQUENCE_TOKENS, open_bins: int = OPEN_BINS, per_task: int = PIECES_PER_TASK
 ) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to written ``pieces``.
+    """Add ``sequence_id`` and ``offset`` to written ``pieces``. Their ids, if any, come out as arrays.
 
     Pieces meet in hash order, so long and short ones mix and hot sources spread; the order
     is fixed by the rows, so a repeated task gives the same sequences.
     """
     spread = F.xxhash64("doc_id", "piece", "length", "ids_crc32")
-    tasks = -(-pieces.count() // per_task) or 1
+    with_ids = "ids" in pieces.columns
+    weight = F.coalesce(F.sum(F.octet_length("ids")), F.lit(0)) if with_ids else F.lit(0)
+    count, held, tokens = pieces.agg(F.count("*"), weight, F.coalesce(F.sum("length"), F.lit(0))).first()
+    tasks = max(-(-count // per_task), -(-held // ID_BYTES_PER_TASK), 1)
+    kind = f"<u{held // tokens}" if held else "<u2"
     dealt = pieces.withColumn("_spread", spread).repartition(tasks, "_spread")
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,10 +177,15 @@ def pack(
             places = [packer.place(n) for n in batch["length"].to_pylist()]
             ids = pa.array([base + b for b, _ in places], pa.int64())
             offsets = pa.array([o for _, o in places], pa.int64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, ids, offsets], [*batch.schema.names, "sequence_id", "offset"])
+            columns = dict(zip(batch.schema.names, batch.columns))
+            if with_ids:
+                flat = np.frombuffer(b"".join(columns["ids"].to_pylist()), kind).astype(np.int32)
+                ends = np.append(0, np.cumsum(columns["length"].to_numpy()))
+                columns["ids"] = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
+            yield pa.RecordBatch.from_arrays([*columns.values(), ids, offsets], [*columns, "sequence_id", "offset"])
 
     order = dealt.sortWithinPartitions("_spread", "doc_id", "piece", "start", "length", "ids_crc32").drop("_spread")
-    schema = PACKED if "ids" not in pieces.columns else PACKED.replace("ids_crc32 long", "ids_crc32 long, ids array<int>")
+    schema = PACKED if not with_ids else PACKED.replace("ids_crc32 long", "ids_crc32 long, ids array<int>")
     return order.mapInArrow(fit, schema)
 
 

@@ -4,12 +4,13 @@ Every text is measured by built-in expressions. Documents that pass the fixed ru
 compared with their peers, the documents of the same language and source: a minimum
 covariance determinant estimate gives the centre and spread of the bulk of each peer group,
 and a document far from it by Mahalanobis distance is rejected. The compared statistics are
-rates (word length, symbols, capitals and punctuation per word), drawn towards the corpus
-median for short texts, so neither a long nor a short document is an outlier for its length.
+rates (word length, symbols, capitals and punctuation per word), drawn towards their median over
+all compared documents for short texts, so neither a long nor a short document is an outlier for its length.
 
 A null text has no words and fails the fixed rules. Null languages or sources are peers of
 each other. Documents with fewer than ``MIN_PEERS`` peers are compared with all documents of
 their language, or if those are too few, with all documents; if even those are, only the fixed rules decide.
+Outliers are found as long as they are under half of such a group. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ MAX_REPEAT_PERCENT = 20
 WINDOW_WORDS = 5
 
 MIN_PEERS = 200
-BULK = 0.75
+BULK = 0.5
 STEPS = 3
 PULL_WORDS = 60
 # Smallest spread of each compared rate, so that peers who all agree do not make every other value an outlier.
@@ -80,10 +81,14 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     return df.withColumn("base_failed", failed)
 
 
-def _with_rates(df: DataFrame) -> DataFrame:
-    """Add ``x0`` to ``x3``, the compared rates per word on a scale where their spread is even."""
+def usual_rates(df: DataFrame) -> list[float]:
+    """Median of each rate per word over the documents of ``df``."""
     middle = df.where("n_words > 0").agg(*(F.percentile_approx(F.col(c) / F.col("n_words"), 0.5) for c in RATES)).first()
-    usual = [m or 0.0 for m in middle]
+    return [m or 0.0 for m in middle]
+
+
+def _with_rates(df: DataFrame, usual: list[float]) -> DataFrame:
+    """Add ``x0`` to ``x3``, the compared rates per word on a scale where their spread is even; short texts are drawn to ``usual``."""
     rate = [(F.col(c) + PULL_WORDS * u) / (F.col("n_words") + PULL_WORDS) for c, u in zip(RATES, usual)]
     return df.withColumns({f"x{i}": F.sqrt(r) for i, r in enumerate(rate)})
 
@@ -158,12 +163,13 @@ def judged(stats: DataFrame, lang: str = "lang", source: str = "source") -> Data
     """Add ``distance`` (squared, null without enough peers) and ``kept`` to written, measured documents."""
     same = F.col(lang).eqNullSafe(F.col("of_lang")) & F.col(source).eqNullSafe(F.col("of_source"))
     compared = stats.where("not base_failed")
+    usual = usual_rates(compared)
     peers = saved(_peers(compared, lang, source), "peers")
     # Only groups that some documents are compared with get an estimate.
     members = peers.select("of_lang", "of_source", F.explode("groups").alias("peers")).join(peers.select("peers").distinct(), "peers")
-    rates = _with_rates(compared).join(members, same).select("peers", *(f"x{i}" for i in DIMS))
+    rates = _with_rates(compared, usual).join(members, same).select("peers", *(f"x{i}" for i in DIMS))
     model = saved(peers.drop("groups").join(bulk_estimates(saved(rates, "rates")), "peers", "left").drop("peers"), "model")
-    out = _with_rates(stats).join(model, same, "left")
+    out = _with_rates(stats, usual).join(model, same, "left")
     out = _distance(out).withColumn("distance", F.col("d2") * F.col("scale"))
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE)
     return out.select(*(stats[c] for c in stats.columns), "distance", kept.alias("kept"))

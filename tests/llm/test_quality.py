@@ -1,6 +1,8 @@
 import random
 import re
 
+import pytest
+
 from marquee.llm import quality
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -27,22 +29,35 @@ def test_counts_match_a_plain_count(documents, odd_docs):
             assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed) == plain_counts(r.text), r.doc_id
 
 
-def test_outliers_among_peers_go_and_others_stay(spark):
-    # Invented prose, and shouted or symbol-ridden versions of it, in one large and several small sources.
+@pytest.mark.parametrize("every", [3, 6])
+def test_outliers_among_peers_go_and_others_stay(spark, every):
+    # Invented prose, and shouted or symbol-ridden versions of it: a third or a sixth of one large and several small sources.
     rng = random.Random(3)
     word = lambda: "".join(rng.choice("aeioutnrs") for _ in range(rng.randint(2, 8)))
     rows, bad = [], set()
     for i in range(2400):
         words = [word() for _ in range(rng.choice([15, 80, 400]))]
-        if i % 12 == 0:
+        place = rng.randrange(every)
+        if not place:
             bad.add(i)
-            words = [w.upper() + "!!" for w in words] if i % 24 else [w + "###" for w in words]
-        rows.append((i, " ".join(words).capitalize() if i not in bad else " ".join(words), "en" if i % 2 else None, f"s{i % 40}" if i % 3 else "big"))
+            words = [w.upper() + "!!" for w in words] if i % 2 else [w + "###" for w in words]
+        text = " ".join(words)
+        rows.append((i, text if i in bad else text.capitalize(), rng.choice(["en", None]), rng.choice(["big", "big", f"s{i % 20}"])))
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     got = {r.doc_id: r.kept for r in quality.quality_report(docs).collect()}
     assert {i for i, kept in got.items() if not kept} == bad
 
 
+def test_documents_that_fail_the_fixed_rules_do_not_count_against_others(spark):
+    # Invented prose beside even more short scraps.
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("aeioutnrs") for _ in range(rng.randint(2, 8)))
+    rows = [(i, " ".join(word() for _ in range(rng.choice([12, 40, 200]))) + ".", "en", "web") for i in range(800)]
+    rows += [(800 + i, "#### $$$$ !!!!! %%% WIN", "en", "web") for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert quality.quality_report(docs).where("kept").count() == 800
+
+
 def test_a_small_source_is_judged_by_the_language_or_all_documents(spark):
     # Invented prose in one large source; two small ones, of the same and of another language, hold some junk.
     rng = random.Random(8)

@@ -8,7 +8,7 @@ whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # White space that may surround a number: space, tab, line feed, carriage return,
@@ -94,3 +94,20 @@ def parse_long_date(c: str | Column) -> Column:
     """
     t = _strip(_col(c))
     return F.when(t.rlike(LONG_DATE_PATTERN), F.try_to_date(t, LONG_DATE_FORMAT))
+
+
+def typed_events(rows: DataFrame, *others: str) -> DataFrame:
+    """Viewing events from all-string columns, and the ``others`` as they are; a number or time that can't be read is NULL."""
+    kinds = {"event_id": "long", "user_id": "long", "rating": "double", "event_time": "timestamp", "received_at": "timestamp"}
+    return rows.withColumns({c: F.col(c).try_cast(kind) for c, kind in kinds.items()}).select(
+        "event_id", "user_id", "show_id", "rating", "event_time", "received_at", "device", *others
+    )
+
+
+def event_texts(events: DataFrame) -> DataFrame:
+    """The columns of ``events`` as text that ``typed_events`` reads back unchanged; times name their offset."""
+    form = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+    return events.select(*(
+        F.date_format(f.name, form).alias(f.name) if f.dataType.typeName() == "timestamp" else F.col(f.name).cast("string").alias(f.name)
+        for f in events.schema.fields
+    ))

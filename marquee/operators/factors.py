@@ -340,3 +340,49 @@ def catalog_recommendations(catalog: DataFrame, k: int = 10, seed: int = 42) ->
     training = users.join(items, "show_id").select("user_id", "item_id", F.lit(1.0).alias("rating"))
     model = fit_factors(training, user="user_id", item="item_id", rating="rating", seed=seed)
     return model.recommendForAllUsers(k), items
+
+
+def fold_in(ratings: DataFrame, items: DataFrame, user: str, item: str, reg: float = FACTOR_DEFAULTS["regParam"]) -> DataFrame:
+    """Factors (``user``, ``features``) of viewers the model was not fitted on, from their ``rating`` rows and fixed item factors.
+
+    A viewer's factors are the non-negative vector that minimizes the squared errors plus ``reg`` times the number of ratings
+    times its squared length, as in training. Only sums of products of factors are kept per viewer, which combine inside the tasks, so the number
+    of ratings of one viewer doesn't matter. Ratings of items without factors are left out, and so are viewers without other ratings.
+    """
+    first = items.select(F.size("features").alias("n")).first()
+    rank = first.n if first else 0
+    x = [F.col("features")[i].cast("double") for i in range(rank)]
+    squares = [F.sum(x[i] * x[j]).alias(f"s{i}_{j}") for i in range(rank) for j in range(i + 1)]
+    sums = ratings.join(items, item).groupBy(user).agg(F.count("*").alias("n"), *squares, *(F.sum(x[i] * F.col("rating")).alias(f"b{i}") for i in range(rank)))
+    kind = T.StructType([ratings.schema[user], T.StructField("features", T.ArrayType(T.FloatType()))])
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = lambda name: batch[name].to_numpy().astype(float)
+            a = np.empty((batch.num_rows, rank, rank))
+            for i in range(rank):
+                for j in range(i + 1):
+                    a[:, i, j] = a[:, j, i] = column(f"s{i}_{j}")
+                a[:, i, i] += reg * column("n")
+            found = non_negative_solutions(a, np.stack([column(f"b{i}") for i in range(rank)], axis=1))
+            features = pa.ListArray.from_arrays(np.arange(0, found.size + 1, rank, dtype=np.int32), found.astype(np.float32).ravel())
+            yield pa.RecordBatch.from_arrays([batch[user], features], [user, "features"])
+
+    return sums.mapInArrow(solve, kind)
+
+
+def non_negative_solutions(a: np.ndarray, b: np.ndarray, tolerance: float = 1e-9, sweeps: int = 20_000) -> np.ndarray:
+    """For each positive definite ``a`` and each ``b`` the x >= 0 with the least x'ax / 2 - b'x, one coordinate at a time."""
+    x = np.zeros_like(b)
+    rows = np.arange(len(b))
+    for _ in range(sweeps):
+        if not len(rows):
+            break
+        own, most = x[rows], np.zeros(len(rows))
+        for i in range(b.shape[1]):
+            new = np.maximum(0, own[:, i] + (b[rows, i] - np.einsum("ij,ij->i", a[rows, i], own)) / a[rows, i, i])
+            most = np.maximum(most, np.abs(new - own[:, i]))
+            own[:, i] = new
+        x[rows] = own
+        rows = rows[most > tolerance]
+    return x

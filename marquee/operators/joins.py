@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 WEIGHT = "_copies"
 SALT = "_salt"
 SALTS = "_salts"
+COPIES_PER_CHUNK = 100_000
 
 
 def fold_copies(df: DataFrame, weight: str = WEIGHT) -> DataFrame:
@@ -36,14 +37,24 @@ def fold_copies(df: DataFrame, weight: str = WEIGHT) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(weight))
 
 
-def unfold_copies(df: DataFrame, weight: str | Sequence[str] = WEIGHT) -> DataFrame:
-    """Expand rows back to their multiplicity (the product of the ``weight`` columns)."""
+def unfold_copies(df: DataFrame, weight: str | Sequence[str] = WEIGHT, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+    """Expand rows back to their multiplicity (the product of the ``weight`` columns).
+
+    A row with many copies is first cut into chunks of at most ``chunk`` copies, which are dealt over the tasks, so neither
+    a row nor a task ever holds all copies of one row. Rows with fewer copies stay where they are.
+    """
     weights = [weight] if isinstance(weight, str) else list(weight)
     n = None
     for w in weights:
         n = F.col(w) if n is None else n * F.col(w)
     keep = [c for c in df.columns if c not in weights]
-    return df.select(*keep, F.explode(F.array_repeat(F.lit(1), n.cast("int"))).alias("_one")).drop("_one")
+    copies = lambda rows: rows.select(*keep, F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))).alias("_one")).drop("_one")
+    counted = df.withColumn("_n", n.cast("long"))
+    many = counted.where(F.col("_n") > chunk)
+    starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1, F.lit(chunk).cast("long")))
+    chunks = many.select(*keep, "_n", starts.alias("_start")).withColumn("_n", F.least(F.col("_n") - F.col("_start"), F.lit(chunk)))
+    dealt = chunks.repartition(F.xxhash64(F.col("_start"), *keep)).drop("_start")
+    return copies(counted.where(F.col("_n") <= chunk)).unionByName(copies(dealt))
 
 
 def hot_keys(

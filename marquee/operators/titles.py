@@ -174,3 +174,29 @@ def match_titles(basics: DataFrame, catalog: DataFrame) -> DataFrame:
     # Rows sharing a key are copies, so after removing repeated rows each tconst and each
     # show_id holds one row on its side, and every joined pair appears once.
     return joined.select("tconst", "show_id", "normalized_title", "start_year", "release_year")
+
+
+def best_matches(rated: DataFrame, catalog: DataFrame) -> DataFrame:
+    """For each matched catalog show, the one reference title it most likely is.
+
+    The nearest start year wins, then the most votes, the best rating and the first key; missing values come last. Whatever the number of
+    namesakes, a title keeps only its best row per start year, and those meet the distinct release years of its shows, so no
+    pairs of shows and titles are made.
+    """
+    named = rated.select(normalize_title("primaryTitle").alias("_key"), *(c for c in RATED_COLUMNS if c not in ("titleType", "genres"))).dropna(subset=["_key"])
+    votes, stars = F.col("numVotes"), F.col("averageRating")
+    order = F.struct(votes.isNull().alias("no_votes"), (-votes.cast("long")).alias("votes"), stars.isNull().alias("no_stars"), (-stars).alias("stars"), "tconst")
+    by_year = named.groupBy("_key", "startYear").agg(F.min(F.struct(order.alias("order"), "primaryTitle", "averageRating", "numVotes")).alias("best"))
+    counts = named.select("_key", "tconst").distinct().groupBy("_key").agg(F.count("*").alias("candidates"))
+    shows = catalog.where("show_id is not null").select(normalize_title("title").alias("_key"), "show_id", "title", "release_year").distinct()
+    gap = F.abs(F.col("startYear").cast("long") - F.col("release_year"))
+    choice = F.struct(gap.isNull().alias("no_gap"), gap.alias("gap"), "best", "startYear")
+    chosen = shows.select("_key", "release_year").distinct().join(by_year, "_key").groupBy("_key", "release_year").agg(F.min(choice).alias("c"))
+    chosen = chosen.join(counts, "_key").withColumnsRenamed({"_key": "_of", "release_year": "_released"})
+    out = shows.join(chosen, (F.col("_key") == F.col("_of")) & F.col("release_year").eqNullSafe(F.col("_released")))
+    best = F.col("c.best")
+    return out.select(
+        "show_id", "title", "release_year", best["order"]["tconst"].alias("tconst"), best["primaryTitle"].alias("primary_title"),
+        F.col("c.startYear").alias("start_year"), F.col("c.gap").alias("year_gap"), best["averageRating"].alias("averageRating"),
+        best["numVotes"].alias("numVotes"), recommend_score(best["averageRating"], best["numVotes"]).alias("recommend_score"), "candidates",
+    )

@@ -1,4 +1,4 @@
-"""How viewing moves: shows that gain views from week to week, and shows watched one after another."""
+"""How viewing moves: shows that gain views from week to week, shows watched one after another, and viewers who come back."""
 
 from __future__ import annotations
 
@@ -46,3 +46,14 @@ def next_shows(events: DataFrame, k: int = 10) -> DataFrame:
     steps = inside.unionByName(between).where("show_id <> next_show_id")
     counts = steps.groupBy("show_id", "next_show_id").agg(F.count("*").alias("steps"))
     return top_per_group(counts, ["show_id"], [F.col("steps").desc(), F.col("next_show_id").asc()], k, ["next_show_id", "steps"])
+
+
+def retention(events: DataFrame) -> DataFrame:
+    """For viewers grouped by the month they first watched (UTC), how many are active so many months later."""
+    months = events.where("user_id is not null").select("user_id", F.trunc(utc_day("event_time"), "month").alias("month")).distinct()
+    joined = months.groupBy("user_id").agg(F.min("month").alias("first_month"), F.collect_set("month").alias("months"))
+    later = F.explode(F.transform("months", lambda m: F.months_between(m, F.col("first_month")).cast("int"))).alias("months_later")
+    counts = joined.select("first_month", later).groupBy("first_month", "months_later").agg(F.count("*").alias("active_viewers"))
+    totals = counts.where("months_later = 0").select("first_month", F.col("active_viewers").alias("all_viewers"))
+    shares = counts.join(totals, "first_month").withColumn("retention", F.col("active_viewers") / F.col("all_viewers"))
+    return shares.select("first_month", "months_later", "active_viewers", "all_viewers", "retention")

@@ -125,3 +125,8 @@ def flatten_recommendations(lists: DataFrame) -> DataFrame:
     return E.flatten_recommendations(lists).select(
         F.col("user_id"), F.col("show_id"), F.col("rating")
     )
+
+
+def viewer_retention_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For viewers grouped by the month they first watched, how many come back in each later month."""
+    return V.retention(_events(spark, tables_dir))

@@ -37,13 +37,14 @@ def raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_landed(spark, tables_dir, name)
 
 
-def save(df: DataFrame, tables_dir: str, name: str) -> DataFrame:
+def save(df: DataFrame, tables_dir: str, name: str, delivery: str | None = None) -> DataFrame:
     """Write ``df`` as the lake table ``name`` (replacing the previous version) and reload it.
 
-    The version notes the state of its inputs, for ``saved_for_inputs``.
+    The version notes the state of its inputs, for ``saved_for_inputs``: the raw tables in ``delivery`` if that is
+    another folder than the one the table belongs to.
     """
     spark = df.sparkSession
-    tag = input_tag(spark, tables_dir)
+    tag = input_tag(spark, delivery or tables_dir)
     version = lake.write_table(df, table(spark, tables_dir, name))
     lake.touch(spark, f"{version}/_inputs-{tag}")
     return spark.read.parquet(version)

@@ -106,6 +106,12 @@ def match_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.match_titles(_basics(spark, tables_dir), _catalog(spark, tables_dir))
 
 
+def best_match_per_show(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each matched catalog show, the one reference title it most likely is; written as a table."""
+    rated = T.rated_titles_folded(_basics(spark, tables_dir), _ratings(spark, tables_dir))
+    return save(T.best_matches(rated, _catalog(spark, tables_dir)), tables_dir, "best_matches")
+
+
 def unmatched_catalog_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned catalog shows whose normalized title matches no cleaned reference title."""
     keys = _basics(spark, tables_dir).select(normalize_title("primaryTitle").alias("normalized_title")).distinct()

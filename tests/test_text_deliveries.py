@@ -1,14 +1,20 @@
 """Jobs that start from text files instead of Parquet."""
 
 import csv
+import datetime as dt
 
-from marquee.plans import titles
+import pytest
+
+from marquee.functions.parse import event_texts
+from marquee.operators.merge import load_deliveries
+from marquee.plans import publish, titles
 from marquee.plans.lake import table
+from marquee.sources.index import read_index
 from marquee.sources.lake import current_version
-from marquee.sources.raw import read_landed, read_tsv
+from marquee.sources.raw import read_csv, read_landed, read_tsv, write_csv, write_tsv
 
 
-def write_tsv(path, columns, rows):
+def write_lines(path, columns, rows):
     cell = lambda v: "\\N" if v is None else v
     lines = ["\t".join(columns), *("\t".join(cell(r[c]) for c in columns) for r in rows)]
     path.write_text("\n".join(lines) + "\n", encoding="utf-8")
@@ -16,9 +22,9 @@ def write_tsv(path, columns, rows):
 
 def test_files_bind_by_their_own_headers(spark, tmp_path):
     rows = [{"tconst": f"tt{i}", "averageRating": "8.1", "numVotes": "100"} for i in range(4)]
-    write_tsv(tmp_path / "a.tsv", ["tconst", "averageRating", "numVotes"], rows[:2])
-    write_tsv(tmp_path / "b.tsv", ["numVotes", "tconst", "averageRating"], rows[2:3])
-    write_tsv(tmp_path / "c.tsv", ["tconst", "averageRating"], rows[3:])
+    write_lines(tmp_path / "a.tsv", ["tconst", "averageRating", "numVotes"], rows[:2])
+    write_lines(tmp_path / "b.tsv", ["numVotes", "tconst", "averageRating"], rows[2:3])
+    write_lines(tmp_path / "c.tsv", ["tconst", "averageRating"], rows[3:])
     got = {r.tconst: (r.averageRating, r.numVotes) for r in read_tsv(spark, str(tmp_path)).collect()}
     assert got == {"tt0": ("8.1", "100"), "tt1": ("8.1", "100"), "tt2": ("8.1", "100"), "tt3": ("8.1", None)}
 
@@ -28,8 +34,8 @@ def test_ranking_from_text_equals_ranking_from_parquet(spark, sf001, tmp_path):
         landed = read_landed(spark, sf001, name)
         rows, half = landed.collect(), landed.count() // 2
         (tmp_path / f"{name}.tsv").mkdir()
-        write_tsv(tmp_path / f"{name}.tsv" / "part-1.tsv", landed.columns, rows[:half])
-        write_tsv(tmp_path / f"{name}.tsv" / "part-2.tsv", landed.columns[::-1], rows[half:])
+        write_lines(tmp_path / f"{name}.tsv" / "part-1.tsv", landed.columns, rows[:half])
+        write_lines(tmp_path / f"{name}.tsv" / "part-2.tsv", landed.columns[::-1], rows[half:])
     catalog = read_landed(spark, sf001, "catalog_titles")
     with open(tmp_path / "catalog_titles.csv", "w", encoding="utf-8", newline="") as f:
         csv.writer(f).writerows([catalog.columns, *catalog.collect()])
@@ -43,3 +49,47 @@ def test_ranked_table_is_written_in_rank_order(spark, sf001):
     saved = spark.read.parquet(current_version(spark, table(spark, sf001, "ranked")))
     files = sorted(saved.inputFiles())
     assert [r.recommend_score for f in files for r in spark.read.parquet(f).collect()] == want
+
+
+def test_written_files_read_back_unchanged(spark, tmp_path):
+    rows = [(" outer ", "a,b"), ('"quoted" text', "two\nlines"), (None, ""), ("x", None), ("\\", 'say ""'), ("# no comment", "a\tb")]
+    given = spark.createDataFrame(rows, "b string, a string")
+    write_csv(given, f"{tmp_path}/csv")
+    write_csv(given.select("a", "b"), f"{tmp_path}/csv")
+    assert sorted(map(str, read_csv(spark, f"{tmp_path}/csv").select("b", "a").collect())) == sorted(map(str, given.collect() * 2))
+    write_tsv(given, f"{tmp_path}/tsv")
+    got = {tuple(r) for r in read_tsv(spark, f"{tmp_path}/tsv").collect()}
+    assert got == {(" outer ", "a,b"), (None, None), ("x", None), ("\\", 'say ""')}
+
+
+def test_a_failed_delivery_leaves_the_earlier_documents(spark, sf001, tmp_path):
+    feed = str(tmp_path)
+    for name in ("title_basics", "title_ratings"):
+        for delivery in ("one", "two"):
+            write_tsv(read_landed(spark, sf001, name), f"{feed}/{delivery}/{name}.tsv.gz")
+    catalog = read_landed(spark, sf001, "catalog_titles")
+    write_csv(catalog, f"{feed}/one/catalog_titles.csv")
+    write_csv(catalog.drop("title"), f"{feed}/two/catalog_titles.csv")
+    publish.ranked_end_to_end(spark, feed, f"{feed}/one")
+    held = lambda: sorted(map(str, read_index(spark, publish.index_dir(spark, feed, publish.RANKED_INDEX)).collect()))
+    before = held()
+    with pytest.raises(Exception, match="title"):
+        publish.ranked_end_to_end(spark, feed, f"{feed}/two")
+    assert before and held() == before
+
+
+def test_event_deliveries_load_once(spark, tmp_path):
+    # Made-up events with text and numbers that files could change.
+    at = dt.datetime(2024, 5, 1, 12, 0, 0, 123456)
+    odd = [(1, None, " s1 ", float("nan"), 'tv, "old"\nset'), (2, 7, "", 4.5, None), (3, 7, "s2", None, "")]
+    rows = [(i, user, show, stars, at, at, device) for i, user, show, stars, device in odd]
+    events = spark.createDataFrame(rows, "event_id long, user_id long, show_id string, rating double, event_time timestamp, received_at timestamp, device string")
+    texts = event_texts(events)
+    folder, stored = f"{tmp_path}/landed", f"{tmp_path}/table"
+    write_csv(texts.where("event_id < 3"), f"{folder}/delivered_on=2024-05-01")
+    load_deliveries(spark, folder, stored)
+    write_csv(texts.select(*reversed(texts.columns)).union(texts.select(*reversed(texts.columns)).where("event_id = 2")), f"{folder}/delivered_on=2024-05-02")
+    for _ in range(2):
+        got = load_deliveries(spark, folder, stored).orderBy("event_id").collect()
+        assert [str(tuple(r[c] for c in events.columns)) for r in got] == [str(r) for r in rows]
+        assert [(r.delivered_on.day, r.times_delivered) for r in got] == [(1, 2), (1, 3), (2, 1)]

@@ -10,14 +10,15 @@ keep such joins balanced without changing their result:
   found with an aggregate; their left rows are spread over several salts by a hash of the
   row, and the matching right rows are replicated once per salt. Every left row still
   meets every right row of its key exactly once, so inner, left-outer, semi and anti
-  joins give the same rows as the plain join. The hot-key list is at most
-  ``max_hot_keys`` rows and is broadcast; keys past that bound join unsalted, which is
-  still correct.
+  joins give the same rows as the plain join. The hot-key list holds the ``MOST_HOT_KEYS`` heaviest
+  keys at most and is broadcast. A key past that bound has less than one row in ``MOST_HOT_KEYS`` of the
+  table, so it can't weigh on one task. Rows with a NULL key match nothing and are spread by their content.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ WEIGHT = "_copies"
 SALT = "_salt"
 SALTS = "_salts"
 COPIES_PER_CHUNK = 100_000
+MOST_HOT_KEYS = 100_000
+NULL_SALTS = 1 << 16
 
 
 def fold_copies(df: DataFrame, weight: str = WEIGHT) -> DataFrame:
@@ -53,7 +56,9 @@ def unfold_copies(df: DataFrame, weight: str | Sequence[str] = WEIGHT, chunk: in
     many = counted.where(F.col("_n") > chunk)
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1, F.lit(chunk).cast("long")))
     chunks = many.select(*keep, "_n", starts.alias("_start")).withColumn("_n", F.least(F.col("_n") - F.col("_start"), F.lit(chunk)))
-    dealt = chunks.repartition(F.xxhash64(F.col("_start"), *keep)).drop("_start")
+    # A fixed number of partitions, as adaptive execution would join these small rows again before they expand.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = chunks.repartition(tasks, F.xxhash64(F.col("_start"), *keep)).drop("_start")
     return copies(counted.where(F.col("_n") <= chunk)).unionByName(copies(dealt))
 
 
@@ -61,7 +66,7 @@ def hot_keys(
     df: DataFrame,
     on: Sequence[str],
     rows_per_salt: int,
-    max_hot_keys: int = 10_000,
+    max_hot_keys: int = MOST_HOT_KEYS,
 ) -> DataFrame:
     """Keys of ``df`` holding more than ``rows_per_salt`` rows, with their salt counts.
 
@@ -70,7 +75,7 @@ def hot_keys(
     """
     spark = df.sparkSession
     heavy = (
-        df.groupBy(*on)
+        df.dropna(subset=on).groupBy(*on)
         .agg(F.count(F.lit(1)).alias("_n"))
         .filter(F.col("_n") > rows_per_salt)
         .orderBy(F.col("_n").desc())
@@ -88,7 +93,7 @@ def salted_join(
     on: Sequence[str],
     how: str = "inner",
     rows_per_salt: int = 200_000,
-    max_hot_keys: int = 10_000,
+    max_hot_keys: int = MOST_HOT_KEYS,
 ) -> DataFrame:
     """``left.join(right, on, how)`` with the hot keys of ``left`` spread over salts.
 
@@ -105,7 +110,9 @@ def salted_join(
             F.when(
                 F.col(SALTS).isNotNull(),
                 F.pmod(F.xxhash64(*[F.col(c) for c in left_cols]), F.col(SALTS)),
-            ).otherwise(F.lit(0)).cast("int"),
+            )
+            .when(reduce(lambda a, b: a | b, (F.col(c).isNull() for c in on)), F.pmod(F.xxhash64(*left_cols), F.lit(NULL_SALTS)))
+            .otherwise(F.lit(0)).cast("int"),
         )
         .drop(SALTS)
     )

@@ -5,8 +5,9 @@ with Spark's committer; the version becomes current only once Spark has committe
 (``_SUCCESS`` present), so a failed or interrupted write leaves the previous version in
 place. Nothing is ever deleted: old versions stay until an operator removes them.
 
-A *batch table* is a folder of committed batches keyed by a batch id. Its rows are the
-union of its committed batches, so re-running a committed batch is a no-op and a batch
+A *batch table* is a folder of batches keyed by a batch id, with a manifest of small entries that name
+the committed ones and the range of their rows. A job that only concerns a range opens only the batches in
+it, however many there are. Its rows are the union of its committed batches, so re-running a committed batch is a no-op and a batch
 interrupted half-way is simply written again. This is the resumable merge target of the
 upsert and streaming jobs.
 
@@ -26,9 +27,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 LAKE_CONF = "spark.marquee.lake"
 SUCCESS = "_SUCCESS"
+MANIFEST = "_manifest"
 # Layout version of the tables and stream state kept in the lake. A release that changes
 # what a job writes or how it resumes bumps it, so new code never resumes old state.
-STATE_VERSION = 4
+STATE_VERSION = 5
 
 
 def _jvm_fs(spark: SparkSession, path: str):
@@ -51,6 +53,17 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
+def entry_names(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of all that lies in the folder ``path``, fetched as one text however many there are."""
+    fs, jpath = _jvm_fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    jvm = spark.sparkContext._jvm
+    paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(fs.listStatus(jpath))
+    text = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\n")
+    return sorted(p.rsplit("/", 1)[-1] for p in text.split("\n") if p)
+
+
 def touch(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small marker file; fails if it already exists."""
     fs, jpath = _jvm_fs(spark, path)
@@ -165,35 +178,39 @@ def save_and_reload(df: DataFrame, table_path: str) -> DataFrame:
 # Batch tables: resumable, idempotent appends.
 
 
-def committed_batches(spark: SparkSession, table_path: str) -> dict[str, str]:
-    """Map of batch id to the folder of its committed attempt."""
+def committed_batches(spark: SparkSession, table_path: str, span: tuple[int, int] | None = None) -> dict[str, str]:
+    """Map of batch id to the folder of its committed attempt, from the table's manifest.
+
+    With ``span`` only batches that may hold rows in that range, by the range noted when they were written.
+    """
     out: dict[str, str] = {}
-    for name in list_dirs(spark, table_path):
-        if not name.startswith("batch-"):
-            continue
-        batch_id = name[len("batch-"):].rsplit("~", 1)[0]
-        if path_exists(spark, f"{table_path}/{name}/{SUCCESS}"):
-            out.setdefault(batch_id, f"{table_path}/{name}")
+    for name in entry_names(spark, f"{table_path}/{MANIFEST}"):
+        batch_id, attempt, low, high = name.rsplit("~", 3)
+        if span is None or not low or (int(low) <= span[1] and int(high) >= span[0]):
+            out.setdefault(batch_id, f"{table_path}/batch-{batch_id}~{attempt}")
     return out
 
 
-def append_batch(df: DataFrame, table_path: str, batch_id: str) -> bool:
+def append_batch(df: DataFrame, table_path: str, batch_id: str, span: tuple[int, int] | None = None) -> bool:
     """Append ``df`` as batch ``batch_id`` unless that batch is already committed.
 
-    Returns True when rows were written. An earlier, uncommitted attempt of the same
-    batch is ignored by readers, so the batch is simply written again.
+    Returns True when rows were written. The batch counts once its entry is in the manifest; an earlier attempt
+    without one is ignored by readers, so the batch is simply written again. ``span`` notes the range of the rows, in whatever number the
+    table is probed by.
     """
     spark = df.sparkSession
     if batch_id in committed_batches(spark, table_path):
         return False
-    attempt = f"{table_path}/batch-{batch_id}~{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(attempt)
+    attempt = uuid.uuid4().hex[:8]
+    df.write.mode("errorifexists").parquet(f"{table_path}/batch-{batch_id}~{attempt}")
+    low, high = span or ("", "")
+    touch(spark, f"{table_path}/{MANIFEST}/{batch_id}~{attempt}~{low}~{high}")
     return True
 
 
-def read_batches(spark: SparkSession, table_path: str, schema) -> DataFrame:
-    """Union of the committed batches of a batch table (empty with ``schema`` if none)."""
-    batches = committed_batches(spark, table_path)
+def read_batches(spark: SparkSession, table_path: str, schema, span: tuple[int, int] | None = None) -> DataFrame:
+    """Union of the committed batches of a batch table, or of those that ``span`` may concern (empty with ``schema`` if none)."""
+    batches = committed_batches(spark, table_path, span)
     if not batches:
         return spark.createDataFrame([], schema)
     paths = [batches[b] for b in sorted(batches)]

@@ -83,9 +83,9 @@ def _appender(table: str):
             # arrival time: only table rows in this batch's arrival span are probed, a
             # range the Parquet statistics prune.
             span = F.col("received_at").between(F.timestamp_micros(F.lit(low)), F.timestamp_micros(F.lit(high)))
-            known = lake.read_batches(batch.sparkSession, table, EVENT_SCHEMA).filter(span).select("event_id")
+            known = lake.read_batches(batch.sparkSession, table, EVENT_SCHEMA, (low, high)).filter(span).select("event_id")
             new = delivery.join(known, "event_id", "left_anti")
-        lake.append_batch(new.select(*EVENT_SCHEMA.fieldNames()), table, str(batch_id))
+        lake.append_batch(new.select(*EVENT_SCHEMA.fieldNames()), table, str(batch_id), None if low is None else (low, high))
         delivery.unpersist()
 
     return write

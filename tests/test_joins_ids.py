@@ -96,3 +96,19 @@ def test_latest_rating_breaks_time_ties_by_event_id(spark):
     df = spark.createDataFrame(rows, "event_id long, user_id long, show_id string, rating double, event_time timestamp, received_at timestamp")
     (row,) = build_interactions(df).collect()
     assert (row["rating"], row["rated_at"], row["rating_events"]) == (2.0, t + dt.timedelta(hours=1), 3)
+
+
+def test_rows_with_many_copies_are_dealt_in_chunks(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 250_001), ("c", 0), (None, 3)], "k string, _copies long")
+    got = unfold_copies(rows, chunk=1000)
+    assert {r.k: r["count"] for r in got.groupBy("k").count().collect()} == {"a": 1, "b": 250_001, None: 3}
+    tasks = got.where("k = 'b'").groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 1
+
+
+def test_null_keys_are_spread_in_outer_joins(spark):
+    left = spark.range(5000).selectExpr("if(id < 4000, null, id) as k", "id")
+    right = spark.range(4500, 6000).selectExpr("id as k", "id * 2 as v")
+    for how in ("left", "left_anti", "inner"):
+        got, want = salted_join(left, right, ["k"], how, rows_per_salt=100), left.join(right, ["k"], how)
+        assert got.exceptAll(want).count() == 0 and got.count() == want.count()

@@ -224,3 +224,20 @@ def test_new_delivery_replaces_the_table_at_its_path(spark):
     assert L.saved_for_inputs(spark, root, "t") is None
     L.save(spark.range(5), root, "t")
     assert L.table(spark, root, "t") == place and lake.read_table(spark, place).count() == 5
+
+
+def test_a_probe_opens_only_batches_in_its_range(spark, tmp_path):
+    path = f"{tmp_path}/spans"
+    for i in range(4):
+        lake.append_batch(spark.range(i * 10, i * 10 + 10), path, f"b{i}", (i * 10, i * 10 + 9))
+    lake.append_batch(spark.range(3), path, "unknown")
+    assert set(lake.committed_batches(spark, path, (12, 25))) == {"b1", "b2", "unknown"}
+    assert lake.read_batches(spark, path, "id long").count() == 43
+
+
+def test_merge_in_many_batches_equals_one(spark, odd, tmp_path):
+    events = spark.read.parquet(f"{odd}/view_ratings.parquet")
+    one = merge_events(events, f"{tmp_path}/one", "delivery")
+    many = merge_events(events, f"{tmp_path}/many", "delivery", rows_per_batch=1)
+    assert len(lake.committed_batches(spark, f"{tmp_path}/one")) == 1 < len(lake.committed_batches(spark, f"{tmp_path}/many"))
+    assert one.count() == many.count() == events.select("event_id").distinct().count() and one.exceptAll(many).count() == 0

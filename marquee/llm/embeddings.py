@@ -29,7 +29,7 @@ from marquee.llm.tables import group_starts, saved, whole_groups
 MIN_COSINE = 0.98
 TABLES = 12
 PROBES = 5
-SCALE = 2.4
+SCALE = 4.8
 BLOCK = 2000
 
 

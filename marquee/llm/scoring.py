@@ -11,7 +11,7 @@ through a binary tree, whose every turn depends on the layer's output too. The l
 in numpy on every token of the training documents: tasks train on their texts from common
 weights, and the weights are averaged, those of a single id by how often a task met it.
 To score a text, overlapping windows run over all of it; each window scores only its last
-tokens, so every token is scored once, with at least half a window before it.
+tokens, so every token is scored once, with at least the 16 ids before it in view.
 
 A null text is empty: its only token is the end. Rows may repeat; each is scored.
 """
@@ -39,10 +39,10 @@ SHARED = 16
 END = SINGLE_IDS + SHARED
 CLASSES = END + 1
 START = CLASSES  # class of what is read before the first token, never predicted
-WINDOW = 32
-SCORED = 16
+WINDOW = 48
+SCORED = 32
 WIDTH = 16
-ROUNDS = 2
+ROUNDS = 2  # each on its share of the windows
 BATCH = 64
 MIN_STEPS = 100
 ROW_RATE = 5  # of weights that belong to one id or node, against those of the layer
@@ -351,7 +351,7 @@ def window_starts(sizes: np.ndarray) -> np.ndarray:
 
 
 def train_attention(docs: DataFrame, tokenizer: str, ids: Ids, frequency: np.ndarray) -> Attention:
-    """Fit the layer on all windows of all texts of ``docs``."""
+    """Fit the layer on all windows of all texts of ``docs``, each read once."""
     context = docs.sparkSession.sparkContext
     end, kind = ids.end, ids.kind
 
@@ -370,14 +370,15 @@ def train_attention(docs: DataFrame, tokenizer: str, ids: Ids, frequency: np.nda
         rows = [r for batch in batches for r in batch["line"].to_pylist()]
         if not rows:
             return
-        ids, table = shared.value
+        ids, table, nth = shared.value
         sizes = np.array([len(r) for r in rows]) // kind.itemsize
         data = np.frombuffer(b"".join(rows), kind)
         del rows
         rng = np.random.default_rng(len(data))
         firsts = window_starts(sizes)
         own = Attention(ids, np.ones(CLASSES)).with_table(table)
-        order, steps = rng.permutation(firsts), max(MIN_STEPS, -(-len(firsts) // BATCH))
+        order = rng.permutation(firsts)[nth::ROUNDS] if len(firsts) >= ROUNDS else firsts
+        steps = max(MIN_STEPS, -(-len(order) // BATCH))
         for step in range(steps):
             some = order.take(np.arange(step * BATCH, (step + 1) * BATCH), mode="wrap")
             some = data[some[:, None] + np.arange(WINDOW + 1)]
@@ -388,9 +389,9 @@ def train_attention(docs: DataFrame, tokenizer: str, ids: Ids, frequency: np.nda
         cols = [pa.array(met), pa.array(uses[met]), *(pa.array(c) for c in table[met].T.copy())]
         yield pa.RecordBatch.from_arrays(cols, ["place", "n", *columns])
 
-    for _ in range(ROUNDS):
+    for nth in range(ROUNDS):
         table = model.table()[0]
-        shared = context.broadcast((ids, table))
+        shared = context.broadcast((ids, table, nth))
         learned = lines.mapInArrow(learn, "place long, n double, " + ", ".join(f"{c} float" for c in columns))
         means = learned.groupBy("place").agg(*((F.sum(F.col(c) * F.col("n")) / F.sum("n")).alias(c) for c in columns)).toArrow()
         new = table.copy()

@@ -6,7 +6,7 @@ prefixes. Expressions meet the rules in an equi-join on a short hash prefix, and
 digest confirms a hit. Addresses are judged once per distinct host and beginning of path.
 
 A null URL, or one without ``://``, has an empty host and path; no rule fits it. Pages that
-no rule fits get the default verdict. Pages may repeat.
+no rule fits get the default verdict. Pages may repeat. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -53,8 +53,9 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
     lengths = sorted(r[0] for r in rules.select(F.length("path")).distinct().collect() if r[0] is not None)
     pages = with_address(pages.select("page_id", "url")).drop("url").withColumn("_start", F.substring("path", 1, max([0, *lengths])))
     sites = pages.select("host", "_start").distinct()
-    labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    # Only suffixes with as many labels as some rule's host can fit, so a host of very many labels costs no more.
+    labels = sorted(r[0] for r in rules.select(F.size(F.split("host", r"\."))).distinct().collect() if r[0] and r[0] > 0)
+    suffixes = F.array_distinct(F.array(*(F.substring_index("host", ".", -n) for n in labels))) if labels else F.array(F.lit(""))
     starts = F.array_distinct(F.array(*(F.substring("_start", 1, n) for n in lengths))) if lengths else F.array(F.lit(""))
     parts = sites.withColumn("_suffix", F.explode(suffixes)).withColumn("_prefix", F.explode(starts))
     parts = _hashed(parts, F.concat("_suffix", "_prefix")).select("host", "_start", "digest", "short")

@@ -35,6 +35,11 @@ def test_verdicts_match_trying_every_rule(spark, rules):
     assert urls.filter_urls(pages.limit(0), urls.rules_table(spark, rules)).count() == 0
 
 
+def test_hosts_of_very_many_labels(spark):
+    pages = spark.createDataFrame([(i, "http://" + f"a{i}." * 100_000 + "com/de/") for i in range(20)], "page_id long, url string")
+    assert {r.rule for r in urls.filter_urls(pages, urls.rules_table(spark, urls.RULES)).select("rule").collect()} == {"com/de/"}
+
+
 def test_no_rules(spark):
     pages = spark.createDataFrame([(1, "http://a.org/")], "page_id long, url string")
     assert urls.filter_urls(pages, urls.rules_table(spark, urls.RULES).limit(0)).first().verdict == "allow"

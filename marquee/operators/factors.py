@@ -1,27 +1,15 @@
-"""Matrix factorization and top-k scoring over learned factors.
+"""Matrix factorization: fitting, errors, and factors for new viewers.
 
 Training uses Spark MLlib's ALS (alternating least squares, Zhou et al. 2008) with a fixed
 seed. Keys are mapped to dense 32-bit indexes first (``operators.ids``), because ALS needs
-them and viewer ids are 64-bit.
-
-Scoring every viewer against every show is the one all-pairs step of the workload, and
-``blocked_top_k`` does it without materializing any pair list. Viewers are cut into blocks
-of ``block_size`` vectors. When the show factors fit a checked size bound they are
-broadcast once and each viewer block is scored against them chunk by chunk inside its
-task (NumPy matrix products over Arrow batches), keeping a running top-k per viewer;
-beyond the bound the shows are blocked too and every (viewer block, show block) pair is
-scored in its own task, followed by a top-k merge per viewer. Excluded pairs (shows a
-viewer has seen, a show itself) are masked inside the block, memory per task is bounded
-by the block and chunk sizes, and a heavy viewer is just one row of a block.
+them and viewer ids are 64-bit. ``operators.toplists`` finds the best items by the learned factors.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
@@ -97,228 +85,6 @@ def rmse(predictions: DataFrame, prediction: str, label: str) -> DataFrame:
     return predictions.agg(F.sqrt(F.avg(F.pow(F.col(prediction) - F.col(label), 2))).alias("rmse"))
 
 
-# ---------------------------------------------------------------------------
-# Blocked top-k.
-
-
-def _block_ids(n: int, block_size: int) -> int:
-    return max(1, math.ceil(n / block_size))
-
-
-def _score_block_pairs(k: int, cosine: bool, key_q: pa.DataType, key_i: pa.DataType):
-    out_schema = pa.schema([("q", key_q), ("i", key_i), ("score", pa.float32())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            qcol, icol, xcol = batch.column("qb_rows"), batch.column("ib_rows"), batch.column("excluded")
-            for r in range(batch.num_rows):
-                qs = qcol[r].values
-                its = icol[r].values
-                q_ids = qs.field("key")
-                i_ids = its.field("key")
-                nq, ni = len(q_ids), len(i_ids)
-                if nq == 0 or ni == 0:
-                    continue
-                qv = np.asarray(qs.field("features").flatten().to_numpy(zero_copy_only=False), dtype=np.float64)
-                iv = np.asarray(its.field("features").flatten().to_numpy(zero_copy_only=False), dtype=np.float64)
-                qv = qv.reshape(nq, -1)
-                iv = iv.reshape(ni, -1)
-                if cosine:
-                    qv = qv / np.linalg.norm(qv, axis=1, keepdims=True)
-                    iv = iv / np.linalg.norm(iv, axis=1, keepdims=True)
-                scores = qv @ iv.T
-                excluded = xcol[r]
-                if excluded.is_valid:
-                    ex = excluded.values
-                    qi = pd.Index(q_ids.to_pandas()).get_indexer(ex.field("q").to_pandas())
-                    ii = pd.Index(i_ids.to_pandas()).get_indexer(ex.field("i").to_pandas())
-                    ok = (qi >= 0) & (ii >= 0)
-                    scores[qi[ok], ii[ok]] = -np.inf
-                kk = min(k, ni)
-                if kk < ni:
-                    top = np.argpartition(-scores, kk - 1, axis=1)[:, :kk]
-                else:
-                    top = np.tile(np.arange(ni), (nq, 1))
-                rows = np.repeat(np.arange(nq), top.shape[1])
-                cols = top.reshape(-1)
-                vals = scores[rows, cols]
-                keep = np.isfinite(vals)
-                rows, cols, vals = rows[keep], cols[keep], vals[keep]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        q_ids.take(pa.array(rows)),
-                        i_ids.take(pa.array(cols)),
-                        pa.array(vals.astype(np.float32)),
-                    ],
-                    schema=out_schema,
-                )
-
-    return run
-
-
-def _score_against_items(k: int, cosine: bool, items, key_q: pa.DataType, key_i: pa.DataType, chunk: int):
-    """Score query blocks against the broadcast item matrix, ``chunk`` items at a time."""
-    out_schema = pa.schema([("q", key_q), ("i", key_i), ("score", pa.float32())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        i_ids, iv = items.value
-        if cosine:
-            with np.errstate(invalid="ignore", divide="ignore"):
-                iv = iv / np.linalg.norm(iv, axis=1, keepdims=True)
-        i_index = pd.Index(i_ids.to_pandas())
-        ni = len(i_ids)
-        for batch in batches:
-            qcol, xcol = batch.column("qb_rows"), batch.column("excluded")
-            for r in range(batch.num_rows):
-                qs = qcol[r].values
-                q_ids = qs.field("key")
-                nq = len(q_ids)
-                if nq == 0 or ni == 0:
-                    continue
-                qv = np.asarray(qs.field("features").flatten().to_numpy(zero_copy_only=False), dtype=np.float32)
-                qv = qv.reshape(nq, -1)
-                if cosine:
-                    with np.errstate(invalid="ignore", divide="ignore"):
-                        qv = qv / np.linalg.norm(qv, axis=1, keepdims=True)
-                ex_q = ex_i = np.empty(0, dtype=np.int64)
-                if xcol[r].is_valid:
-                    ex = xcol[r].values
-                    ex_q = pd.Index(q_ids.to_pandas()).get_indexer(ex.field("q").to_pandas())
-                    ex_i = i_index.get_indexer(ex.field("i").to_pandas())
-                    keep = (ex_q >= 0) & (ex_i >= 0)
-                    ex_q, ex_i = ex_q[keep], ex_i[keep]
-                best_s = np.full((nq, 0), -np.inf, dtype=np.float32)
-                best_i = np.zeros((nq, 0), dtype=np.int64)
-                for lo in range(0, ni, chunk):
-                    hi = min(lo + chunk, ni)
-                    scores = qv @ iv[lo:hi].T
-                    sel = (ex_i >= lo) & (ex_i < hi)
-                    scores[ex_q[sel], ex_i[sel] - lo] = -np.inf
-                    scores[~np.isfinite(scores)] = -np.inf
-                    cand_s = np.concatenate([best_s, scores], axis=1)
-                    cand_i = np.concatenate([best_i, np.broadcast_to(np.arange(lo, hi), (nq, hi - lo))], axis=1)
-                    kk = min(k, cand_s.shape[1])
-                    top = np.argpartition(-cand_s, kk - 1, axis=1)[:, :kk]
-                    best_s = np.take_along_axis(cand_s, top, axis=1)
-                    best_i = np.take_along_axis(cand_i, top, axis=1)
-                rows = np.repeat(np.arange(nq), best_s.shape[1])
-                cols = best_i.reshape(-1)
-                vals = best_s.reshape(-1)
-                keep = np.isfinite(vals)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        q_ids.take(pa.array(rows[keep])),
-                        i_ids.take(pa.array(cols[keep])),
-                        pa.array(vals[keep].astype(np.float32)),
-                    ],
-                    schema=out_schema,
-                )
-
-    return run
-
-
-BROADCAST_FACTOR_BYTES = 256 * 1024 * 1024
-
-
-def blocked_top_k(
-    queries: DataFrame,
-    items: DataFrame,
-    k: int,
-    exclude: DataFrame | None = None,
-    cosine: bool = False,
-    block_size: int = 2048,
-    broadcast_bytes: int = BROADCAST_FACTOR_BYTES,
-    item_chunk: int = 4096,
-) -> DataFrame:
-    """For each query vector, its ``k`` best items by dot product (or cosine).
-
-    ``queries`` and ``items`` are (key, features) with features ``array<float>``; the
-    result has the query key and ``top``, an array of (item key, score) structs, best
-    first. ``exclude`` holds (query key, item key) pairs that must not be returned. Items
-    whose score is not finite (a zero vector under cosine) are never returned, and a
-    query with no eligible item gets no row.
-
-    When the item factors fit ``broadcast_bytes`` (checked from the item count and the
-    vector length) they are broadcast once and every query block is scored against them
-    in chunks of ``item_chunk`` items; beyond that bound both sides are blocked and every
-    block pair is scored in its own task.
-    """
-    spark = queries.sparkSession
-    qkey, ikey = queries.columns[0], items.columns[0]
-    nq, ni = queries.count(), items.count()
-    rank_row = items.select(F.size("features").alias("n")).first()
-    rank = int(rank_row["n"]) if rank_row is not None else 0
-    bq = _block_ids(nq, block_size)
-    qb = F.pmod(F.xxhash64(F.col(qkey)), F.lit(bq)).cast("int")
-    q_blocks = queries.groupBy(qb.alias("qb")).agg(
-        F.collect_list(F.struct(F.col(qkey).alias("key"), F.col("features"))).alias("qb_rows")
-    )
-    qtype = queries.schema[qkey].dataType
-    itype = items.schema[ikey].dataType
-    ex_schema = T.ArrayType(T.StructType([T.StructField("q", qtype), T.StructField("i", itype)]))
-    out_type = T.StructType(
-        [T.StructField("q", qtype), T.StructField("i", itype), T.StructField("score", T.FloatType())]
-    )
-    from pyspark.sql.pandas.types import to_arrow_type
-
-    ex = None
-    if exclude is not None:
-        ex = exclude.select(F.col(exclude.columns[0]).alias(qkey), F.col(exclude.columns[1]).alias(ikey))
-
-    if ni * max(rank, 1) * 4 <= broadcast_bytes:
-        table = items.toArrow()
-        i_ids = table.column(0).combine_chunks()
-        matrix = np.asarray(
-            table.column(1).combine_chunks().flatten().to_numpy(zero_copy_only=False), dtype=np.float32
-        ).reshape(len(i_ids), -1) if len(i_ids) else np.zeros((0, rank), dtype=np.float32)
-        shared = spark.sparkContext.broadcast((i_ids, matrix))
-        if ex is not None:
-            ex_blocks = ex.groupBy(qb.alias("qb")).agg(
-                F.collect_list(F.struct(F.col(qkey).alias("q"), F.col(ikey).alias("i"))).alias("excluded")
-            )
-            blocks = q_blocks.join(ex_blocks, "qb", "left")
-        else:
-            blocks = q_blocks.withColumn("excluded", F.lit(None).cast(ex_schema))
-        blocks = blocks.select("qb_rows", "excluded").repartition(
-            max(1, min(bq, spark.sparkContext.defaultParallelism * 4))
-        )
-        scored = blocks.mapInArrow(
-            _score_against_items(k, cosine, shared, to_arrow_type(qtype), to_arrow_type(itype), item_chunk), out_type
-        )
-    else:
-        bi = _block_ids(ni, block_size)
-        ib = F.pmod(F.xxhash64(F.col(ikey)), F.lit(bi)).cast("int")
-        i_blocks = items.groupBy(ib.alias("ib")).agg(
-            F.collect_list(F.struct(F.col(ikey).alias("key"), F.col("features"))).alias("ib_rows")
-        )
-        pairs = q_blocks.select("qb", "qb_rows", F.explode(F.sequence(F.lit(0), F.lit(bi - 1))).alias("ib")).join(
-            i_blocks, "ib"
-        )
-        if ex is not None:
-            ex_blocks = ex.groupBy(qb.alias("qb"), ib.alias("ib")).agg(
-                F.collect_list(F.struct(F.col(qkey).alias("q"), F.col(ikey).alias("i"))).alias("excluded")
-            )
-            pairs = pairs.join(ex_blocks, ["qb", "ib"], "left")
-        else:
-            pairs = pairs.withColumn("excluded", F.lit(None).cast(ex_schema))
-        # Spread block pairs over tasks: each one is a matrix product.
-        pairs = pairs.select("qb_rows", "ib_rows", "excluded").repartition(
-            max(1, min(bq * bi, spark.sparkContext.defaultParallelism * 4))
-        )
-        scored = pairs.mapInArrow(
-            _score_block_pairs(k, cosine, to_arrow_type(qtype), to_arrow_type(itype)), out_type
-        )
-    best = scored.groupBy("q").agg(
-        F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("neg"), F.col("i").alias("i")))), 1, k).alias(
-            "_top"
-        )
-    )
-    return best.select(
-        F.col("q").alias(qkey),
-        F.transform("_top", lambda e: F.struct(e["i"].alias(ikey), (-e["neg"]).alias("score"))).alias("top"),
-    )
-
-
 # ---------------------------------------------------------------------------
 # Recommendations from the catalog alone.
 

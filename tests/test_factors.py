@@ -6,40 +6,6 @@ from marquee.operators import factors as M
 from marquee.plans.factors import Factorization
 
 
-def _vectors(spark, name, n, rank, seed, zero_rows=()):
-    rng = np.random.default_rng(seed)
-    mat = rng.random((n, rank)).astype(np.float32)
-    for z in zero_rows:
-        mat[z] = 0.0
-    rows = [(f"{name}{i}", [float(x) for x in mat[i]]) for i in range(n)]
-    return spark.createDataFrame(rows, f"{name} string, features array<float>"), mat
-
-
-@pytest.mark.parametrize("cosine,broadcast_bytes", [(False, 0), (True, 0), (False, 1 << 20), (True, 1 << 20)])
-def test_blocked_top_k_matches_brute_force(spark, cosine, broadcast_bytes):
-    users, U = _vectors(spark, "u", 37, 4, 1)
-    items, V = _vectors(spark, "i", 29, 4, 2, zero_rows=(5,) if cosine else ())
-    excluded = [(f"u{u}", f"i{i}") for u in range(0, 37, 3) for i in range(0, 29, 2)]
-    ex = spark.createDataFrame(excluded, "u string, i string")
-    got = {r["u"]: [(e["i"], e["score"]) for e in r["top"]] for r in
-           M.blocked_top_k(users, items, 5, exclude=ex, cosine=cosine, block_size=8,
-                                   broadcast_bytes=broadcast_bytes, item_chunk=6).collect()}
-    Uf, Vf = U.astype(np.float64), V.astype(np.float64)
-    if cosine:
-        Uf = Uf / np.linalg.norm(Uf, axis=1, keepdims=True)
-        with np.errstate(invalid="ignore", divide="ignore"):
-            Vf = Vf / np.linalg.norm(Vf, axis=1, keepdims=True)
-    scores = Uf @ Vf.T
-    ex_set = set(excluded)
-    for u in range(37):
-        cand = [(f"i{i}", scores[u, i]) for i in range(29)
-                if (f"u{u}", f"i{i}") not in ex_set and np.isfinite(scores[u, i])]
-        cand.sort(key=lambda t: (-t[1], t[0]))
-        want = cand[:5]
-        assert [i for i, _ in got[f"u{u}"]] == [i for i, _ in want]
-        assert np.allclose([s for _, s in got[f"u{u}"]], [s for _, s in want], rtol=1e-5)
-
-
 def test_factorization_recovers_planted_tastes(spark):
     # Two made-up viewer groups each rate their own show group 5 and the other group 1;
     # some own-group pairs are held out and must outrank the other group's shows.

@@ -4,10 +4,12 @@ Fixed patterns give e-mail addresses, IP addresses, card and phone numbers. Thos
 seeds of a bootstrap: the two words before a hit are a lexical pattern, and patterns and
 the identifiers after them form a graph. Scores go back and forth over the graph: a pattern
 is trusted as far as what follows it is known to be personal, an identifier as far as its
-patterns are trusted. Trusted patterns then mark identifiers that no fixed pattern covers.
+patterns are trusted. So identifiers found after one pattern make a second one trusted, which
+finds more. Trusted patterns then mark identifiers that no fixed pattern covers.
 
 Places count code points, ends are exclusive. All steps are built-in expressions and joins.
-A null text counts as empty and has no spans. Rows may repeat; each is searched.
+A null text counts as empty and has no spans. Rows may repeat; each is searched. An empty table
+gives no rows.
 """
 
 from __future__ import annotations
@@ -30,8 +32,10 @@ PATTERNS = {
 }
 IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 CONTEXT_CHARS = 64
-ROUNDS = 3
+ROUNDS = 20
+SETTLED = 0.01
 MIN_SEEDS = 3
+MIN_INFLUENCE = 0.5
 MIN_TRUST = 0.7
 MASKS = {kind: f"<{kind}>" for kind in KINDS}
 
@@ -115,17 +119,28 @@ def _uncovered(places: DataFrame) -> DataFrame:
 def trusted_patterns(seen: DataFrame) -> DataFrame:
     """Patterns (``context``) that nearly always precede personal data, with their ``trust``.
 
-    ``seen`` has context, value and known (1 for a value that a fixed pattern found).
+    ``seen`` has context, value and known (1 for a value that a fixed pattern found). Values that a supported pattern
+    finds support other patterns in the next round, until no trust changes by more than ``SETTLED``.
     """
     pairs = seen.where("context is not null").groupBy("context", "value").agg(F.max("known").cast("double").alias("known"))
-    seeded = pairs.groupBy("context").agg(F.sum("known").alias("seeds")).where(F.col("seeds") >= MIN_SEEDS)
-    graph = saved(pairs.join(seeded, "context"), "patterns")
-    score = graph.withColumn("score", F.col("known"))
+    # A pattern with fewer values can never have enough support.
+    sizes = pairs.groupBy("context").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_SEEDS)
+    graph = saved(pairs.join(sizes, "context"), "patterns")
+    score, last = graph.withColumn("score", F.col("known")), None
     for _ in range(ROUNDS):
-        trust = score.groupBy("context").agg((F.sum("score") / (F.count("*") + 1)).alias("trust"))
+        support = score.where("score > 0").groupBy("context").agg(F.sum("score").alias("support"), F.first("n").alias("n"))
+        trust = support.select("context", "support", (F.col("support") / (F.col("n") + 1)).alias("trust"))
+        trust = saved(trust.where((F.col("support") >= MIN_SEEDS) & (F.col("trust") >= MIN_INFLUENCE)).drop("support"), "trust")
+        if last is not None:
+            both = trust.join(last.withColumnRenamed("trust", "before"), "context", "full")
+            change = F.abs(F.coalesce("trust", F.lit(0.0)) - F.coalesce("before", F.lit(0.0)))
+            if both.where(change > SETTLED).isEmpty():
+                break
+        last = trust
         values = graph.join(trust, "context").groupBy("value").agg((1 - F.exp(F.sum(F.log(1 - F.col("trust"))))).alias("belief"))
-        score = saved(graph.join(values, "value").withColumn("score", F.greatest("known", F.col("belief") * F.col("belief"))), "scores").drop("belief")
-    return score.groupBy("context").agg((F.sum("score") / (F.count("*") + 1)).alias("trust")).where(F.col("trust") >= MIN_TRUST)
+        believed = F.coalesce(F.col("belief") * F.col("belief"), F.lit(0.0))
+        score = graph.join(values, "value", "left").withColumn("score", F.greatest("known", believed))
+    return trust.where(F.col("trust") >= MIN_TRUST)
 
 
 def personal_spans(docs: DataFrame, text: str = "text") -> tuple[DataFrame, DataFrame]:
@@ -148,7 +163,7 @@ def personal_spans(docs: DataFrame, text: str = "text") -> tuple[DataFrame, Data
     places = saved(places.select("row_id", "kind", "start", "end", "value", _context(F.col("before")).alias("context")), "places")
     fixed, free = places.where(F.col("kind") < OTHER), saved(_uncovered(places), "candidates")
     seen = fixed.select("context", "value", F.lit(1).alias("known")).unionByName(free.select("context", "value", F.lit(0).alias("known")))
-    new = free.join(saved(trusted_patterns(seen), "trusted"), "context")
+    new = free.join(trusted_patterns(seen), "context")
     spans = fixed.select("row_id", "kind", "start", "end").unionByName(new.select("row_id", "kind", "start", "end"))
     return rows.drop("hits"), spans
 
@@ -192,7 +207,8 @@ def masked(docs: DataFrame) -> DataFrame:
     rows, spans = personal_spans(keyed)
     found = spans.where(F.col("kind") == OTHER).join(rows, "row_id").groupBy("key")
     found = saved(found.agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("_found")), "found")
-    df = docs.withColumn("_key", F.sha2("text", 256)).join(found.withColumnRenamed("key", "_key"), "_key", "left")
+    # The row travels as one struct, so that no column of the input can clash with those added here.
+    df = docs.select(F.struct(*docs.columns).alias("row"), F.col("text"), F.sha2("text", 256).alias("key")).join(found, "key", "left")
     text = F.col("text")
     start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
     cut = lambda a, b: F.substring(text, (a + 1).cast("int"), (b - a).cast("int"))
@@ -201,4 +217,4 @@ def masked(docs: DataFrame) -> DataFrame:
     df = df.withColumn("text", F.when(F.col("_found").isNotNull(), whole).otherwise(text))
     for kind in KINDS[:OTHER]:
         df = df.withColumn("text", _mask_fixed(F.col("text"), kind))
-    return df.select(*docs.columns)
+    return df.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))

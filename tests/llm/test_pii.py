@@ -69,6 +69,15 @@ def test_contexts_of_known_data_find_unknown_identifiers(spark):
     assert got[21].spans == "" and got[0].n_phone == 1 and got[0].n_other == 0
 
 
+def test_found_identifiers_teach_new_contexts(spark):
+    # Made-up letters: six identifiers follow "reach me" like the phone numbers there, and again "badge number", which no phone number follows.
+    rows = [(i, f"please reach me +1 555 010 {1000 + i} now") for i in range(20)]
+    rows += [(100 + i, f"please reach me K-77{i}x now") for i in range(6)] + [(200 + i, f"her badge number K-77{i}x today") for i in range(6)]
+    rows += [(300, "his badge number Z-9012 today")] + [(400 + i, f"it was sold in {1990 + i} or so") for i in range(20)]
+    got = {r.doc_id: r.n_other for r in pii.personal_data_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i for i, n in got.items() if n} == {*range(100, 106), *range(200, 206), 300}
+
+
 def test_contexts_reach_the_start_of_a_text_and_across_earlier_matches(spark):
     # Made-up records; identifiers stand at the start of a text or close behind other numbers.
     rows = [(i, f"Reach me +1 555 010 {1000 + i} now") for i in range(20)]
@@ -86,7 +95,8 @@ def test_contexts_reach_the_start_of_a_text_and_across_earlier_matches(spark):
 def test_masked_text(spark, odd_docs):
     got = {r.doc_id: r.text for r in pii.masked(bootstrap_docs(spark)).collect()}
     assert got[0].split()[-2] == "<phone>" and got[20].endswith("reach me (<other>).") and "2024" in got[21] and got[22] is None
-    rows = spark.createDataFrame([(1, "a a@b.cd, 10.0.0.1 4111 1111 1111 1111 +1 (555) 010-9999 or 999.1.1.1", 3)], "doc_id long, text string, key int")
-    assert pii.masked(rows).first() == (1, "a <email>, <ip> <card> <phone> or 999.1.1.1", 3)
+    text = "a a@b.cd, 10.0.0.1 4111 1111 1111 1111 +1 (555) 010-9999 or 999.1.1.1"
+    rows = spark.createDataFrame([(1, text, 3, 4, 5, 6)], "doc_id long, text string, key int, _key int, _found int, row int")
+    assert pii.masked(rows).first() == (1, "a <email>, <ip> <card> <phone> or 999.1.1.1", 3, 4, 5, 6)
     assert pii.masked(odd_docs).schema.names == odd_docs.schema.names
     assert sorted(map(str, pii.masked(odd_docs).collect())) == sorted(map(str, odd_docs.collect()))

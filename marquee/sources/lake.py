@@ -9,7 +9,8 @@ A *batch table* is a folder of batches keyed by a batch id, with a manifest of s
 the committed ones and the range of their rows. A job that only concerns a range opens only the batches in
 it, however many there are. Its rows are the union of its committed batches, so re-running a committed batch is a no-op and a batch
 interrupted half-way is simply written again. This is the resumable merge target of the
-upsert and streaming jobs.
+upsert and streaming jobs. Small batches are merged into larger folders as they gather, so the number of folders to list
+and open grows with the logarithm of the number of batches. One job at a time writes to a batch table.
 
 The lake root is ``spark.marquee.lake`` when set, else ``<spark.checkpoint.dir>/marquee``.
 Only a local session may fall back to a fresh temporary folder; a cluster session must
@@ -22,15 +23,21 @@ import hashlib
 import tempfile
 import time
 import uuid
+from collections import defaultdict
+from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 LAKE_CONF = "spark.marquee.lake"
 SUCCESS = "_SUCCESS"
 MANIFEST = "_manifest"
+MERGES = "_merges"
+FOLDERS = "_folders"
+MERGED_AT_ONCE = 100
 # Layout version of the tables and stream state kept in the lake. A release that changes
 # what a job writes or how it resumes bumps it, so new code never resumes old state.
-STATE_VERSION = 5
+STATE_VERSION = 6
 
 
 def _jvm_fs(spark: SparkSession, path: str):
@@ -74,6 +81,16 @@ def touch(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, jpath = _jvm_fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 LOCAL_FALLBACK_CONF = "spark.marquee.localRoot"
 
 
@@ -178,19 +195,81 @@ def save_and_reload(df: DataFrame, table_path: str) -> DataFrame:
 # Batch tables: resumable, idempotent appends.
 
 
+class BatchFolder(NamedTuple):
+    """A folder of a batch table: its name, the range of its rows (texts, empty if unknown) and the batches in it."""
+
+    name: str
+    low: str
+    high: str
+    batches: list[str]
+
+
+def batch_folders(spark: SparkSession, table_path: str) -> tuple[int, list[BatchFolder]]:
+    """Number of merges so far, and the folders that hold the committed batches.
+
+    The last merge lists the folders of its time; each batch since then has an entry of its own.
+    """
+    merges = entry_names(spark, f"{table_path}/{MERGES}")
+    found = []
+    if merges:
+        listed = read_text(spark, f"{table_path}/{merges[-1].split('~')[1]}/{FOLDERS}")
+        for name, low, high, *batches in (line.split("\t") for line in listed.split("\n")):
+            found.append(BatchFolder(name, low, high, batches))
+    for entry in entry_names(spark, f"{table_path}/{MANIFEST}/{len(merges)}"):
+        batch_id, attempt, low, high = entry.rsplit("~", 3)
+        found.append(BatchFolder(f"batch-{batch_id}~{attempt}", low, high, [batch_id]))
+    return len(merges), found
+
+
 def committed_batches(spark: SparkSession, table_path: str, span: tuple[int, int] | None = None) -> dict[str, str]:
-    """Map of batch id to the folder of its committed attempt, from the table's manifest.
+    """Map of batch id to the folder that holds the batch, alone or merged with others.
 
     With ``span`` only batches that may hold rows in that range, by the range noted when they were written.
     """
     out: dict[str, str] = {}
-    for name in entry_names(spark, f"{table_path}/{MANIFEST}"):
-        batch_id, attempt, low, high = name.rsplit("~", 3)
-        if span is None or not low or (int(low) <= span[1] and int(high) >= span[0]):
-            out.setdefault(batch_id, f"{table_path}/batch-{batch_id}~{attempt}")
+    for folder in batch_folders(spark, table_path)[1]:
+        if span is None or not folder.low or (int(folder.low) <= span[1] and int(folder.high) >= span[0]):
+            for batch_id in folder.batches:
+                out.setdefault(batch_id, f"{table_path}/{folder.name}")
     return out
 
 
+def merge_batches(spark: SparkSession, table_path: str, schema, keep: Collection[str] = (), order: str | None = None, at_once: int | None = None) -> bool:
+    """Write ``at_once`` (``MERGED_AT_ONCE``) or more folders of like size as one; return whether there were as many.
+
+    A folder counts as of like size with those that hold the same power of ``at_once`` batches, so a row is only rewritten once per power.
+    Batches in ``keep`` stay as they are. The column ``order`` sorts the rows, so that range filters skip files. The merged
+    folder counts once its entry is there; a merge that stops before leaves the table as it was. The folders merged stay too, for
+    readers that began earlier.
+    """
+    at_once = at_once or MERGED_AT_ONCE
+    merges, folders = batch_folders(spark, table_path)
+    sizes = defaultdict(list)
+    for folder in folders:
+        power, size = 0, len(folder.batches)
+        while size >= at_once:
+            power, size = power + 1, size // at_once
+        if not set(keep) & set(folder.batches):
+            sizes[power].append(folder)
+    small = next((group for _, group in sorted(sizes.items()) if len(group) >= at_once), None)
+    if small is None:
+        return False
+    name = f"merged-{uuid.uuid4().hex[:8]}"
+    rows = spark.read.schema(schema).parquet(*(f"{table_path}/{folder.name}" for folder in small))
+    if order:
+        rows = rows.repartitionByRange(order).sortWithinPartitions(order)
+    rows.write.mode("errorifexists").parquet(f"{table_path}/{name}")
+    low, high = "", ""
+    if all(folder.low for folder in small):
+        low, high = str(min(int(folder.low) for folder in small)), str(max(int(folder.high) for folder in small))
+    merged = BatchFolder(name, low, high, [batch_id for folder in small for batch_id in folder.batches])
+    left = [folder for folder in folders if folder not in small]
+    lines = ("\t".join([folder.name, folder.low, folder.high, *folder.batches]) for folder in [merged, *left])
+    touch(spark, f"{table_path}/{name}/{FOLDERS}", "\n".join(lines))
+    touch(spark, f"{table_path}/{MERGES}/{merges:08d}~{name}")
+    return True
+
+
 def append_batch(df: DataFrame, table_path: str, batch_id: str, span: tuple[int, int] | None = None) -> bool:
     """Append ``df`` as batch ``batch_id`` unless that batch is already committed.
 
@@ -199,12 +278,13 @@ def append_batch(df: DataFrame, table_path: str, batch_id: str, span: tuple[int,
     table is probed by.
     """
     spark = df.sparkSession
-    if batch_id in committed_batches(spark, table_path):
+    merges, folders = batch_folders(spark, table_path)
+    if any(batch_id in folder.batches for folder in folders):
         return False
     attempt = uuid.uuid4().hex[:8]
     df.write.mode("errorifexists").parquet(f"{table_path}/batch-{batch_id}~{attempt}")
     low, high = span or ("", "")
-    touch(spark, f"{table_path}/{MANIFEST}/{batch_id}~{attempt}~{low}~{high}")
+    touch(spark, f"{table_path}/{MANIFEST}/{merges}/{batch_id}~{attempt}~{low}~{high}")
     return True
 
 
@@ -213,5 +293,4 @@ def read_batches(spark: SparkSession, table_path: str, schema, span: tuple[int,
     batches = committed_batches(spark, table_path, span)
     if not batches:
         return spark.createDataFrame([], schema)
-    paths = [batches[b] for b in sorted(batches)]
-    return spark.read.schema(schema).parquet(*paths)
+    return spark.read.schema(schema).parquet(*sorted(set(batches.values())))

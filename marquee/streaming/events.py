@@ -86,12 +86,14 @@ def _appender(table: str):
             known = lake.read_batches(batch.sparkSession, table, EVENT_SCHEMA, (low, high)).filter(span).select("event_id")
             new = delivery.join(known, "event_id", "left_anti")
         lake.append_batch(new.select(*EVENT_SCHEMA.fieldNames()), table, str(batch_id), None if low is None else (low, high))
+        # Only the newest batch can be asked for again by itself.
+        lake.merge_batches(batch.sparkSession, table, EVENT_SCHEMA, keep=[str(batch_id)], order="received_at")
         delivery.unpersist()
 
     return write
 
 
-def _add_increments(spark: SparkSession, source: str, job_dir: str, table: str, summarize) -> None:
+def _add_increments(spark: SparkSession, source: str, job_dir: str, table: str, schema: str, summarize) -> None:
     """Append ``summarize(new events)`` of every micro-batch to ``table``.
 
     A batch's new events are read back from the event table, so a batch that is replayed
@@ -105,6 +107,7 @@ def _add_increments(spark: SparkSession, source: str, job_dir: str, table: str,
         s = batch.sparkSession
         new = s.read.schema(EVENT_SCHEMA).parquet(lake.committed_batches(s, events)[str(batch_id)])
         lake.append_batch(summarize(new), table, str(batch_id))
+        lake.merge_batches(s, table, schema)
 
     _run(read_events(spark, source).writeStream.foreachBatch(write), f"{job_dir}/checkpoint")
 
@@ -120,7 +123,7 @@ def hourly_views(spark: SparkSession, source: str, job_dir: str) -> DataFrame:
         by = events.filter(F.col("show_id").isNotNull()).groupBy("show_id", F.window("event_time", "1 hour").alias("w"))
         return by.agg(F.count(F.lit(1)).alias("views")).select("show_id", F.col("w.start").alias("window_start"), "views")
 
-    _add_increments(spark, source, job_dir, table, summarize)
+    _add_increments(spark, source, job_dir, table, HOURLY_SCHEMA, summarize)
     return lake.read_batches(spark, table, HOURLY_SCHEMA).groupBy("show_id", "window_start").agg(F.sum("views").alias("views"))
 
 
@@ -135,7 +138,7 @@ def running_ratings(spark: SparkSession, source: str, job_dir: str) -> DataFrame
         rated = events.filter(F.col("show_id").isNotNull() & valid_star_rating("rating"))
         return rated.groupBy("show_id").agg(F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("rating_sum"))
 
-    _add_increments(spark, source, job_dir, table, summarize)
+    _add_increments(spark, source, job_dir, table, RUNNING_SCHEMA, summarize)
     state = lake.read_batches(spark, table, RUNNING_SCHEMA).groupBy("show_id")
     state = state.agg(F.sum("ratings").alias("ratings"), F.sum("rating_sum").alias("rating_sum"))
     return state.select("show_id", "ratings", (F.col("rating_sum") / F.col("ratings")).alias("mean_rating"))

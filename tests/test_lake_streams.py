@@ -241,3 +241,46 @@ def test_merge_in_many_batches_equals_one(spark, odd, tmp_path):
     many = merge_events(events, f"{tmp_path}/many", "delivery", rows_per_batch=1)
     assert len(lake.committed_batches(spark, f"{tmp_path}/one")) == 1 < len(lake.committed_batches(spark, f"{tmp_path}/many"))
     assert one.count() == many.count() == events.select("event_id").distinct().count() and one.exceptAll(many).count() == 0
+
+
+def test_merged_batches_keep_rows_ids_and_ranges(spark, tmp_path):
+    path, most = f"{tmp_path}/t", 0
+    for i in range(30):
+        assert lake.append_batch(spark.range(i * 10, i * 10 + 10), path, str(i), (i * 10, i * 10 + 9))
+        lake.merge_batches(spark, path, "id long", keep=[str(i)], order="id", at_once=3)
+        most = max(most, len(lake.batch_folders(spark, path)[1]))
+    assert most <= 9
+    assert sorted(r.id for r in lake.read_batches(spark, path, "id long").collect()) == list(range(300))
+    assert not any(lake.append_batch(spark.range(1), path, str(i)) for i in range(30))
+    assert lake.committed_batches(spark, path)["29"].split("/")[-1].startswith("batch-29~")
+    near = lake.read_batches(spark, path, "id long", (295, 299))
+    assert {r.id for r in near.where("id >= 295").collect()} == set(range(295, 300)) and near.count() < 300
+
+
+def test_a_merge_that_stops_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch):
+    path = f"{tmp_path}/t"
+    for i in range(4):
+        lake.append_batch(spark.range(i, i + 1), path, str(i))
+    touch = lake.touch
+
+    def stop(session, file, text=""):
+        if f"/{lake.MERGES}/" in file:
+            raise RuntimeError("stopped")
+        touch(session, file, text)
+
+    monkeypatch.setattr(lake, "touch", stop)
+    with pytest.raises(RuntimeError):
+        lake.merge_batches(spark, path, "id long", at_once=2)
+    monkeypatch.undo()
+    assert lake.read_batches(spark, path, "id long").count() == 4
+    assert lake.merge_batches(spark, path, "id long", at_once=2) and lake.read_batches(spark, path, "id long").count() == 4
+
+
+def test_streams_give_the_same_result_over_merged_batches(spark, odd, tmp_path, monkeypatch):
+    events = spark.read.parquet(f"{odd}/view_ratings.parquet")
+    events.repartitionByRange(7, "received_at").write.parquet(f"{tmp_path}/landed")
+    want = sorted(map(tuple, S.running_ratings(spark, f"{tmp_path}/landed", f"{tmp_path}/plain").collect()))
+    monkeypatch.setattr(lake, "MERGED_AT_ONCE", 2)
+    got = sorted(map(tuple, S.running_ratings(spark, f"{tmp_path}/landed", f"{tmp_path}/merged").collect()))
+    assert lake.batch_folders(spark, f"{tmp_path}/merged/events")[0] > 0 and [r[:2] for r in got] == [r[:2] for r in want]
+    assert [r[2] for r in got] == pytest.approx([r[2] for r in want])

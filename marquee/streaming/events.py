@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the viewing event log.
 
-The log is read with the file stream source in arrival (``received_at``) order, one file
-per micro-batch. Every sink is a batch table (``sources.lake``) written from
+The log is read with the file stream source, and all files that landed since the last run are
+dealt over at most ``BATCHES_PER_RUN`` micro-batches, so a log of many files takes no more steps than one of few. Every sink is a batch table (``sources.lake``) written from
 ``foreachBatch`` under the micro-batch id: a batch that already committed is skipped when
 Spark replays it after a restart, and the query's checkpoint records which batches were
 planned, so stopping and restarting at any point neither loses nor double-counts events.
@@ -38,6 +38,7 @@ EVENT_SCHEMA = T.StructType(
     ]
 )
 LATENESS_SECONDS = 86_400
+BATCHES_PER_RUN = 8
 
 
 def _stream_path(spark: SparkSession, path: str) -> str:
@@ -48,13 +49,11 @@ def _stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def read_events(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """The event log as a stream, ``files_per_batch`` files per micro-batch."""
-    return (
-        spark.readStream.schema(EVENT_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(_stream_path(spark, path))
-    )
+def read_events(spark: SparkSession, path: str, batches: int = BATCHES_PER_RUN) -> DataFrame:
+    """The event log as a stream that takes at most ``batches`` micro-batches, of as many files each."""
+    path = _stream_path(spark, path)
+    files = len(spark.read.schema(EVENT_SCHEMA).parquet(path).inputFiles())
+    return spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", max(1, -(-files // batches))).parquet(path)
 
 
 def _run(stream_writer, checkpoint: str) -> None:
@@ -74,21 +73,19 @@ def _appender(table: str):
     """Writer of a micro-batch that appends its new events to the event table once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        delivery = batch.distinct().cache()
         micros = F.unix_micros("received_at")
-        low, high = delivery.agg(F.min(micros), F.max(micros)).first()
-        new = delivery
+        low, high = batch.agg(F.min(micros), F.max(micros)).first()
+        new = batch.distinct()
         if low is not None:
             # Copies of an event are identical, so an already written copy has the same
             # arrival time: only table rows in this batch's arrival span are probed, a
             # range the Parquet statistics prune.
             span = F.col("received_at").between(F.timestamp_micros(F.lit(low)), F.timestamp_micros(F.lit(high)))
             known = lake.read_batches(batch.sparkSession, table, EVENT_SCHEMA, (low, high)).filter(span).select("event_id")
-            new = delivery.join(known, "event_id", "left_anti")
+            new = new.join(known, "event_id", "left_anti")
         lake.append_batch(new.select(*EVENT_SCHEMA.fieldNames()), table, str(batch_id), None if low is None else (low, high))
         # Only the newest batch can be asked for again by itself.
         lake.merge_batches(batch.sparkSession, table, EVENT_SCHEMA, keep=[str(batch_id)], order="received_at")
-        delivery.unpersist()
 
     return write
 

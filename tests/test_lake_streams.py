@@ -284,3 +284,14 @@ def test_streams_give_the_same_result_over_merged_batches(spark, odd, tmp_path,
     got = sorted(map(tuple, S.running_ratings(spark, f"{tmp_path}/landed", f"{tmp_path}/merged").collect()))
     assert lake.batch_folders(spark, f"{tmp_path}/merged/events")[0] > 0 and [r[:2] for r in got] == [r[:2] for r in want]
     assert [r[2] for r in got] == pytest.approx([r[2] for r in want])
+
+
+@pytest.mark.parametrize("stream", [S.ingest])
+def test_many_small_files_take_few_steps(spark, odd, tmp_path, stream):
+    events = spark.read.parquet(f"{odd}/view_ratings.parquet").limit(300)
+    events.repartition(20).write.parquet(f"{tmp_path}/landed")
+    stream(spark, f"{tmp_path}/landed", f"{tmp_path}/job").collect()
+    table = f"{tmp_path}/job/events"
+    assert len(lake.committed_batches(spark, table)) <= S.BATCHES_PER_RUN
+    held = lake.read_batches(spark, table, S.EVENT_SCHEMA)
+    assert held.count() == held.select("event_id").distinct().count() == events.select("event_id").distinct().count()

@@ -286,7 +286,7 @@ def test_streams_give_the_same_result_over_merged_batches(spark, odd, tmp_path,
     assert [r[2] for r in got] == pytest.approx([r[2] for r in want])
 
 
-@pytest.mark.parametrize("stream", [S.ingest, S.late_quarantine, S.hourly_views])
+@pytest.mark.parametrize("stream", [S.ingest, S.late_quarantine, S.hourly_views, S.running_ratings])
 def test_many_small_files_take_few_steps(spark, odd, tmp_path, stream):
     events = spark.read.parquet(f"{odd}/view_ratings.parquet").limit(300)
     events.repartition(20).write.parquet(f"{tmp_path}/landed")

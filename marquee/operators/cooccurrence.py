@@ -9,6 +9,10 @@ computes its part of A_Iᵀ A_J, counting show pairs per chunk of viewers before
 leaves the task. Partial counts are then summed per show pair with map-side combining.
 Memory per task is bounded by the group size and the chunk's pair budget; one viewer adds
 at most block_size² pairs to a chunk, whatever their activity.
+
+An entry only goes to groups for which its viewer has shows on both sides, so a viewer of few
+shows adds few rows, however many blocks there are. Shows with fewer fans than a pair needs
+take no part.
 """
 
 from __future__ import annotations
@@ -19,6 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.joins import salted_join
+
 _OUT = "show_a string, show_b string, n long"
 
 
@@ -66,29 +72,16 @@ def _block_product(max_pairs: int):
     return run
 
 
-def common_fans(
-    fans: DataFrame,
-    min_common: int = 10,
-    block_size: int = 2048,
-    rows_per_group: int = 200_000,
-    max_pairs: int = 2_000_000,
-) -> DataFrame:
-    """Unordered show pairs (show_a < show_b) with at least ``min_common`` common fans.
-
-    ``fans`` holds distinct (user_id, show_id) pairs.
-    """
-    n_shows = fans.select("show_id").distinct().count()
-    n_fans = fans.count()
-    blocks = max(1, math.ceil(n_shows / block_size))
-    buckets = max(1, math.ceil(n_fans * 2 / (blocks * rows_per_group)))
+def group_entries(fans: DataFrame, blocks: int, buckets: int) -> DataFrame:
+    """The ``fans`` rows of every (``bi``, ``bj``, ``bucket``) group, each with the ``block`` of its show."""
     tagged = fans.select(
         "user_id",
         "show_id",
         F.pmod(F.xxhash64("show_id"), F.lit(blocks)).cast("int").alias("block"),
         F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int").alias("bucket"),
     )
-    partner = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("partner")
-    spread = tagged.select("*", partner).select(
+    partners = tagged.groupBy("user_id").agg(F.collect_set("block").alias("partners"))
+    return salted_join(tagged, partners, ["user_id"]).withColumn("partner", F.explode("partners")).select(
         F.least("block", "partner").alias("bi"),
         F.greatest("block", "partner").alias("bj"),
         "bucket",
@@ -96,6 +89,25 @@ def common_fans(
         "show_id",
         "block",
     )
+
+
+def common_fans(
+    fans: DataFrame,
+    min_common: int = 10,
+    block_size: int = 2048,
+    rows_per_group: int = 200_000,
+    max_pairs: int = 2_000_000,
+) -> DataFrame:
+    """Unordered show pairs (show_a < show_b) with at least ``min_common`` common fans.
+
+    ``fans`` holds distinct (user_id, show_id) pairs.
+    """
+    liked = fans.groupBy("show_id").agg(F.count("*").alias("n")).where(F.col("n") >= min_common)
+    n_shows, n_fans = liked.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    fans = salted_join(fans, liked.select("show_id"), ["show_id"])
+    blocks = max(1, math.ceil(n_shows / block_size))
+    buckets = max(1, math.ceil(n_fans * 2 / (blocks * rows_per_group)))
+    spread = group_entries(fans, blocks, buckets)
     partial = spread.groupBy("bi", "bj", "bucket").applyInPandas(
         lambda key, pdf: _block_product(max_pairs)(key, pdf), _OUT
     )

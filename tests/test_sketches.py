@@ -93,6 +93,11 @@ def test_common_fans_blocked_product_against_brute_force(spark):
     assert got == want
 
 
+def test_fans_of_few_shows_join_few_groups(spark):
+    fans = spark.range(400).selectExpr("id div 2 user_id", "concat('s', id) show_id")
+    assert CO.group_entries(fans, 50, 1).count() <= 2 * fans.count()
+
+
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_quartiles_within_rank_bounds(spark, sf):
     stars = {0.5 * i for i in range(1, 11)}

@@ -50,6 +50,16 @@ def test_catalog_recommendations_shape(spark):
         assert scores == sorted(scores, reverse=True) and min(scores) >= 0
 
 
+def test_catalog_lists_come_without_sorting_all_pairs(spark, sf001, monkeypatch):
+    from marquee.operators.clean import clean_catalog
+
+    monkeypatch.setattr(M.ALSModel, "recommendForAllUsers", None)
+    catalog = clean_catalog(spark.read.parquet(f"{sf001}/catalog_titles.parquet"))
+    recs, items = M.catalog_recommendations(catalog, k=3)
+    assert recs.count() == catalog.where("show_id is not null").count()
+    assert recs.where(f"size(recommendations) != {min(3, items.count())}").count() == 0
+
+
 @pytest.fixture(scope="module")
 def small_factor_jobs(spark):
     from marquee.plans import factors as PF

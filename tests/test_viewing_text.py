@@ -61,6 +61,18 @@ def test_similar_descriptions_match_brute_force(spark, monkeypatch, block):
         assert got.get(a, []) == pytest.approx(sorted((s for s in sims if s > 1e-12), reverse=True)[:10], abs=1e-9)
 
 
+def test_similar_descriptions_leave_their_task_as_finished_lists(spark):
+    # Texts made up for this test. Partners found by several tasks would have to be moved and ranked again.
+    texts = spark.createDataFrame([(f"s{i:04}", f"a{i % 7} b{i % 11} c{i}") for i in range(1200)], "id string, text string")
+    found = descriptions.most_similar(texts, 3)
+    assert "Window" not in found._jdf.queryExecution().executedPlan().toString()
+    lists = {}
+    for r in found.orderBy("id", "position").collect():
+        lists.setdefault(r["id"], []).append(r["other"])
+    # Text i shares two words with every 77th text.
+    assert len(lists) == 1200 and all(len(set(o)) == 3 and all((int(x[1:]) - int(i[1:])) % 77 == 0 for x in o) for i, o in lists.items())
+
+
 def test_hybrid_lists_hold_the_best_unseen_sums(spark):
     folder = data_dir("sf0.001")
     lists = factors.hybrid_recommendations(spark, folder)

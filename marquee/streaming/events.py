@@ -69,10 +69,11 @@ def ingest(spark: SparkSession, source: str, job_dir: str) -> DataFrame:
     return lake.read_batches(spark, table, EVENT_SCHEMA)
 
 
-def _appender(table: str):
-    """Writer of a micro-batch that appends its new events to the event table once."""
+def _appender(table: str, schema: T.StructType = EVENT_SCHEMA):
+    """Writer of a micro-batch that appends its new events, with the columns of ``schema``, to the event table once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.select(*schema.fieldNames())
         micros = F.unix_micros("received_at")
         low, high = batch.agg(F.min(micros), F.max(micros)).first()
         new = batch.distinct()
@@ -81,28 +82,29 @@ def _appender(table: str):
             # arrival time: only table rows in this batch's arrival span are probed, a
             # range the Parquet statistics prune.
             span = F.col("received_at").between(F.timestamp_micros(F.lit(low)), F.timestamp_micros(F.lit(high)))
-            known = lake.read_batches(batch.sparkSession, table, EVENT_SCHEMA, (low, high)).filter(span).select("event_id")
+            known = lake.read_batches(batch.sparkSession, table, schema, (low, high)).filter(span).select("event_id")
             new = new.join(known, "event_id", "left_anti")
-        lake.append_batch(new.select(*EVENT_SCHEMA.fieldNames()), table, str(batch_id), None if low is None else (low, high))
+        lake.append_batch(new.select(*schema.fieldNames()), table, str(batch_id), None if low is None else (low, high))
         # Only the newest batch can be asked for again by itself.
-        lake.merge_batches(batch.sparkSession, table, EVENT_SCHEMA, keep=[str(batch_id)], order="received_at")
+        lake.merge_batches(batch.sparkSession, table, schema, keep=[str(batch_id)], order="received_at")
 
     return write
 
 
-def _add_increments(spark: SparkSession, source: str, job_dir: str, table: str, schema: str, summarize) -> None:
-    """Append ``summarize(new events)`` of every micro-batch to ``table``.
+def _add_increments(spark: SparkSession, source: str, job_dir: str, table: str, schema: str, columns: list[str], summarize) -> None:
+    """Append ``summarize(new events)`` of every micro-batch to ``table``; it sees the ids of events and ``columns``.
 
     A batch's new events are read back from the event table, so a batch that is replayed
     after a stop between the two writes gives the same increments.
     """
     events = f"{job_dir}/events"
-    ingest_batch = _appender(events)
+    held = T.StructType([f for f in EVENT_SCHEMA if f.name in ("event_id", "received_at", *columns)])
+    ingest_batch = _appender(events, held)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(batch, batch_id)
         s = batch.sparkSession
-        new = s.read.schema(EVENT_SCHEMA).parquet(lake.committed_batches(s, events)[str(batch_id)])
+        new = s.read.schema(held).parquet(lake.committed_batches(s, events)[str(batch_id)])
         lake.append_batch(summarize(new), table, str(batch_id))
         lake.merge_batches(s, table, schema)
 
@@ -120,7 +122,7 @@ def hourly_views(spark: SparkSession, source: str, job_dir: str) -> DataFrame:
         by = events.filter(F.col("show_id").isNotNull()).groupBy("show_id", F.window("event_time", "1 hour").alias("w"))
         return by.agg(F.count(F.lit(1)).alias("views")).select("show_id", F.col("w.start").alias("window_start"), "views")
 
-    _add_increments(spark, source, job_dir, table, HOURLY_SCHEMA, summarize)
+    _add_increments(spark, source, job_dir, table, HOURLY_SCHEMA, EVENT_SCHEMA.fieldNames(), summarize)
     return lake.read_batches(spark, table, HOURLY_SCHEMA).groupBy("show_id", "window_start").agg(F.sum("views").alias("views"))
 
 
@@ -135,7 +137,7 @@ def running_ratings(spark: SparkSession, source: str, job_dir: str) -> DataFrame
         rated = events.filter(F.col("show_id").isNotNull() & valid_star_rating("rating"))
         return rated.groupBy("show_id").agg(F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("rating_sum"))
 
-    _add_increments(spark, source, job_dir, table, RUNNING_SCHEMA, summarize)
+    _add_increments(spark, source, job_dir, table, RUNNING_SCHEMA, ["show_id", "rating"], summarize)
     state = lake.read_batches(spark, table, RUNNING_SCHEMA).groupBy("show_id")
     state = state.agg(F.sum("ratings").alias("ratings"), F.sum("rating_sum").alias("rating_sum"))
     return state.select("show_id", "ratings", (F.col("rating_sum") / F.col("ratings")).alias("mean_rating"))

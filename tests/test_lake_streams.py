@@ -295,3 +295,11 @@ def test_many_small_files_take_few_steps(spark, odd, tmp_path, stream):
     assert len(lake.committed_batches(spark, table)) <= S.BATCHES_PER_RUN
     held = lake.read_batches(spark, table, S.EVENT_SCHEMA)
     assert held.count() == held.select("event_id").distinct().count() == events.select("event_id").distinct().count()
+
+
+def test_sums_keep_only_the_columns_they_need(spark, odd, tmp_path):
+    for stream, column in ((S.running_ratings, "rating"),):
+        job = f"{tmp_path}/{column}"
+        stream(spark, f"{odd}/view_ratings.parquet", job)
+        folder = next(iter(lake.committed_batches(spark, f"{job}/events").values()))
+        assert set(spark.read.parquet(folder).columns) == {"event_id", "received_at", "show_id", column}

@@ -122,7 +122,7 @@ def hourly_views(spark: SparkSession, source: str, job_dir: str) -> DataFrame:
         by = events.filter(F.col("show_id").isNotNull()).groupBy("show_id", F.window("event_time", "1 hour").alias("w"))
         return by.agg(F.count(F.lit(1)).alias("views")).select("show_id", F.col("w.start").alias("window_start"), "views")
 
-    _add_increments(spark, source, job_dir, table, HOURLY_SCHEMA, EVENT_SCHEMA.fieldNames(), summarize)
+    _add_increments(spark, source, job_dir, table, HOURLY_SCHEMA, ["show_id", "event_time"], summarize)
     return lake.read_batches(spark, table, HOURLY_SCHEMA).groupBy("show_id", "window_start").agg(F.sum("views").alias("views"))
 
 

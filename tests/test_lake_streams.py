@@ -298,7 +298,7 @@ def test_many_small_files_take_few_steps(spark, odd, tmp_path, stream):
 
 
 def test_sums_keep_only_the_columns_they_need(spark, odd, tmp_path):
-    for stream, column in ((S.running_ratings, "rating"),):
+    for stream, column in ((S.hourly_views, "event_time"), (S.running_ratings, "rating")):
         job = f"{tmp_path}/{column}"
         stream(spark, f"{odd}/view_ratings.parquet", job)
         folder = next(iter(lake.committed_batches(spark, f"{job}/events").values()))

@@ -19,7 +19,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,32 +30,31 @@ from marquee.sources.lake import checkpoint_root
 _NONE = np.iinfo(np.int64).min
 
 
-def _prefix_max(carry: dict[int, int]):
-    """Running maximum of earlier arrivals over a partition sorted by arrival time.
+def _prefix_max(carry: dict[int, int], names: list[str]):
+    """Running maximum of earlier arrivals over a partition sorted by arrival time; the columns ``names`` pass through as they are.
 
     Batches are processed as they come; an arrival instant split across two batches is
     merged, so events with equal arrival times never count as earlier than each other.
     """
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         running, last_key, last_max = None, None, None
-        for pdf in frames:
-            if pdf.empty:
+        for batch in batches:
+            if not batch.num_rows:
                 continue
             if running is None:
-                running = carry.get(int(pdf["_p"].iloc[0]), _NONE)
-            arrived = pdf["_arrived"].to_numpy()
-            keys, starts = np.unique(arrived, return_index=True)
-            order = np.argsort(arrived, kind="stable")
-            group_max = np.maximum.reduceat(pdf["_t"].to_numpy()[order], np.searchsorted(arrived[order], keys))
-            if last_key is not None and keys[0] == last_key:
+                running = carry.get(batch["_p"][0].as_py(), _NONE)
+            arrived, times = (pc.fill_null(batch[c], _NONE).to_numpy() for c in ("_arrived", "_t"))
+            starts = np.flatnonzero(np.append(True, arrived[1:] != arrived[:-1]))
+            group_max = np.maximum.reduceat(times, starts)
+            if last_key is not None and arrived[0] == last_key:
                 group_max[0] = max(group_max[0], last_max)
             elif last_key is not None:
                 running = max(running, last_max)
             before = np.concatenate([[running], np.maximum.accumulate(np.maximum(group_max, running))[:-1]])
-            running, last_key, last_max = int(before[-1]), int(keys[-1]), int(group_max[-1])
-            pdf["_before"] = before[np.searchsorted(keys, arrived)]
-            yield pdf.drop(columns=["_p"])
+            running, last_key, last_max = int(before[-1]), int(arrived[-1]), int(group_max[-1])
+            before = np.repeat(before, np.diff(np.append(starts, len(arrived))))
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), pa.array(before)], [*names, "_before"])
 
     return run
 
@@ -87,9 +87,7 @@ def with_prior_max(events: DataFrame, prior_max_micros: int | None = None) -> Da
         carry[int(p)] = running
         if m is not None:
             running = max(running, int(m))
-    schema = T.StructType(
-        [f for f in laid_out.schema.fields if f.name != "_p"] + [T.StructField("_before", T.LongType())]
-    )
-    scanned = laid_out.mapInPandas(_prefix_max(carry), schema)
+    schema = T.StructType([*events.schema.fields, T.StructField("_before", T.LongType())])
+    scanned = laid_out.mapInArrow(_prefix_max(carry, events.columns), schema)
     before = F.when(F.col("_before") != F.lit(_NONE), F.timestamp_micros("_before"))
     return scanned.select(*events.columns, before.alias("max_before"))

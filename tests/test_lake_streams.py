@@ -303,3 +303,13 @@ def test_sums_keep_only_the_columns_they_need(spark, odd, tmp_path):
         stream(spark, f"{odd}/view_ratings.parquet", job)
         folder = next(iter(lake.committed_batches(spark, f"{job}/events").values()))
         assert set(spark.read.parquet(folder).columns) == {"event_id", "received_at", "show_id", column}
+
+
+def test_late_events_keep_their_values(spark):
+    # Made-up events, each two days older than the one before; "not a number" must stay apart from no rating.
+    rows = spark.range(4).selectExpr(
+        "id AS event_id", "id AS user_id", "'s' AS show_id", "CASE id WHEN 1 THEN double('NaN') WHEN 3 THEN 2.5D END AS rating",
+        "timestamp_seconds(1700000000 - id * 172800) AS event_time", "timestamp_seconds(1700000000 + id) AS received_at", "'tv' AS device",
+    )
+    late = {r.event_id: r.rating for r in S.split_late(rows, None)[1].collect()}
+    assert set(late) == {1, 2, 3} and str(late[1]) == "nan" and late[2] is None and late[3] == 2.5

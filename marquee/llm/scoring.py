@@ -44,6 +44,7 @@ SCORED = 32
 WIDTH = 16
 ROUNDS = 2  # each on its share of the windows
 BATCH = 64
+CACHED_ROWS = 512  # whose odds of all classes stay in the processor's cache
 MIN_STEPS = 100
 ROW_RATE = 5  # of weights that belong to one id or node, against those of the layer
 
@@ -122,7 +123,7 @@ class Ids:
             at[ids] = parent[at[ids]]
         owner, nodes, turns = (np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, int),) * 3
         order = np.argsort(owner, kind="stable")
-        self.nodes, self.turns, self.odds = nodes[order].astype(np.int32), turns[order].astype(np.float32), np.array(odds, np.float32)
+        self.nodes, self.turns, self.odds = nodes[order].astype(self.kind), turns[order].astype(np.float32), np.array(odds, np.float32)
         self.steps = np.bincount(owner, minlength=size + 2)
         self.first = np.cumsum(self.steps) - self.steps
 
@@ -133,17 +134,33 @@ class Subwords:
     def __init__(self, tokenizer: str, kind: np.dtype):
         self.encode, self.kind = Encoder(tokenizer), kind
         self.seen: dict[bytes, bytes] = {}
-
-    def _add(self, word: bytes) -> bytes:
-        if len(self.seen) >= CACHED_WORDS:
-            self.seen.clear()
-        found = self.seen[word] = np.array(self.encode(" " + word.decode("utf-8", "replace")) if word else [], self.kind).tobytes()
-        return found
+        fast = self.encode.fast
+        self.opens = np.zeros(fast.n_vocab, bool)
+        self.opens[[fast.encode_single_token(t) for t in fast.token_byte_values() if t.startswith(b" ")]] = True
+
+    def _add(self, words: list[bytes]) -> None:
+        """Read new words in one go; a space stands before each word and nowhere else, so it shows where the ids of a word begin."""
+        joined = []
+        for word in words:
+            text = word.decode("utf-8", "replace")
+            if text and text == text.strip():
+                joined.append((word, text))
+            else:  # other white space at an edge would run together with the next word's space
+                self.seen[word] = np.array(self.encode(" " + text) if word else [], self.kind).tobytes()
+        if joined:
+            ids = np.array(self.encode(" " + " ".join(text for _, text in joined)), self.kind)
+            flat, starts = ids.tobytes(), (np.flatnonzero(self.opens[ids]) * self.kind.itemsize).tolist()
+            self.seen.update((word, flat[a:b]) for (word, _), a, b in zip(joined, starts, [*starts[1:], len(flat)], strict=True))
 
     def spread(self, words: pa.DictionaryArray, starts: np.ndarray) -> list[np.ndarray]:
         """Ids of every text, each distinct word read once."""
-        get, codes = self.seen.get, words.indices.to_numpy()
-        found = [get(w) or self._add(w) for w in distinct_words(words.dictionary)]
+        distinct, codes = distinct_words(words.dictionary), words.indices.to_numpy()
+        new = [w for w in distinct if w not in self.seen]
+        if len(self.seen) + len(new) > CACHED_WORDS:
+            self.seen.clear()
+            new = distinct
+        self._add(new)
+        found = [self.seen[w] for w in distinct]
         flat = np.frombuffer(b"".join(found), self.kind)
         length = np.array([len(f) for f in found]) // self.kind.itemsize
         first, each = np.cumsum(length) - length, length[codes]
@@ -170,10 +187,21 @@ def id_counts(counts: DataFrame, tokenizer: str, size: int) -> np.ndarray:
     return out
 
 
+def summed(at: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct numbers in ``at``, and for each the sum of its ``rows``."""
+    if not len(at):
+        return at, rows
+    order = np.argsort(at, kind="stable")
+    at = at.take(order)
+    first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
+    return at.take(first), np.add.reduceat(rows.take(order, axis=0), first)
+
+
 class Attention:
     """One causal self-attention layer over the embeddings of ids, with its training step.
 
     An id's embedding is that of its class plus its ``own``, which starts at zero. ``nodes`` are the weights of the trees.
+    Sums over all classes or all earlier places come from a further column of ones in a matrix product.
     """
 
     ROWS = ("own", "nodes")
@@ -187,107 +215,120 @@ class Attention:
             "value": draw(WIDTH, WIDTH), "out": draw(WIDTH, CLASSES) * np.float32(0.1), "bias": np.log(frequency / frequency.sum()).astype(np.float32),
             "own": np.zeros((len(ids.classes), WIDTH), np.float32), "nodes": np.zeros((len(ids.odds), WIDTH), np.float32),
         }
-        seen = np.arange(WINDOW)[None] <= np.arange(WINDOW - SCORED, WINDOW)[:, None]
-        self.mask = np.where(seen, 0, -1e4).astype(np.float32)
+        self.seen = (np.arange(WINDOW)[None] <= np.arange(WINDOW - SCORED, WINDOW)[:, None]).astype(np.float32)
         self.dense = sorted(set(self.w) - set(self.ROWS))
         self.moments = {k: (np.zeros_like(self.w[k]), np.zeros_like(self.w[k])) for k in self.dense}
         self.squares = {k: np.zeros(len(self.w[k]), np.float32) for k in self.ROWS}
-        self.uses = {k: np.zeros(len(self.w[k])) for k in self.ROWS}
         self.steps = 0
 
     def _forward(self, x: np.ndarray) -> tuple:
-        w = self.w
-        last = x[:, -SCORED:]
-        q, k, v = (last @ w["query"]) / np.float32(WIDTH**0.5), x @ w["key"], x @ w["value"]
+        """Queries, keys, values, attention before it is shared out, what each query found and its share, and the output; all but ``att`` by row."""
+        w, count = self.w, len(x)
+        flat, last = x.reshape(-1, WIDTH), x[:, -SCORED:].reshape(-1, WIDTH)
+        q = (last @ (w["query"] * np.float32(WIDTH**-0.5))).reshape(count, SCORED, WIDTH)
+        k, v = (flat @ w["key"]).reshape(x.shape), np.ones((count, WINDOW, WIDTH + 1), x.dtype)
+        v[:, :, :WIDTH] = (flat @ w["value"]).reshape(x.shape)
         att = q @ k.transpose(0, 2, 1)
-        att += self.mask
         np.exp(np.minimum(att, 60, out=att), out=att)
-        att /= att.sum(axis=2, keepdims=True)
-        hidden = last + att @ v
-        logits = hidden.reshape(-1, WIDTH) @ w["out"]
-        logits += w["bias"]
-        return q, k, v, att, hidden, logits
+        att *= self.seen
+        mixed = (att @ v).reshape(-1, WIDTH + 1)
+        share = 1 / mixed[:, WIDTH:]
+        mixed = mixed[:, :WIDTH] * share
+        return last, q, k, v, att, mixed, share, last + mixed
+
+    def _classes(self, hidden: np.ndarray, goal: np.ndarray) -> tuple:
+        """exp(logit) of every class, their sum, where the class of each ``goal`` stands among them, and its log probability."""
+        odds = hidden @ self.w["out"]
+        odds += self.w["bias"]
+        if odds.max() > 80:
+            odds -= odds.max(axis=1, keepdims=True)
+        cell = np.arange(len(goal)) * CLASSES + np.minimum(self.ids.classes.take(goal), END)
+        picked = odds.ravel().take(cell)
+        np.exp(odds, out=odds)
+        total = odds @ np.ones(CLASSES, odds.dtype)
+        return odds, total, cell, picked - np.log(total)
 
     def _turns(self, hidden: np.ndarray, goal: np.ndarray) -> tuple:
-        """Every step on the paths to ``goal``: its row of ``hidden``, its node, its turn, and exp(-log odds) of that turn."""
-        ids, n = self.ids, self.ids.steps[goal]
-        row = np.repeat(np.arange(len(goal)), n)
-        at = np.arange(len(row)) + np.repeat(ids.first[goal] - np.cumsum(n) + n, n)
-        node, turn = ids.nodes[at], ids.turns[at]
-        odds = np.einsum("ij,ij->i", hidden.take(row, axis=0), self.w["nodes"].take(node, axis=0)) + ids.odds[node]
-        return row, node, turn, np.exp(np.minimum(-turn * odds, 60))
+        """Every step on the paths to ``goal``, first steps before second ones.
+
+        Gives the places in ``goal`` that have a path, longest first; then for each step its place among these, its node, its turn,
+        the rows of ``hidden`` and of the node's weights, and exp(-log odds) of that turn.
+        """
+        ids, n = self.ids, self.ids.steps.take(goal)
+        deep = np.flatnonzero(n)
+        deep = deep.take(np.argsort(-n.take(deep), kind="stable"))
+        n = n.take(deep)
+        depth, row = np.nonzero(np.arange(n.max(initial=0))[:, None] < n)
+        at = ids.first.take(goal.take(deep)).take(row) + depth
+        node, turn = ids.nodes.take(at), ids.turns.take(at)
+        seen, weights = hidden.take(deep, axis=0).take(row, axis=0), self.w["nodes"].take(node, axis=0)
+        odds = np.einsum("ij,ij->i", seen, weights) + ids.odds.take(node)
+        return deep, row, node, turn, seen, weights, np.exp(np.minimum(-turn * odds, 60))
 
     def log10(self, windows: np.ndarray, targets: np.ndarray, block: int = 64) -> np.ndarray:
         """log10 probability of each target (one row of ``SCORED`` per window); zero for targets after the end.
 
-        Queries, keys and values are looked up by id, and small blocks stay in the processor's cache.
+        Small blocks stay in the processor's cache.
         """
-        w, out = self.w, np.empty(targets.shape, np.float32)
-        x, place = w["embed"][self.ids.classes] + w["own"], w["place"]
-        late, root = place[-SCORED:], np.float32(WIDTH**0.5)
-        queries, keys, values = x @ w["query"] / root, x @ w["key"], np.ones((len(x), WIDTH + 1), np.float32)
-        values[:, :WIDTH] = x @ w["value"]
-        query_place, key_place, value_place = late @ w["query"] / root, place @ w["key"], np.pad(place @ w["value"], ((0, 0), (0, 1)))
-        seen = (self.mask == 0).astype(np.float32)
-        ones = np.ones(CLASSES, np.float32)
+        out = np.empty(targets.shape, np.float32)
+        embedded = self.w["embed"][self.ids.classes] + self.w["own"]
         for at in range(0, len(windows), block):
             own = slice(at, at + block)
-            index = windows[own].astype(np.intp)
-            ends, goal = index[:, -SCORED:], targets[own].ravel().astype(np.intp)
-            att = (queries.take(ends, axis=0) + query_place) @ (keys.take(index, axis=0) + key_place).transpose(0, 2, 1)
-            np.exp(np.minimum(att, 60, out=att), out=att)
-            att *= seen
-            mixed = att @ (values.take(index, axis=0) + value_place)  # the last column sums the weights
-            hidden = mixed[:, :, :WIDTH] / mixed[:, :, WIDTH:]
-            hidden += x.take(ends, axis=0)
-            hidden += late
-            hidden = hidden.reshape(-1, WIDTH)
-            logits = hidden @ w["out"]
-            logits += w["bias"]
-            real = goal != self.ids.start
-            picked = logits[np.arange(len(logits)), np.where(real, self.ids.classes[goal], 0)]
-            if logits.max() > 80:
-                picked -= (high := logits.max(axis=1))
-                logits -= high[:, None]
-            np.exp(logits, out=logits)
-            picked -= np.log(logits @ ones)
-            row, _, _, against = self._turns(hidden, goal)
-            picked -= np.bincount(row, np.log(1 + against), len(goal))
-            out[own] = np.where(real, picked / np.float32(np.log(10)), 0).reshape(-1, SCORED)
+            x, goal = embedded.take(windows[own], axis=0), targets[own].ravel()
+            x += self.w["place"]
+            hidden = self._forward(x)[-1]
+            found = self._classes(hidden, goal)[-1]
+            deep, row, *_, against = self._turns(hidden, goal)
+            found[deep] -= np.bincount(row, np.log(1 + against), len(deep))
+            out[own] = np.where(goal != self.ids.start, found / np.float32(np.log(10)), 0).reshape(-1, SCORED)
         return out
 
     def gradients(self, windows: np.ndarray, targets: np.ndarray) -> tuple[float, dict, dict]:
         """Mean loss over the targets up to the end, its gradients, and for ``ROWS`` the rows met and a gradient for each."""
-        w, classes = self.w, self.ids.classes[windows]
-        x = w["embed"][classes] + w["own"][windows] + w["place"]
-        q, k, v, att, hidden, logits = self._forward(x)
-        flat = lambda a: a.reshape(-1, a.shape[-1])
-        p = np.exp(logits - logits.max(axis=1, keepdims=True))
-        p /= p.sum(axis=1, keepdims=True)
-        goal = targets.ravel().astype(np.intp)
-        real = np.flatnonzero(goal != self.ids.start)
-        picked = self.ids.classes[goal[real]]
-        row, node, turn, against = self._turns(flat(hidden), goal)
-        loss = (np.log(1 + against).sum() - np.log(p[real, picked] + 1e-30).sum()) / len(real)
-        p[real, picked] -= 1
-        p[goal == self.ids.start] = 0
-        p /= len(real)
-        dh = p @ w["out"].T
-        dodds = (-turn * against / (1 + against) / np.float32(len(real)))[:, None]
-        if len(row):
-            first = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
-            dh[row[first]] += np.add.reduceat(dodds * w["nodes"][node], first)
-        dh = dh.reshape(hidden.shape)
-        datt = dh @ v.transpose(0, 2, 1)
-        datt = att * (datt - (datt * att).sum(axis=2, keepdims=True))
-        dq, dk, dv = (datt @ k) / np.float32(WIDTH**0.5), datt.transpose(0, 2, 1) @ q, att.transpose(0, 2, 1) @ dh
-        dx = dk @ w["key"].T + dv @ w["value"].T
-        dx[:, -SCORED:] += dh + dq @ w["query"].T
-        one_hot = (np.arange(CLASSES + 1)[:, None] == classes.ravel()[None]).astype(np.float32)
-        return float(loss), {
-            "embed": one_hot @ flat(dx), "place": dx.sum(axis=0), "query": flat(x[:, -SCORED:]).T @ flat(dq), "key": flat(x).T @ flat(dk),
-            "value": flat(x).T @ flat(dv), "out": flat(hidden).T @ p, "bias": p.sum(axis=0),
-        }, {"own": (windows.ravel(), flat(dx)), "nodes": (node, dodds * flat(hidden)[row])}
+        w, ids, met, goal = self.w, self.ids, windows.ravel(), targets.ravel()
+        x = w["own"].take(windows, axis=0)
+        x += w["embed"].take(ids.classes.take(windows), axis=0)
+        x += w["place"]
+        last, q, k, v, att, mixed, share, hidden = self._forward(x)
+        deep, row, node, turn, seen, weights, against = self._turns(hidden, goal)
+        real = goal != ids.start
+        count = np.float32(np.count_nonzero(real))
+        loss, dh, dout, dbias = np.log(1 + against).sum(), np.empty_like(hidden), np.zeros_like(w["out"]), np.zeros_like(w["bias"])
+        for at in range(0, len(goal), CACHED_ROWS):
+            own = slice(at, at + CACHED_ROWS)
+            p, total, cell, found = self._classes(hidden[own], goal[own])
+            loss -= found[real[own]].sum()
+            p.ravel()[cell] -= total
+            scale = (real[own] / (total * count)).astype(x.dtype)
+            np.multiply(p @ w["out"].T, scale[:, None], out=dh[own])
+            dout += (hidden[own] * scale[:, None]).T @ p
+            dbias += scale @ p
+        dodds = (-turn * against / (1 + against) / count)[:, None]
+        weights *= dodds
+        seen *= dodds
+        paths, at = np.zeros((len(deep), WIDTH), x.dtype), 0
+        for n in np.diff(np.append(np.flatnonzero(row == 0), len(row))).tolist():
+            paths[:n] += weights[at : at + n]
+            at += n
+        dh[deep] += paths
+        dmixed = np.empty((len(last), WIDTH + 1), x.dtype)
+        np.multiply(dh, share, out=dmixed[:, :WIDTH])
+        dmixed[:, WIDTH] = -np.einsum("ij,ij->i", dmixed[:, :WIDTH], mixed)
+        dmixed = dmixed.reshape(-1, SCORED, WIDTH + 1)
+        datt = dmixed @ v.transpose(0, 2, 1)
+        datt *= att
+        dq = (datt @ k).reshape(-1, WIDTH) * np.float32(WIDTH**-0.5)
+        dk, dv = ((a.transpose(0, 2, 1) @ b).reshape(-1, WIDTH) for a, b in ((datt, q), (att, dmixed[:, :, :WIDTH])))
+        dx = dk @ w["key"].T
+        dx += dv @ w["value"].T
+        dh += dq @ w["query"].T
+        dx.reshape(x.shape)[:, -SCORED:] += dh.reshape(-1, SCORED, WIDTH)
+        flat, own = x.reshape(-1, WIDTH), summed(met, dx)
+        one_hot = (np.arange(CLASSES + 1)[:, None] == ids.classes.take(own[0])).astype(x.dtype)
+        return float(loss / count), {
+            "embed": one_hot @ own[1], "place": dx.reshape(x.shape).sum(axis=0), "query": last.T @ dq, "key": flat.T @ dk,
+            "value": flat.T @ dv, "out": dout, "bias": dbias,
+        }, {"own": own, "nodes": summed(node, seen)}
 
     def train(self, windows: np.ndarray, targets: np.ndarray, rate: float = 0.01) -> None:
         _, grads, rows = self.gradients(windows, targets)
@@ -299,15 +340,15 @@ class Attention:
             step = (m / (1 - 0.9**self.steps)) / (np.sqrt(s / (1 - 0.99**self.steps)) + 1e-8)
             self.w[name] = (self.w[name] - rate * step).astype(np.float32)
         for name, (at, g) in rows.items():
-            if not len(at):
-                continue
-            order = np.argsort(at, kind="stable")
-            at = at[order]
-            first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
-            g, at, n = np.add.reduceat(g[order], first), at[first], np.diff(np.append(first, len(at)))
-            self.uses[name][at] += n
-            self.squares[name][at] += (g * g).mean(axis=1)
-            self.w[name][at] -= ROW_RATE * rate * g / (np.sqrt(self.squares[name][at]) + 1e-8)[:, None]
+            squares = self.squares[name].take(at) + np.einsum("ij,ij->i", g, g) / np.float32(WIDTH)
+            self.squares[name][at] = squares
+            g *= (np.float32(ROW_RATE * rate) / (np.sqrt(squares) + np.float32(1e-8)))[:, None]
+            self.w[name][at] -= g
+
+    def uses(self, read: np.ndarray, predicted: np.ndarray) -> dict[str, np.ndarray]:
+        """How often each of ``ROWS`` is met when ids are ``read`` and ``predicted`` so many times."""
+        ids = self.ids
+        return {"own": read, "nodes": np.bincount(ids.nodes, np.repeat(predicted, ids.steps), len(ids.odds))}
 
     def table(self) -> tuple[np.ndarray, int]:
         """All weights as rows of ``WIDTH`` numbers, and how many of the rows belong to the layer as a whole."""
@@ -376,15 +417,18 @@ def train_attention(docs: DataFrame, tokenizer: str, ids: Ids, frequency: np.nda
         del rows
         rng = np.random.default_rng(len(data))
         firsts = window_starts(sizes)
-        own = Attention(ids, np.ones(CLASSES)).with_table(table)
+        own, read, predicted = Attention(ids, np.ones(CLASSES)).with_table(table), *np.zeros((2, len(ids.classes)))
         order = rng.permutation(firsts)[nth::ROUNDS] if len(firsts) >= ROUNDS else firsts
         steps = max(MIN_STEPS, -(-len(order) // BATCH))
         for step in range(steps):
             some = order.take(np.arange(step * BATCH, (step + 1) * BATCH), mode="wrap")
             some = data[some[:, None] + np.arange(WINDOW + 1)]
             own.train(some[:, :-1], some[:, -SCORED:], 0.01 * (1 - step / steps) + 0.001)
+            np.add.at(read, some[:, :-1].ravel(), 1)
+            np.add.at(predicted, some[:, -SCORED:].ravel(), 1)
         table, whole = own.table()
-        uses = np.concatenate([np.full(whole, len(firsts)), *(own.uses[k] for k in own.ROWS)])
+        uses = own.uses(read, predicted)
+        uses = np.concatenate([np.full(whole, len(firsts)), *(uses[k] for k in own.ROWS)])
         met = np.flatnonzero(uses)
         cols = [pa.array(met), pa.array(uses[met]), *(pa.array(c) for c in table[met].T.copy())]
         yield pa.RecordBatch.from_arrays(cols, ["place", "n", *columns])

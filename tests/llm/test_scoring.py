@@ -3,6 +3,7 @@ from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,3 +128,14 @@ def test_training_reads_all_of_a_long_text(spark):
     want = np.concatenate([scoring.windows_of(np.arange(n, dtype=np.uint16), 900)[0] for n in (0, 15, 16, 200)])
     assert np.array_equal(data[firsts[:, None] + np.arange(scoring.WINDOW)], want)
     assert gain_of_context(spark, 1, 144_000) > 2
+
+
+def test_new_words_are_read_together():
+    words = ["", "Plain", "isn't", "'s", "x\u00a0", "\u00a0", "\u00a0\u2003y", "naïve", "中文", "😀!", "a\x1cb", "12,5", *(f"w{i}" for i in range(500))]
+    found = scoring.Subwords(tokenizer_path(), np.dtype(np.uint16))
+    encode, calls = found.encode, []
+    found.encode = lambda text: calls.append(text) or encode(text)
+    coded = pa.array([w.encode() for w in words] * 2).dictionary_encode()
+    ids = found.spread(coded, np.arange(2 * len(words)))
+    assert [i.tolist() for i in ids] == [encode(" " + w) if w else [] for w in words] * 2
+    assert len(calls) <= 5
